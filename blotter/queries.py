@@ -1,22 +1,56 @@
 """Every analysis bound to the stored tables.
 
 Each function takes a session and the folder holding the tables
-(``<name>.parquet``) and returns the analysis as a lazy DataFrame.
+(``<name>.parquet``) and returns the analysis as a DataFrame.  Jobs that
+write tables put them in a new folder under the session's work root
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import seasonal
+from blotter import tables as t
+from blotter.plans import (
+    calendar,
+    demographics,
+    estimates,
+    jobs,
+    models,
+    mo_codes,
+    places,
+    quality,
+    rankings,
+    seasonal,
+    status,
+    storage,
+)
+from blotter.sources import export
+from blotter.sources.reports import load_incidents as _load
 from blotter.sources.reports import read_incidents
-from blotter.tables import read_reports
+from blotter.workspace import new_run_dir
 
 
+def _code(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return t.read_table(spark, data_dir, name)
+
+
+# ----------------------------------------------------------- canonical table
+
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_incidents(spark, data_dir)
 
 
+def incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonal.incident_features(read_incidents(spark, data_dir))
+
+
+def incident_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonal.incident_preview(read_incidents(spark, data_dir))
+
+
+# ------------------------------------------------------------ seasonal
+
 def top_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.top_crime_types(read_incidents(spark, data_dir))
 
@@ -65,9 +99,303 @@ def victim_sex_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.victim_sex_by_month(read_incidents(spark, data_dir))
 
 
-def incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonal.incident_features(read_incidents(spark, data_dir))
+# -------------------------------------------------------- demographics
 
+def victim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.victim_counts(read_incidents(spark, data_dir))
 
-def incident_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonal.incident_preview(read_incidents(spark, data_dir))
+
+def mean_victim_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.mean_victim_age(read_incidents(spark, data_dir))
+
+
+def mean_victim_age_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.mean_victim_age_by_sex(read_incidents(spark, data_dir))
+
+
+def victim_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.victim_share(read_incidents(spark, data_dir))
+
+
+def busiest_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.busiest_report_dates(read_incidents(spark, data_dir))
+
+
+def busiest_armed_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.busiest_report_dates(read_incidents(spark, data_dir), armed_only=True)
+
+
+def mean_victim_age_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.mean_victim_age_by_area(read_incidents(spark, data_dir))
+
+
+# ------------------------------------------------------------ rankings
+
+def safest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.rank_areas(t.read_reports(spark, data_dir), ascending=True)
+
+
+def busiest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.rank_areas(t.read_reports(spark, data_dir), ascending=False)
+
+
+def weapon_desc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.weapon_desc_counts(t.read_reports(spark, data_dir))
+
+
+def weapon_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.weapon_code_counts(t.read_reports(spark, data_dir))
+
+
+def top_weapons_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.top_weapons_by_premise(t.read_reports(spark, data_dir))
+
+
+def top_crimes_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.top_crimes_per_area(read_incidents(spark, data_dir))
+
+
+# ------------------------------------------------------------ MO codes
+
+def mo_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.mo_code_counts(read_incidents(spark, data_dir))
+
+
+def mo_code_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.mo_code_rows(read_incidents(spark, data_dir))
+
+
+def mo_code_counts_described(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.mo_code_counts_described(read_incidents(spark, data_dir),
+                                             _code(spark, data_dir, t.MO_DICTIONARY))
+
+
+def mo_codes_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.mo_codes_per_report(read_incidents(spark, data_dir))
+
+
+def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.mo_code_pairs(read_incidents(spark, data_dir))
+
+
+def top_mo_codes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.top_mo_codes_by_crime_type(t.read_reports(spark, data_dir))
+
+
+def mo_code_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo_codes.mo_code_communities(read_incidents(spark, data_dir))
+
+
+# ------------------------------------------------------------ quality
+
+def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_incidents(t.read_reports(spark, data_dir),
+                                      _code(spark, data_dir, t.POLICE_AREAS),
+                                      _code(spark, data_dir, t.CRIME_TYPES))
+
+
+def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_reports(t.read_reports(spark, data_dir))
+
+
+def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_reports(t.read_reports(spark, data_dir))
+
+
+def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.description_conflicts(t.read_reports(spark, data_dir),
+                                         _code(spark, data_dir, t.POLICE_AREAS),
+                                         _code(spark, data_dir, t.CRIME_TYPES),
+                                         _code(spark, data_dir, t.WEAPON_TYPES))
+
+
+def unknown_code_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_code_references(t.read_reports(spark, data_dir),
+                                           _code(spark, data_dir, t.POLICE_AREAS),
+                                           _code(spark, data_dir, t.CRIME_TYPES),
+                                           _code(spark, data_dir, t.WEAPON_TYPES),
+                                           _code(spark, data_dir, t.MO_DICTIONARY),
+                                           _code(spark, data_dir, t.PREMISES))
+
+
+def crime_code_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.crime_code_slot_counts(t.read_reports(spark, data_dir),
+                                          _code(spark, data_dir, t.CRIME_TYPES))
+
+
+# ------------------------------------------------------------ calendar
+
+def incidents_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.incidents_by_weekday_hour(read_incidents(spark, data_dir))
+
+
+def area_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.area_monthly_counts(read_incidents(spark, data_dir),
+                                        _code(spark, data_dir, t.POLICE_AREAS))
+
+
+def crime_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.crime_counts_rollup(read_incidents(spark, data_dir, "part_1_2"))
+
+
+def crime_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.crime_weekday_pivot(read_incidents(spark, data_dir))
+
+
+def victim_profile_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.victim_profile_cube(read_incidents(spark, data_dir, "part_1_2"))
+
+
+def daily_counts_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.daily_counts_dense(read_incidents(spark, data_dir),
+                                       _code(spark, data_dir, t.POLICE_AREAS))
+
+
+def rolling_28day_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.rolling_28day_area_counts(daily_counts_dense(spark, data_dir))
+
+
+def area_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.area_daily_anomalies(daily_counts_dense(spark, data_dir))
+
+
+def year_over_year_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.year_over_year_monthly_change(read_incidents(spark, data_dir))
+
+
+def monthly_crime_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.monthly_crime_rank_changes(read_incidents(spark, data_dir))
+
+
+def report_delay_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.report_delay_by_crime_type(read_incidents(spark, data_dir))
+
+
+def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.late_reports(read_incidents(spark, data_dir))
+
+
+# -------------------------------------------------------------- places
+
+def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.repeat_locations(t.read_reports(spark, data_dir))
+
+
+def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.geo_grid_counts(t.read_reports(spark, data_dir))
+
+
+def linked_incident_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.linked_incident_pairs(t.read_reports(spark, data_dir))
+
+
+def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.linked_incident_series(linked_incident_pairs(spark, data_dir))
+
+
+def geo_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.geo_hotspot_clusters(t.read_reports(spark, data_dir))
+
+
+# ----------------------------------------------------------- estimates
+
+def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_locations_by_area(t.read_reports(spark, data_dir))
+
+
+def approx_victim_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_victim_age_quantiles(read_incidents(spark, data_dir))
+
+
+def approx_top_mo_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_mo_codes(read_incidents(spark, data_dir))
+
+
+def sampled_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sampled_area_counts(t.read_reports(spark, data_dir))
+
+
+# -------------------------------------------------------------- models
+
+def weapon_use_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.weapon_use_classifier(t.read_reports(spark, data_dir))
+
+
+def crime_code_from_mo_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.crime_code_from_mo_classifier(t.read_reports(spark, data_dir))
+
+
+def area_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.area_daily_forecast(read_incidents(spark, data_dir),
+                                      _code(spark, data_dir, t.POLICE_AREAS))
+
+
+# -------------------------------------------------------------- status
+
+def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.apply_status_updates(t.read_reports(spark, data_dir),
+                                       t.read_status_updates(spark, data_dir))
+
+
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.status_history(t.read_status_updates(spark, data_dir))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.status_transition_counts(t.read_status_updates(spark, data_dir))
+
+
+def case_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.case_status_as_of(t.read_reports(spark, data_dir),
+                                    t.read_status_updates(spark, data_dir))
+
+
+def arrest_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.arrest_rate_by_area(t.read_reports(spark, data_dir),
+                                      t.read_status_updates(spark, data_dir))
+
+
+# ------------------------------------------------------- export lines
+
+def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.ingest_export_lines(t.read_lines(spark, data_dir))
+
+
+def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.csv_scan_strings(t.read_lines(spark, data_dir))
+
+
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.csv_scan_inferred(t.read_lines(spark, data_dir))
+
+
+def seasonal_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.seasonal_trends_job(spark, t.read_lines(spark, data_dir),
+                                    new_run_dir(spark, "seasonal"))
+
+
+def victim_demographics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.victim_demographics_job(spark, t.read_lines(spark, data_dir),
+                                        new_run_dir(spark, "demographics"))
+
+
+def mo_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.mo_code_job(spark, t.read_lines(spark, data_dir), new_run_dir(spark, "mo-codes"))
+
+
+def safest_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.safest_areas_job(t.read_lines(spark, data_dir))
+
+
+def weapon_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.weapon_trends_job(t.read_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------- storage
+
+def write_incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    incidents = read_incidents(spark, data_dir)
+    path = new_run_dir(spark, "incidents-by-month")
+    storage.write_incidents_by_month(incidents, path)
+    table = storage.read_incidents_by_month(spark, path, incidents.schema)
+    return storage.partition_summary(table)
