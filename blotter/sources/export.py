@@ -43,7 +43,7 @@ def split_fields(line: Column) -> Column:
     """The fields of one export line, quotes honoured: a field opening with
     a double quote may hold commas and doubled quotes.  One trailing carriage
     return is dropped first.  Empty fields become null."""
-    body = F.regexp_replace(line, r"\r$", "")
+    body = F.regexp_replace(line, r"\r\z", "")
     raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_FIELD), F.lit(1))
     return F.transform(raw, _unquote_expr)
 
@@ -158,6 +158,6 @@ def raw_field(lines: DataFrame, index: int, name: str = "field_value") -> DataFr
     """Field ``index`` (0-based) of every line split at each comma, quotes
     ignored, as a plain string split does: trailing empty fields are
     dropped, and a line without that field is left out.  Headers count."""
-    body = F.regexp_replace(F.col("value"), ",+$", "")
+    body = F.regexp_replace(F.col("value"), r",+\z", "")
     field = F.get(F.split(body, ",", -1), F.lit(index))
     return lines.select(field.alias(name)).where(F.col(name).isNotNull())
