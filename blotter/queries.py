@@ -399,3 +399,35 @@ def write_incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.write_incidents_by_month(incidents, path)
     table = storage.read_incidents_by_month(spark, path, incidents.schema)
     return storage.partition_summary(table)
+
+
+# ----------------------------------------------------------- streaming
+
+def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from blotter.streaming import jobs as s
+    return s.stream_current_status(spark, t.table_path(data_dir, t.STATUS_UPDATES),
+                                   new_run_dir(spark, "current-status"))
+
+
+def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from blotter.streaming import jobs as s
+    return s.stream_export_ingest(spark, t.table_path(data_dir, t.LINES),
+                                  new_run_dir(spark, "export-ingest"))
+
+
+def stream_status_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from blotter.streaming import jobs as s
+    return s.stream_status_change_counts(spark, t.table_path(data_dir, t.STATUS_UPDATES),
+                                         new_run_dir(spark, "status-changes"))
+
+
+def stream_area_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from blotter.streaming import jobs as s
+    return s.stream_area_daily_counts(spark, t.table_path(data_dir, t.REPORTS),
+                                      new_run_dir(spark, "area-daily"))
+
+
+def stream_mo_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from blotter.streaming import jobs as s
+    return s.stream_mo_code_counts(spark, t.table_path(data_dir, t.REPORTS),
+                                   new_run_dir(spark, "mo-codes-stream"))
