@@ -90,21 +90,28 @@ def dedupe_reports(reports: DataFrame) -> DataFrame:
 
 def conflicting_reports(reports: DataFrame) -> DataFrame:
     """Report numbers with several rows: the copies, the distinct versions,
-    and the columns whose values differ (null counting as a value)."""
+    and the columns whose values differ (null counting as a value).
+
+    Two aggregates: whole rows to their distinct versions (identical
+    copies collapse map-side, and the versions of one hot report number
+    spread over many tasks), then versions per report number, where every
+    column check keeps constant state (min, max and counts).
+    """
     others = [c for c in REPORT_COLUMNS if c != "dr_no"]
-    aggs = [F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*others)).alias("versions")]
+    versions = reports.groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    aggs = [F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for c in others:
         v = F.col(c)
         # More than one value: two different non-null values, or a mix of
         # null and non-null.
         differs = (F.min(v) != F.max(v)) | ((F.count(v) > 0) & (F.count(v) < F.count(F.lit(1))))
         aggs.append(F.coalesce(differs, F.lit(False)).alias(f"_d_{c}"))
-    grouped = reports.groupBy("dr_no").agg(*aggs).where(F.col("copies") > 1)
+    grouped = versions.groupBy("dr_no").agg(*aggs).where(F.col("copies") > 1)
     names = sorted(others)
     differing = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in names]),
                          lambda x: x.isNotNull())
-    return grouped.select("dr_no", "copies", "versions", differing.alias("differing"))
+    return grouped.select("dr_no", F.col("copies").cast("long"), "versions",
+                          differing.alias("differing"))
 
 
 def description_conflicts(reports: DataFrame, police_areas: DataFrame,
