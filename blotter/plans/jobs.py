@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.counting import count_by, top_k
-from blotter.plans import demographics, mo_codes, seasonal
+from blotter.plans import demographics, mo_codes, quality, seasonal, status
 from blotter.sources import export
-from blotter.sources.reports import CANONICAL_COLUMNS
+from blotter.sources.reports import CANONICAL_COLUMNS, load_incidents
 
 log = logging.getLogger(__name__)
 
@@ -106,3 +106,75 @@ def weapon_trends_job(lines: DataFrame, k: int = 11) -> DataFrame:
     out = parts[0].unionByName(parts[1])
     _show("most frequent raw weapon values", out, 2 * k)
     return out
+
+
+# ------------------------------------------------ table-maintenance jobs
+
+def load_job(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame:
+    """Write the canonical incident table (declared schema, no inference)
+    to ``<out>/incidents`` and return it as stored."""
+    path = os.path.join(out_dir, "incidents")
+    _write(load_incidents(reports), path)
+    return spark.read.parquet(path)
+
+
+def validate_job(spark: SparkSession, reports: DataFrame, police_areas: DataFrame,
+                 crime_types: DataFrame, out_dir: str) -> DataFrame:
+    """Write every broken rule to ``<out>/quarantine`` and the rows that
+    break none to ``<out>/clean`` (canonical columns); return the
+    quarantine."""
+    from blotter.plans import quality
+    quarantine_path = os.path.join(out_dir, "quarantine")
+    _write(quality.validate_incidents(reports, police_areas, crime_types), quarantine_path)
+    _write(load_incidents(quality.clean_reports(reports, police_areas, crime_types)),
+           os.path.join(out_dir, "clean"))
+    return spark.read.parquet(quarantine_path)
+
+
+def dedupe_job(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame:
+    """Write one row per report number to ``<out>/reports``."""
+    path = os.path.join(out_dir, "reports")
+    _write(quality.dedupe_reports(reports), path)
+    return spark.read.parquet(path)
+
+
+def status_job(spark: SparkSession, reports: DataFrame, updates: DataFrame,
+               out_dir: str) -> DataFrame:
+    """Apply the change feed: write the current status per report number
+    (``<out>/current_status``), the report table with that status in place
+    (``<out>/reports``) and the changes for unknown numbers
+    (``<out>/rejected``).  Every output is recomputed from its inputs, so
+    applying the same feed twice gives the same tables."""
+    current_path = os.path.join(out_dir, "current_status")
+    _write(status.apply_status_updates(reports, updates), current_path)
+    current = spark.read.parquet(current_path)
+    updated = reports.drop("status", "status_desc").join(
+        current.select("dr_no", "status", "status_desc"), "dr_no", "left")
+    _write(updated.select(*reports.columns), os.path.join(out_dir, "reports"))
+    _write(status.unknown_report_updates(reports, updates), os.path.join(out_dir, "rejected"))
+    return current
+
+
+def history_job(spark: SparkSession, updates: DataFrame, out_dir: str) -> DataFrame:
+    """Build the status history in two deliveries: the changes received
+    before the median arrival time first, then the rest merged into the
+    stored history, as a daily job would.  Returns the merged history."""
+    arrival = F.unix_timestamp("received_at")
+    cutoff = updates.agg(F.percentile_approx(arrival, 0.5)).scalar()
+    first_path = os.path.join(out_dir, "history-1")
+    _write(status.status_history(updates.where(arrival < cutoff)), first_path)
+    merged = status.merge_status_history(spark.read.parquet(first_path),
+                                         updates.where(arrival >= cutoff))
+    final_path = os.path.join(out_dir, "history-2")
+    _write(merged, final_path)
+    return spark.read.parquet(final_path)
+
+
+def ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse export lines, writing accepted rows and the quarantine; return
+    the accepted rows (with file name and line number) as stored."""
+    parsed = export.parse_export_lines(lines)
+    path = os.path.join(out_dir, "incidents")
+    _write(export.canonical_from_strings(export.export_strings(parsed)), path)
+    _write(export.quarantine(parsed), os.path.join(out_dir, "quarantine"))
+    return spark.read.parquet(path)

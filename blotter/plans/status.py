@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import us_date
 from blotter.operators.counting import count_by
+from blotter.operators.sequence import next_in_order
 
 DEFAULT_AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59)
 
@@ -63,29 +64,51 @@ def _ordered_updates(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
+def _with_next(updates: DataFrame) -> DataFrame:
+    """Each unique change with the next change of its report (by time,
+    then update id), hot report numbers split across tasks."""
+    return next_in_order(_ordered_updates(updates), "dr_no", ["updated_at", "update_id"],
+                         ["updated_at", "update_id", "status"])
+
+
 def status_history(updates: DataFrame) -> DataFrame:
     """One validity interval per change: from its ``updated_at`` to the next
     change of the same report (by time, then update id); the last is
     current and open-ended."""
-    w = Window.partitionBy("dr_no").orderBy("updated_at", "update_id")
-    nxt = F.lead("updated_at").over(w)
-    has_next = F.lead("update_id").over(w).isNotNull()
-    return _ordered_updates(updates).select(
+    return history_from_next(_with_next(updates))
+
+
+def history_from_next(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "dr_no", "update_id", "status",
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (~has_next).alias("is_current"),
+        F.col("next_updated_at").alias("valid_to"),
+        F.col("next_update_id").isNull().alias("is_current"),
     )
 
 
+def merge_status_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history after a new batch of changes: reports the batch does not
+    touch keep their intervals; for touched reports the old intervals and
+    the new changes are re-sequenced, which closes the interval each new
+    change ends.  Re-applying a batch already merged changes nothing."""
+    touched = updates.select("dr_no").distinct()
+    kept = history.join(touched, "dr_no", "left_anti")
+    old = history.join(touched, "dr_no", "left_semi").select(
+        "dr_no", "update_id", "status", F.col("valid_from").alias("updated_at"))
+    new = updates.select("dr_no", "update_id", "status", "updated_at")
+    # A change already in the history is the same row again; the
+    # re-sequencing keeps one row per update id.
+    redone = history_from_next(_with_next(old.unionByName(new)))
+    return kept.unionByName(redone)
+
+
 def status_transition_counts(updates: DataFrame) -> DataFrame:
     """How often a report moves from one status to the next (unchanged
     moves included)."""
-    w = Window.partitionBy("dr_no").orderBy("updated_at", "update_id")
-    moves = _ordered_updates(updates).select(
-        F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-        F.lag("update_id").over(w).alias("_prev"))
-    return count_by(moves.where(F.col("_prev").isNotNull()), "from_status", "to_status")
+    moves = _with_next(updates).where(F.col("next_update_id").isNotNull()).select(
+        F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
+    return count_by(moves, "from_status", "to_status")
 
 
 def utc_instant(t: dt.datetime):

@@ -38,7 +38,7 @@ def _code(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ----------------------------------------------------------- canonical table
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_incidents(spark, data_dir)
+    return jobs.load_job(spark, t.read_reports(spark, data_dir), new_run_dir(spark, "load"))
 
 
 def incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,13 +189,14 @@ def mo_code_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ quality
 
 def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_incidents(t.read_reports(spark, data_dir),
-                                      _code(spark, data_dir, t.POLICE_AREAS),
-                                      _code(spark, data_dir, t.CRIME_TYPES))
+    return jobs.validate_job(spark, t.read_reports(spark, data_dir),
+                             _code(spark, data_dir, t.POLICE_AREAS),
+                             _code(spark, data_dir, t.CRIME_TYPES),
+                             new_run_dir(spark, "validate"))
 
 
 def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dedupe_reports(t.read_reports(spark, data_dir))
+    return jobs.dedupe_job(spark, t.read_reports(spark, data_dir), new_run_dir(spark, "dedupe"))
 
 
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,12 +334,13 @@ def area_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- status
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.apply_status_updates(t.read_reports(spark, data_dir),
-                                       t.read_status_updates(spark, data_dir))
+    return jobs.status_job(spark, t.read_reports(spark, data_dir),
+                           t.read_status_updates(spark, data_dir), new_run_dir(spark, "status"))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status.status_history(t.read_status_updates(spark, data_dir))
+    return jobs.history_job(spark, t.read_status_updates(spark, data_dir),
+                            new_run_dir(spark, "history"))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +360,7 @@ def arrest_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- export lines
 
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.ingest_export_lines(t.read_lines(spark, data_dir))
+    return jobs.ingest_job(spark, t.read_lines(spark, data_dir), new_run_dir(spark, "ingest"))
 
 
 def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
