@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.counting import count_by, top_k
+from blotter.operators.parallelism import spread
 from blotter.plans import demographics, mo_codes, quality, seasonal, status
 from blotter.sources import export
 from blotter.sources.reports import CANONICAL_COLUMNS, load_incidents
@@ -114,7 +115,7 @@ def load_job(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame
     """Write the canonical incident table (declared schema, no inference)
     to ``<out>/incidents`` and return it as stored."""
     path = os.path.join(out_dir, "incidents")
-    _write(load_incidents(reports), path)
+    _write(load_incidents(spread(reports)), path)
     return spark.read.parquet(path)
 
 

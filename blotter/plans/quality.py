@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions import us_date
 from blotter.operators.counting import count_by
 from blotter.operators.joins import join_dimension
+from blotter.operators.parallelism import spread
 from blotter.operators.tokens import tokens
 from blotter.tables import REPORT_COLUMNS
 
@@ -40,7 +41,7 @@ def _membership(reports: DataFrame, codes: DataFrame, code_col: str, flag: str)
 
 def rule_checks(reports: DataFrame, police_areas: DataFrame, crime_types: DataFrame) -> DataFrame:
     """Each report row with ``broken``: the array of rules it breaks."""
-    rows = _membership(reports, police_areas, "area", "_area_ok")
+    rows = _membership(spread(reports), police_areas, "area", "_area_ok")
     rows = _membership(rows, crime_types, "crm_cd", "_crime_ok")
     occ, rptd = us_date("date_occ"), us_date("date_rptd")
     age = F.col("vict_age")
@@ -92,13 +93,18 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     """Report numbers with several rows: the copies, the distinct versions,
     and the columns whose values differ (null counting as a value).
 
-    Two aggregates: whole rows to their distinct versions (identical
+    Repeated numbers are found first from the ``dr_no`` column alone; only
+    their rows go on to the column-by-column comparison.  That comparison
+    takes two aggregates: whole rows to their distinct versions (identical
     copies collapse map-side, and the versions of one hot report number
     spread over many tasks), then versions per report number, where every
     column check keeps constant state (min, max and counts).
     """
     others = [c for c in REPORT_COLUMNS if c != "dr_no"]
-    versions = reports.groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (reports.groupBy("dr_no").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("dr_no"))
+    copies = reports.join(repeated, "dr_no", "left_semi")
+    versions = copies.groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for c in others:
         v = F.col(c)

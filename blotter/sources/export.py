@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators.parallelism import spread
 from blotter.sources.reports import CANONICAL_COLUMNS, canonical_columns
 from blotter.tables import REPORT_COLUMNS
 
@@ -57,8 +58,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     first field is ``DR_NO``; it is accepted when it has exactly 28 fields
     and its first field is all digits.
     """
-    fields = split_fields(F.col("value"))
-    parsed = lines.select("file_name", "line_no", "value", fields.alias("fields"))
+    # The fields come out of a one-row generator: filters on them (accepted,
+    # rejected) then stay above it instead of being pushed down into the
+    # scan, so each line is split once, after the rows are spread.
+    fields = F.explode(F.array(split_fields(F.col("value"))))
+    parsed = spread(lines).select("file_name", "line_no", "value", fields.alias("fields"))
     first = F.col("fields")[0]
     n = F.size("fields")
     is_header = F.coalesce(first == F.lit("DR_NO"), F.lit(False))
