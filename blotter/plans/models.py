@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import hour_of, signed_int_or_null, time_hhmm
 from blotter.operators.tokens import tokens
+from blotter.workspace import work_root
 
 
 # ---------------------------------------------------------------- k-means
@@ -54,7 +55,11 @@ def geo_hotspot_clusters(reports: DataFrame, k: int = 25, seed: int = 7,
     centre is exactly the mean of the points nearest to it.  Each step is
     one aggregate of k rows; only the k centres reach the driver.
     """
-    points = hotspot_points(reports).persist()
+    # Written once to the shared checkpoint folder: every k-means pass
+    # rereads the distinct points without recomputing them, and a lost
+    # executor costs a reread, not a recomputation.
+    work_root(reports.sparkSession)
+    points = hotspot_points(reports).checkpoint()
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(feats)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
