@@ -120,31 +120,49 @@ def csv_scan_strings(lines: DataFrame) -> DataFrame:
     return export_strings(parse_export_lines(lines))
 
 
+# Bits recording which kinds of value a column holds.
+_INT, _BIGINT, _DOUBLE, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
+
+
+def _kind_bit(v: Column) -> Column:
+    """The narrowest kind of one text value, as a bit (null for null).
+
+    Regular expressions pick the candidates first: a failed cast is far
+    costlier than a pattern test, and most text is not numeric.
+    """
+    integral = v.rlike(r"^[+-]?[0-9]{1,19}$")
+    whole = F.when(integral, v.try_cast("long"))
+    decimal = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return (F.when(v.isNull(), F.lit(None))
+            .when(whole.between(-(2 ** 31), 2 ** 31 - 1), F.lit(_INT))
+            .when(whole.isNotNull(), F.lit(_BIGINT))
+            .when(decimal & F.when(decimal, v.try_cast("double")).isNotNull(), F.lit(_DOUBLE))
+            .when(F.lower(v).isin("true", "false"), F.lit(_BOOLEAN))
+            .otherwise(F.lit(_TEXT)))
+
+
+def _kind(bits: int | None) -> T.DataType:
+    if not bits or bits & _TEXT or (bits & _BOOLEAN and bits != _BOOLEAN):
+        return T.StringType()
+    if bits == _BOOLEAN:
+        return T.BooleanType()
+    if bits & _DOUBLE:
+        return T.DoubleType()
+    if bits & _BIGINT:
+        return T.LongType()
+    return T.IntegerType()
+
+
 def infer_types(strings: DataFrame, columns: list[str]) -> dict[str, T.DataType]:
     """Narrowest type of each column that holds all its non-null values:
-    int, then bigint, then double, then boolean, else string.
+    int, then bigint, then double; boolean when every value is true or
+    false; else string.
 
-    One aggregate pass over the data; the result is one small row.
+    One aggregate pass: each column folds the kinds of its values into a
+    bitmask with ``bit_or``; the result is one small row.
     """
-    checks = []
-    for name in columns:
-        v = F.col(name)
-        for tag, ok in (("int", v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("int").isNotNull()),
-                        ("bigint", v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("long").isNotNull()),
-                        ("double", v.try_cast("double").isNotNull()),
-                        ("boolean", F.lower(v).isin("true", "false"))):
-            checks.append(F.bool_and(v.isNull() | ok).alias(f"{name}\u0001{tag}"))
-    row = strings.agg(*checks).first()
-    kinds = {"int": T.IntegerType(), "bigint": T.LongType(),
-             "double": T.DoubleType(), "boolean": T.BooleanType()}
-    out: dict[str, T.DataType] = {}
-    for name in columns:
-        out[name] = T.StringType()
-        for tag, kind in kinds.items():
-            if row[f"{name}\u0001{tag}"]:
-                out[name] = kind
-                break
-    return out
+    row = strings.agg(*[F.bit_or(_kind_bit(F.col(c))).alias(c) for c in columns]).first()
+    return {c: _kind(row[c]) for c in columns}
 
 
 def csv_scan_inferred(lines: DataFrame) -> DataFrame:
