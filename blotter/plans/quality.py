@@ -152,7 +152,7 @@ def unknown_code_references(reports: DataFrame, police_areas: DataFrame, crime_t
         ("weapon_used_cd", reports.select(F.col("weapon_used_cd").alias("code")),
          weapon_types, "weapon_used_cd"),
         ("premis_cd", reports.select(F.col("premis_cd").alias("code")), premises, "premis_cd"),
-        ("mo_code", reports.select(F.explode(tokens("mocodes")).alias("code"))
+        ("mocodes", reports.select(F.explode(tokens("mocodes")).alias("code"))
          .where(F.col("code") != ""), mo_dictionary, "mo_code"),
     ]
     out = None

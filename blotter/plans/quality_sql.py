@@ -72,7 +72,7 @@ WHERE weapon_used_cd IS NOT NULL AND weapon_used_cd NOT IN (SELECT weapon_used_c
 GROUP BY 1, 2
 UNION ALL SELECT 'premis_cd', premis_cd, count(*) FROM incident_reports
 WHERE premis_cd IS NOT NULL AND premis_cd NOT IN (SELECT premis_cd FROM premises) GROUP BY 1, 2
-UNION ALL SELECT 'mo_code', code, count(*) FROM (
+UNION ALL SELECT 'mocodes', code, count(*) FROM (
   SELECT unnest(string_split(mocodes, ' ')) AS code FROM incident_reports WHERE mocodes IS NOT NULL)
 WHERE code <> '' AND code NOT IN (SELECT mo_code FROM mo_dictionary) GROUP BY 1, 2
 """
