@@ -200,3 +200,23 @@ def late_reports(incidents: DataFrame, min_days: int = 365) -> DataFrame:
         "incident_id", "reported_date", "occurred_date", "area_code", "crime_desc",
         delay.cast("int").alias("delay_days"))
     return rows.dropDuplicates()
+
+
+def area_weekly_report(incidents: DataFrame) -> DataFrame:
+    """Per area and ISO week (starting Monday) of occurrence: rows, the most
+    frequent crime type (ties by the smallest text; null types not
+    ranked), and the change from the area's previous week (0 when it had
+    no rows)."""
+    d = F.col("occurred_date")
+    rows = incidents.where(d.isNotNull()).select(
+        "area_code", F.date_trunc("week", d).cast("date").alias("week_start"), "crime_desc")
+    per_type = count_by(rows, "area_code", "week_start", "crime_desc", name="c")
+    best = F.min(F.when(F.col("crime_desc").isNotNull(),
+                        F.struct((F.lit(0) - F.col("c")).alias("neg"), F.col("crime_desc"))))
+    weekly = per_type.groupBy("area_code", "week_start").agg(
+        F.sum("c").cast("long").alias("n"), best.alias("_top"))
+    w = Window.partitionBy("area_code").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    prev = F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long")
+    return weekly.select(
+        "area_code", "week_start", "n", F.col("_top.crime_desc").alias("top_crime_desc"),
+        prev.alias("n_prev_week")).withColumn("change", F.col("n") - F.col("n_prev_week"))

@@ -115,3 +115,17 @@ SELECT DISTINCT incident_id, reported_date, occurred_date, area_code, crime_desc
        CAST(reported_date - occurred_date AS INTEGER) AS delay_days
 FROM incidents WHERE reported_date - occurred_date >= 365
 """
+
+AREA_WEEKLY_REPORT = INCIDENTS_CTE + """
+, c AS (SELECT area_code, CAST(date_trunc('week', occurred_date) AS DATE) AS week_start, crime_desc,
+               count(*) AS k
+        FROM incidents WHERE occurred_date IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT area_code, week_start, sum(k) AS n FROM c GROUP BY 1, 2),
+t AS (SELECT area_code, week_start, crime_desc FROM (
+        SELECT *, row_number() OVER (PARTITION BY area_code, week_start ORDER BY k DESC, crime_desc) AS rn
+        FROM c WHERE crime_desc IS NOT NULL) WHERE rn = 1)
+SELECT w.area_code, w.week_start, CAST(w.n AS BIGINT) AS n, t.crime_desc AS top_crime_desc,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS n_prev_week, CAST(w.n - coalesce(p.n, 0) AS BIGINT) AS change
+FROM w LEFT JOIN t ON t.area_code = w.area_code AND t.week_start = w.week_start
+LEFT JOIN w p ON p.area_code = w.area_code AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

@@ -433,3 +433,9 @@ def stream_mo_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from blotter.streaming import jobs as s
     return s.stream_mo_code_counts(spark, t.table_path(data_dir, t.REPORTS),
                                    new_run_dir(spark, "mo-codes-stream"))
+
+
+# ------------------------------------------------------ weekly briefing
+
+def area_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.area_weekly_report(read_incidents(spark, data_dir))

@@ -49,6 +49,7 @@ CASES = [
     ("monthly_crime_rank_changes", calendar_sql.MONTHLY_CRIME_RANK_CHANGES, False),
     ("report_delay_by_crime_type", calendar_sql.REPORT_DELAY_BY_CRIME_TYPE, False),
     ("late_reports", calendar_sql.LATE_REPORTS, False),
+    ("area_weekly_report", calendar_sql.AREA_WEEKLY_REPORT, False),
     ("validate_incidents", quality_sql.VALIDATE_INCIDENTS, False),
     ("conflicting_reports", quality_sql.CONFLICTING_REPORTS, False),
     ("description_conflicts", quality_sql.DESCRIPTION_CONFLICTS, False),
