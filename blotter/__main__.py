@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="python -m blotter", description=__doc__)
     ap.add_argument("name", nargs="?", help="analysis to run")
     ap.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
-    ap.add_argument("--out", help="write the result as Parquet to this path")
+    ap.add_argument("--out", help="write the result as Parquet to this new path")
     ap.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     ap.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = ap.parse_args(argv)
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"blotter-{args.name}").getOrCreate()
     df = names[args.name](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.rows, truncate=False)
 

@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    # Never replaces existing data: a job writes only into folders that do
+    # not exist yet, so it cannot delete anything it did not create.
+    df.write.mode("errorifexists").parquet(path)
 
 
 def ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
