@@ -65,7 +65,9 @@ def linked_incident_pairs(reports: DataFrame, max_days: int = 2) -> DataFrame:
                         F.col("day").alias("day_b"), offsets) \
         .withColumn("day", F.date_add("day_b", F.col("offset")))
     a = rows.select(F.col("dr_no").alias("dr_a"), "location", "day")
-    pairs = a.join(probe, ["location", "day"]).where(F.col("dr_a") < F.col("dr_b"))
+    # Both sides are the fact table, so the join is a shuffled sort-merge
+    # join on (address, day), never a broadcast of either side.
+    pairs = a.hint("merge").join(probe, ["location", "day"]).where(F.col("dr_a") < F.col("dr_b"))
     return pairs.groupBy("dr_a", "dr_b", "location").agg(
         F.min(F.abs(F.col("offset"))).cast("int").alias("days_apart"))
 
