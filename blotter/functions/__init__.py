@@ -7,6 +7,7 @@ functions, so it stays inside whole-stage code generation.
 from blotter.functions.columns import (
     age_band,
     digits_or_null,
+    has_age,
     has_weapon,
     hour_of,
     is_sex,
@@ -24,7 +25,7 @@ from blotter.functions.dates import (
 )
 
 __all__ = [
-    "age_band", "digits_or_null", "has_weapon", "hour_of", "is_sex",
+    "age_band", "digits_or_null", "has_age", "has_weapon", "hour_of", "is_sex",
     "normalise_location", "signed_int_or_null", "time_hhmm", "truncated_div",
     "truncated_pct", "us_date", "weekday_as_written", "weekday_iso", "year_month",
 ]

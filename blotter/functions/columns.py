@@ -57,6 +57,11 @@ def is_sex(sex: Column | str, *values: str) -> Column:
     return F.coalesce(_c(sex).isin(*values), F.lit(False))
 
 
+def has_age(age: Column | str) -> Column:
+    """A recorded person victim: age above 0 (null ages are left out)."""
+    return _c(age) > F.lit(0)
+
+
 def has_weapon(weapon_desc: Column | str) -> Column:
     """A recorded weapon: not null and not the no-weapon sentinel ``None``."""
     w = _c(weapon_desc)

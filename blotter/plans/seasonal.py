@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import (
     age_band,
+    has_age,
     has_weapon,
     is_sex,
     weekday_as_written,
@@ -111,7 +112,7 @@ def top_weapons_by_month(incidents: DataFrame, k: int = 10, before_year: int = 2
 
 def age_bands_by_month(incidents: DataFrame, before_year: int = 2022) -> DataFrame:
     """Monthly counts before ``before_year`` per victim age band, ages > 0."""
-    rows = before(incidents, before_year).where(F.col("victim_age") > 0)
+    rows = before(incidents, before_year).where(has_age("victim_age"))
     rows = rows.withColumn("age_band", age_band("victim_age"))
     return _series(rows, year_month("occurred_date"), "year_month", "age_band")
 
