@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,8 +59,6 @@ def rank_within(counts: DataFrame, group: str | Sequence[str], order: Sequence[C
     Applied to already-aggregated counts, so each window partition holds
     one row per distinct value within its group, not raw rows.
     """
-    from pyspark.sql import Window
-
     group = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*group).orderBy(*order)
     return (counts.withColumn(rank, F.row_number().over(w))

@@ -126,7 +126,6 @@ def validate_job(spark: SparkSession, reports: DataFrame, police_areas: DataFram
     """Write every broken rule to ``<out>/quarantine`` and the rows that
     break none to ``<out>/clean`` (canonical columns); return the
     quarantine."""
-    from blotter.plans import quality
     quarantine_path = os.path.join(out_dir, "quarantine")
     _write(quality.validate_incidents(reports, police_areas, crime_types), quarantine_path)
     _write(load_incidents(quality.clean_reports(reports, police_areas, crime_types)),

@@ -26,8 +26,8 @@ from blotter.plans import (
     storage,
 )
 from blotter.sources import export
-from blotter.sources.reports import load_incidents as _load
 from blotter.sources.reports import read_incidents
+from blotter.streaming import jobs as streams
 from blotter.workspace import new_run_dir
 
 
@@ -406,32 +406,27 @@ def write_incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- streaming
 
 def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    from blotter.streaming import jobs as s
-    return s.stream_current_status(spark, t.table_path(data_dir, t.STATUS_UPDATES),
+    return streams.stream_current_status(spark, t.table_path(data_dir, t.STATUS_UPDATES),
                                    new_run_dir(spark, "current-status"))
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from blotter.streaming import jobs as s
-    return s.stream_export_ingest(spark, t.table_path(data_dir, t.LINES),
+    return streams.stream_export_ingest(spark, t.table_path(data_dir, t.LINES),
                                   new_run_dir(spark, "export-ingest"))
 
 
 def stream_status_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from blotter.streaming import jobs as s
-    return s.stream_status_change_counts(spark, t.table_path(data_dir, t.STATUS_UPDATES),
+    return streams.stream_status_change_counts(spark, t.table_path(data_dir, t.STATUS_UPDATES),
                                          new_run_dir(spark, "status-changes"))
 
 
 def stream_area_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from blotter.streaming import jobs as s
-    return s.stream_area_daily_counts(spark, t.table_path(data_dir, t.REPORTS),
+    return streams.stream_area_daily_counts(spark, t.table_path(data_dir, t.REPORTS),
                                       new_run_dir(spark, "area-daily"))
 
 
 def stream_mo_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from blotter.streaming import jobs as s
-    return s.stream_mo_code_counts(spark, t.table_path(data_dir, t.REPORTS),
+    return streams.stream_mo_code_counts(spark, t.table_path(data_dir, t.REPORTS),
                                    new_run_dir(spark, "mo-codes-stream"))
 
 

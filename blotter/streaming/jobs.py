@@ -3,7 +3,6 @@ counts, per-area daily counts and MO code counts."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,7 +5,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter import queries
 from blotter.operators.graph import connected_components
