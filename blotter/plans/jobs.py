@@ -54,11 +54,18 @@ def _show(title: str, df: DataFrame, n: int = 20) -> None:
 
 def seasonal_trends_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """The seasonal program: ingest, preview 20 rows, derive the feature
-    table, write the eleven reports as tables, and return them stacked."""
+    table, write the eleven reports as tables, and return them stacked.
+
+    The reports come from one grouping-sets aggregate over the canonical
+    table (``seasonal_counts``), written once; each report then reads only
+    that small aggregate instead of scanning the incidents again.
+    """
     incidents = _incidents(spark, lines, out_dir)
     _show("incident preview", seasonal.incident_preview(incidents))
     _write(seasonal.incident_features(incidents), os.path.join(out_dir, "features"))
-    reports = seasonal.seasonal_reports(incidents)
+    counts_path = os.path.join(out_dir, "seasonal_counts")
+    _write(seasonal.seasonal_counts(incidents), counts_path)
+    reports = seasonal.seasonal_reports_from_counts(spark.read.parquet(counts_path))
     for name, df in reports.items():
         _write(df, os.path.join(out_dir, name))
     written = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in reports}

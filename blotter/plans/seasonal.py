@@ -80,34 +80,65 @@ def _series(df: DataFrame, bucket: Column, bucket_name: str, series: str) -> Dat
     return count_by(rows, bucket_name, series).orderBy(*ordered([bucket_name, series]))
 
 
+def _top_series(incidents: DataFrame, series: str, keep: Column, bucket: Column,
+                k: int) -> DataFrame:
+    """Counts per (``series`` value, ``bucket``) over all rows, and the
+    ``k`` series values with the most rows among those where ``keep``
+    holds.
+
+    One scan: the ranking is summed from the per-bucket counts instead of a
+    second pass over the rows.  Those counts (at most types times buckets
+    rows) are kept in memory so that ranking and result both read them;
+    otherwise the optimizer pushes the result's filters below the
+    aggregate and the two branches would each scan the table.
+    """
+    pre = count_by(incidents.select(F.col(series), keep.alias("_keep"), bucket.alias("_bucket")),
+                   series, "_keep", "_bucket").persist()
+    totals = pre.where(F.col("_keep")).groupBy(series).agg(F.sum("n").alias("n"))
+    top = top_k(totals, series, k)
+    return keep_top(pre.where(F.col("_keep")), top, series)
+
+
 def top_crimes_by_hour(incidents: DataFrame, k: int = 10) -> DataFrame:
     """Hourly counts of each of the ``k`` most frequent crime types."""
-    top = top_crime_types(incidents, k)
-    rows = keep_top(incidents, top, "crime_desc").where(F.col("hour").isNotNull())
-    return _series(rows, F.col("hour"), "hour", "crime_desc")
+    pre = _top_series(incidents, "crime_desc", F.col("crime_desc").isNotNull(), F.col("hour"), k)
+    rows = pre.where(F.col("_bucket").isNotNull()).select(
+        F.col("_bucket").alias("hour"), "crime_desc", "n")
+    return rows.orderBy(*ordered(["hour", "crime_desc"]))
+
+
+def _month_start(d: str = "occurred_date") -> Column:
+    return F.trunc(F.col(d), "month")
+
+
+def _before_month(bucket: str, year: int) -> Column:
+    return F.col(bucket) < F.lit(dt.date(year, 1, 1))
 
 
 def top_crimes_by_month(incidents: DataFrame, k: int = 10, before_year: int = 2022) -> DataFrame:
     """Monthly counts before ``before_year`` of the ``k`` crime types most
     frequent over all years (rank first, then filter)."""
-    top = top_crime_types(incidents, k)
-    rows = before(keep_top(incidents, top, "crime_desc"), before_year)
-    return _series(rows, year_month("occurred_date"), "year_month", "crime_desc")
+    pre = _top_series(incidents, "crime_desc", F.col("crime_desc").isNotNull(), _month_start(), k)
+    rows = pre.where(_before_month("_bucket", before_year)).select(
+        year_month("_bucket").alias("year_month"), "crime_desc", "n")
+    return rows.orderBy(*ordered(["year_month", "crime_desc"]))
 
 
 def top_weapons_by_hour(incidents: DataFrame, k: int = 10) -> DataFrame:
     """Hourly counts of each of the ``k`` most frequent weapons."""
-    top = top_weapons(incidents, k)
-    rows = keep_top(incidents, top, "weapon_desc").where(F.col("hour").isNotNull())
-    return _series(rows, F.col("hour"), "hour", "weapon_desc")
+    pre = _top_series(incidents, "weapon_desc", has_weapon("weapon_desc"), F.col("hour"), k)
+    rows = pre.where(F.col("_bucket").isNotNull()).select(
+        F.col("_bucket").alias("hour"), "weapon_desc", "n")
+    return rows.orderBy(*ordered(["hour", "weapon_desc"]))
 
 
 def top_weapons_by_month(incidents: DataFrame, k: int = 10, before_year: int = 2022) -> DataFrame:
     """Monthly counts before ``before_year`` of the ``k`` weapons most
     frequent over all years."""
-    top = top_weapons(incidents, k)
-    rows = before(keep_top(incidents, top, "weapon_desc"), before_year)
-    return _series(rows, year_month("occurred_date"), "year_month", "weapon_desc")
+    pre = _top_series(incidents, "weapon_desc", has_weapon("weapon_desc"), _month_start(), k)
+    rows = pre.where(_before_month("_bucket", before_year)).select(
+        year_month("_bucket").alias("year_month"), "weapon_desc", "n")
+    return rows.orderBy(*ordered(["year_month", "weapon_desc"]))
 
 
 def age_bands_by_month(incidents: DataFrame, before_year: int = 2022) -> DataFrame:
@@ -171,7 +202,8 @@ SEASONAL_REPORTS = (
 
 
 def seasonal_reports(incidents: DataFrame) -> dict[str, DataFrame]:
-    """The eleven seasonal reports over one incident table."""
+    """The eleven seasonal reports over one incident table, each computed
+    on its own."""
     return {
         "top_crime_types": top_crime_types(incidents),
         "top_weapons": top_weapons(incidents),
@@ -187,6 +219,89 @@ def seasonal_reports(incidents: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# Groupings from which all eleven seasonal reports can be derived.
+_SEASONAL_SETS = (
+    ("hour", "crime_desc"),
+    ("month", "crime_desc"),
+    ("hour", "weapon_desc"),
+    ("month", "weapon_desc"),
+    ("weekday",),
+    ("month", "age_band"),
+    ("month", "victim_sex"),
+)
+_SEASONAL_KEYS = ("hour", "month", "weekday", "crime_desc", "weapon_desc", "age_band", "victim_sex")
+
+
+def seasonal_counts(incidents: DataFrame) -> DataFrame:
+    """Row counts for every grouping the seasonal reports need, from one
+    scan: a grouping-sets aggregate with map-side combine.  ``grouped``
+    names the columns of each row's grouping; other key columns are null.
+    Its size is bounded by the key domains (hours, months, types), not by
+    the rows."""
+    d = F.col("occurred_date")
+    rows = incidents.select(
+        "hour", F.trunc(d, "month").alias("month"), weekday_iso(d).alias("weekday"),
+        "crime_desc", "weapon_desc",
+        F.when(has_age("victim_age"), age_band("victim_age")).alias("age_band"),
+        "victim_sex")
+    grouped = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in _SEASONAL_KEYS])
+    sets = [list(g) for g in _SEASONAL_SETS]
+    return rows.groupingSets(sets, *_SEASONAL_KEYS).agg(
+        grouped.alias("grouped"), F.count(F.lit(1)).alias("n"))
+
+
+def seasonal_reports_from_counts(counts: DataFrame, k: int = 10,
+                                 before_year: int = 2022) -> dict[str, DataFrame]:
+    """The eleven seasonal reports derived from ``seasonal_counts``: only
+    the small aggregate is read."""
+    def level(*cols: str) -> DataFrame:
+        return counts.where(F.col("grouped") == ",".join(cols))
+
+    cutoff = F.col("month") < F.lit(dt.date(year=before_year, month=1, day=1))
+    by_hour_crime, by_month_crime = level("hour", "crime_desc"), level("month", "crime_desc")
+    by_hour_weapon, by_month_weapon = level("hour", "weapon_desc"), level("month", "weapon_desc")
+
+    def totals(df: DataFrame, key: str, keep) -> DataFrame:
+        return df.where(keep).groupBy(key).agg(F.sum("n").alias("n"))
+
+    top_crimes = top_k(totals(by_hour_crime, "crime_desc", F.col("crime_desc").isNotNull()),
+                       "crime_desc", k)
+    top_weapons_ = top_k(totals(by_hour_weapon, "weapon_desc", has_weapon("weapon_desc")),
+                         "weapon_desc", k)
+
+    def month_series(df: DataFrame, series: str) -> DataFrame:
+        rows = df.where(cutoff).select(year_month("month").alias("year_month"), series, "n")
+        return rows.orderBy(*ordered(["year_month", series]))
+
+    def hour_series(df: DataFrame, series: str) -> DataFrame:
+        return df.where(F.col("hour").isNotNull()).select("hour", series, "n").orderBy(
+            *ordered(["hour", series]))
+
+    hours = totals(by_hour_crime, "hour", F.col("hour").isNotNull()).orderBy("hour")
+    months = by_month_crime.where(cutoff).groupBy(year_month("month").alias("year_month")).agg(
+        F.sum("n").alias("n")).orderBy("year_month")
+    return {
+        "top_crime_types": top_crimes,
+        "top_weapons": top_weapons_,
+        "incidents_by_hour": hours.select("hour", F.col("n").cast("long").alias("n")),
+        "incidents_by_weekday": level("weekday").where(F.col("weekday").isNotNull())
+        .select("weekday", "n").orderBy("weekday"),
+        "incidents_by_month": months.select("year_month", F.col("n").cast("long").alias("n")),
+        "top_crimes_by_hour": hour_series(keep_top(by_hour_crime, top_crimes, "crime_desc"),
+                                          "crime_desc"),
+        "top_crimes_by_month": month_series(keep_top(by_month_crime, top_crimes, "crime_desc"),
+                                            "crime_desc"),
+        "top_weapons_by_hour": hour_series(keep_top(by_hour_weapon, top_weapons_, "weapon_desc"),
+                                           "weapon_desc"),
+        "top_weapons_by_month": month_series(
+            keep_top(by_month_weapon, top_weapons_, "weapon_desc"), "weapon_desc"),
+        "age_bands_by_month": month_series(
+            level("month", "age_band").where(F.col("age_band").isNotNull()), "age_band"),
+        "victim_sex_by_month": month_series(
+            level("month", "victim_sex").where(is_sex("victim_sex", "F", "M")), "victim_sex"),
+    }
+
+
 def long_form(name: str, report: DataFrame, bucket: str | None, series: str | None) -> DataFrame:
     """A report as ``(report, bucket, series, n)`` rows, bucket as text."""
     none = F.lit(None).cast("string")

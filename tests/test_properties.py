@@ -197,3 +197,15 @@ def test_classifiers_score_every_held_out_report(spark, sf_small, name):
     assert len({r["dr_no"] for r in rows}) == len(rows)
     if name == "weapon_use_classifier":
         assert all(0.0 <= r["p_armed"] <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_shared_seasonal_aggregate_equals_each_report(spark, request, which):
+    from blotter.sources import read_incidents
+
+    incidents = read_incidents(spark, request.getfixturevalue(which))
+    each = seasonal.seasonal_reports(incidents)
+    shared = seasonal.seasonal_reports_from_counts(seasonal.seasonal_counts(incidents))
+    for name, df in each.items():
+        assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in df.collect()], name
+        assert shared[name].dtypes == df.dtypes, name
