@@ -4,6 +4,7 @@ counts, per-area daily counts and MO code counts."""
 from __future__ import annotations
 
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,18 @@ LATE_SECONDS = 7 * 24 * 3600
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of Parquet files under ``path`` (a folder, or one file's
-    path), in arrival order."""
+    path), in arrival order.
+
+    A file source watches folders; a table stored as one file is watched
+    through its folder, with a filter on its file name.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    name = posixpath.basename(path.rstrip("/"))
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and posixpath.basename(files[0]) == name:
+        return reader.option("pathGlobFilter", name).parquet(posixpath.dirname(path.rstrip("/")))
     return reader.parquet(path)
 
 
@@ -138,8 +144,7 @@ def stream_status_change_counts(spark: SparkSession, source: str, work: str,
     progress = run_to_end(hourly_change_counts(kept).writeStream.outputMode("append")
                           .option("checkpointLocation", p["checkpoint"])
                           .foreachBatch(batch_writer(p["table"])))
-    emitted = read_appended(spark, p["table"], COUNT_SCHEMA) if os.path.exists(p["table"]) \
-        else spark.createDataFrame([], COUNT_SCHEMA)
+    emitted = read_appended(spark, p["table"], COUNT_SCHEMA)
     watermark = _watermark(progress)
     if watermark is None:
         return emitted

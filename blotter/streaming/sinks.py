@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
 
@@ -22,15 +24,27 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What ``batch_writer`` wrote under ``path``, with the batch id; empty
+    when no batch has been written yet."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+
+
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every row appended by ``batch_writer``, without the batch id."""
-    return spark.read.schema(schema.add(BATCH, "long")).parquet(path).drop(BATCH)
+    return _read_log(spark, path, schema).drop(BATCH)
 
 
 def read_upserted(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
     """The current table of an upsert log: per key, the row of the latest
     batch that changed it."""
-    log = spark.read.schema(schema.add(BATCH, "long")).parquet(path)
+    log = _read_log(spark, path, schema)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .drop("_rn", BATCH))

@@ -68,3 +68,11 @@ def test_restart_neither_loses_nor_repeats(spark, sf_small, tmp_path, run, table
     want = duck_rows(sql, sf_small)
     got = [tuple(r) for r in final.collect()]
     assert normalise(got) == normalise(want)
+
+
+def test_empty_source_gives_empty_tables(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    assert jobs.stream_mo_code_counts(spark, str(source), str(tmp_path / "a")).count() == 0
+    assert jobs.stream_status_change_counts(spark, str(source), str(tmp_path / "b")).count() == 0
+    assert jobs.stream_current_status(spark, str(source), str(tmp_path / "c")).count() == 0
