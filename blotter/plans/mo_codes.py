@@ -81,9 +81,17 @@ def mo_code_communities(incidents: DataFrame, min_ratio: float = 0.2,
     components of the pairs held by at least ``min_both`` rows and by at
     least ``min_ratio`` of the rows of the rarer code.  Codes without such
     a link are communities of their own."""
-    sets = mo_code_sets(incidents)
-    single = count_by(sets.select(F.explode("codes").alias("mo_code")), "mo_code", name="rows_with")
-    pairs = mo_code_pair_counts(incidents)
+    # One scan: each row yields its codes (as pairs with an empty partner)
+    # and its code pairs, counted in one aggregate.
+    code_set = F.col("codes")
+    items = F.concat(F.transform(code_set, lambda x: F.struct(x.alias("code_a"),
+                                                              F.lit(None).cast("string").alias("code_b"))),
+                     token_pairs(code_set))
+    counted = count_by(mo_code_sets(incidents).select(F.explode(items).alias("p"))
+                       .select("p.code_a", "p.code_b"), "code_a", "code_b")
+    single = counted.where(F.col("code_b").isNull()).select(
+        F.col("code_a").alias("mo_code"), F.col("n").alias("rows_with"))
+    pairs = counted.where(F.col("code_b").isNotNull())
     ra = single.select(F.col("mo_code").alias("code_a"), F.col("rows_with").alias("ra"))
     rb = single.select(F.col("mo_code").alias("code_b"), F.col("rows_with").alias("rb"))
     links = (pairs.join(ra, "code_a").join(rb, "code_b")

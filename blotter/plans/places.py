@@ -35,13 +35,15 @@ def geo_grid_counts(reports: DataFrame, cell: float = 0.01) -> DataFrame:
         F.floor(F.col("lat") * scale).cast("int").alias("cell_lat"),
         F.floor(F.col("lon") * scale).cast("int").alias("cell_lon"),
         "dr_no", "crm_cd")
-    per_code = count_by(rows, "cell_lat", "cell_lon", "crm_cd", name="c")
+    # One scan: rows per (cell, report, code); both results read it.
+    base = count_by(rows, "cell_lat", "cell_lon", "dr_no", "crm_cd", name="c")
+    per_code = base.groupBy("cell_lat", "cell_lon", "crm_cd").agg(F.sum("c").alias("c"))
     # Most rows first, then the smallest code: the minimum of (-rows, code).
     best = F.min(F.struct((F.lit(0) - F.col("c")).alias("neg"), F.col("crm_cd")))
     top = per_code.groupBy("cell_lat", "cell_lon").agg(best.alias("t")).select(
         "cell_lat", "cell_lon", F.col("t.crm_cd").alias("top_crm_cd"))
-    totals = rows.groupBy("cell_lat", "cell_lon").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("dr_no").alias("reports"))
+    totals = base.groupBy("cell_lat", "cell_lon").agg(
+        F.sum("c").cast("long").alias("n"), F.count_distinct("dr_no").alias("reports"))
     return totals.join(top, ["cell_lat", "cell_lon"]).select(
         "cell_lat", "cell_lon", "n", "reports", "top_crm_cd")
 

@@ -122,47 +122,61 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
 
 def description_conflicts(reports: DataFrame, police_areas: DataFrame,
                           crime_types: DataFrame, weapon_types: DataFrame) -> DataFrame:
-    """Rows whose description is not exactly the code table's for their code."""
-    checks = [
-        ("area", "area", "area_name", police_areas, "area", "area_name"),
-        ("crime", "crm_cd", "crm_cd_desc", crime_types, "crm_cd", "crm_cd_desc"),
-        ("weapon", "weapon_used_cd", "weapon_desc", weapon_types, "weapon_used_cd", "weapon_desc"),
-    ]
-    out = None
-    for kind, code, desc, table, t_code, t_desc in checks:
-        pairs = count_by(reports.select(F.col(code).alias("code"), F.col(desc).alias("seen_desc")),
-                         "code", "seen_desc")
-        listed = table.select(F.col(t_code).alias("code"), F.col(t_desc).alias("expected_desc"))
-        joined = join_dimension(pairs, listed, "code", "inner")
-        part = joined.where(~F.col("seen_desc").eqNullSafe(F.col("expected_desc"))).select(
-            F.lit(kind).alias("kind"), "code", "seen_desc", "expected_desc", "n")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows whose description is not exactly the code table's for their code.
+
+    One scan: each row yields its three (kind, code, description) triples,
+    counted in one aggregate; the counts meet the three code tables, stacked
+    into one (kind, code, expected) table, in one join.
+    """
+    triples = F.array(
+        F.struct(F.lit("area").alias("kind"), F.col("area").alias("code"),
+                 F.col("area_name").alias("seen_desc")),
+        F.struct(F.lit("crime").alias("kind"), F.col("crm_cd").alias("code"),
+                 F.col("crm_cd_desc").alias("seen_desc")),
+        F.struct(F.lit("weapon").alias("kind"), F.col("weapon_used_cd").alias("code"),
+                 F.col("weapon_desc").alias("seen_desc")),
+    )
+    seen = reports.select(F.explode(triples).alias("t")).select("t.kind", "t.code", "t.seen_desc")
+    counts = count_by(seen.where(F.col("code").isNotNull()), "kind", "code", "seen_desc")
+    listed = (police_areas.select(F.lit("area").alias("kind"), F.col("area").alias("code"),
+                                  F.col("area_name").alias("expected_desc"))
+              .unionByName(crime_types.select(F.lit("crime").alias("kind"), F.col("crm_cd").alias("code"),
+                                              F.col("crm_cd_desc").alias("expected_desc")))
+              .unionByName(weapon_types.select(F.lit("weapon").alias("kind"),
+                                               F.col("weapon_used_cd").alias("code"),
+                                               F.col("weapon_desc").alias("expected_desc"))))
+    joined = join_dimension(counts, listed, ["kind", "code"], "inner")
+    return joined.where(~F.col("seen_desc").eqNullSafe(F.col("expected_desc"))).select(
+        "kind", "code", "seen_desc", "expected_desc", "n")
 
 
 def unknown_code_references(reports: DataFrame, police_areas: DataFrame, crime_types: DataFrame,
                             weapon_types: DataFrame, mo_dictionary: DataFrame,
                             premises: DataFrame) -> DataFrame:
     """Codes used by reports that their code table does not list, with
-    their number of uses.  Values are first counted per code, so the
-    anti-join sees one row per distinct code."""
-    checks = [
-        ("area", reports.select(F.col("area").alias("code")), police_areas, "area"),
-        ("crm_cd", reports.select(F.col("crm_cd").alias("code")), crime_types, "crm_cd"),
-        ("weapon_used_cd", reports.select(F.col("weapon_used_cd").alias("code")),
-         weapon_types, "weapon_used_cd"),
-        ("premis_cd", reports.select(F.col("premis_cd").alias("code")), premises, "premis_cd"),
-        ("mocodes", reports.select(F.explode(tokens("mocodes")).alias("code"))
-         .where(F.col("code") != ""), mo_dictionary, "mo_code"),
-    ]
-    out = None
-    for kind, used, table, t_code in checks:
-        counts = count_by(used.where(F.col("code").isNotNull()), "code")
-        listed = table.select(F.col(t_code).alias("code"))
-        part = join_dimension(counts, listed, "code", "left_anti").select(
-            F.lit(kind).alias("kind"), "code", "n")
-        out = part if out is None else out.unionByName(part)
-    return out
+    their number of uses.
+
+    One scan: every row yields its (kind, code) uses (four code columns and
+    each non-empty MO token), counted in one aggregate; the distinct codes
+    then meet the stacked code tables in one anti-join.
+    """
+    uses = F.concat(
+        F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("code"))
+                  for c in ("area", "crm_cd", "weapon_used_cd", "premis_cd")]),
+        F.transform(F.coalesce(F.filter(tokens("mocodes"), lambda x: x != F.lit("")),
+                               F.array().cast("array<string>")),
+                    lambda x: F.struct(F.lit("mocodes").alias("kind"), x.alias("code"))),
+    )
+    used = reports.select(F.explode(uses).alias("u")).select("u.kind", "u.code")
+    counts = count_by(used.where(F.col("code").isNotNull()), "kind", "code")
+    listed = None
+    for kind, table, column in (("area", police_areas, "area"), ("crm_cd", crime_types, "crm_cd"),
+                                ("weapon_used_cd", weapon_types, "weapon_used_cd"),
+                                ("premis_cd", premises, "premis_cd"),
+                                ("mocodes", mo_dictionary, "mo_code")):
+        part = table.select(F.lit(kind).alias("kind"), F.col(column).alias("code"))
+        listed = part if listed is None else listed.unionByName(part)
+    return join_dimension(counts, listed, ["kind", "code"], "left_anti").select("kind", "code", "n")
 
 
 def crime_code_slot_counts(reports: DataFrame, crime_types: DataFrame) -> DataFrame:
