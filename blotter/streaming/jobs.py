@@ -38,6 +38,23 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _keyed_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store.
+
+    The per-key streams hold one entry per report number, area-day or code;
+    RocksDB keeps that on executor-local disk, backed up to the checkpoint,
+    instead of in executor memory.  The choice applies to queries started
+    from here on; an explicit setting is left alone.
+    """
+    if spark.conf.get(_STATE_STORE_CONF, _IN_MEMORY_STORE) == _IN_MEMORY_STORE:
+        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_STORE)
+
+
 def _paths(work: str) -> dict[str, str]:
     return {name: os.path.join(work, name) for name in ("checkpoint", "table", "quarantine")}
 
@@ -64,6 +81,7 @@ def stream_current_status(spark: SparkSession, source: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the current-status stream over ``source`` until the
     available input is consumed; return the current-status table."""
+    _keyed_state_on_disk(spark)
     p = _paths(work)
     updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
     run_to_end(current_status_changes(updates).writeStream.outputMode("update")
@@ -137,6 +155,7 @@ def stream_status_change_counts(spark: SparkSession, source: str, work: str,
     watermark are completed from the retained input, and the complete
     table is returned.
     """
+    _keyed_state_on_disk(spark)
     p = _paths(work)
     updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
     kept = (_kept_changes(updates).withWatermark("updated_at", LATE_LIMIT)
@@ -183,6 +202,7 @@ def stream_area_daily_counts(spark: SparkSession, source: str, work: str,
     """Running rows per (area, report day), all days kept (no watermark:
     a report years late still counts).  State holds one counter per
     (area, day)."""
+    _keyed_state_on_disk(spark)
     p = _paths(work)
     reports = read_stream(spark, source, REPORT_SCHEMA, max_files_per_trigger)
     rows = reports.select(F.col("area").alias("area_code"),
@@ -198,6 +218,7 @@ def stream_area_daily_counts(spark: SparkSession, source: str, work: str,
 def stream_mo_code_counts(spark: SparkSession, source: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running occurrences of every MO code token, as the batch counts."""
+    _keyed_state_on_disk(spark)
     p = _paths(work)
     reports = read_stream(spark, source, REPORT_SCHEMA, max_files_per_trigger)
     toks = reports.select(F.explode(tokens("mocodes")).alias("mo_code"))
