@@ -21,14 +21,14 @@ APPLY_STATUS_UPDATES = "WITH" + _LATEST.format(where="") + "," + _STORED + """
 SELECT s.dr_no,
        CASE WHEN l.update_id IS NOT NULL THEN l.status ELSE s.status END AS status,
        CASE WHEN l.update_id IS NOT NULL THEN l.status_desc ELSE s.status_desc END AS status_desc,
-       l.updated_at AS status_updated_at
+       CAST(l.updated_at AS TIMESTAMP) AS status_updated_at
 FROM stored s LEFT JOIN latest l ON l.dr_no = s.dr_no
 """
 
 STATUS_HISTORY = """
 WITH u AS (SELECT DISTINCT * FROM status_updates)
-SELECT dr_no, update_id, status, updated_at AS valid_from,
-       lead(updated_at) OVER w AS valid_to,
+SELECT dr_no, update_id, status, CAST(updated_at AS TIMESTAMP) AS valid_from,
+       CAST(lead(updated_at) OVER w AS TIMESTAMP) AS valid_to,
        lead(update_id) OVER w IS NULL AS is_current
 FROM u WINDOW w AS (PARTITION BY dr_no ORDER BY updated_at, update_id)
 """

@@ -1,14 +1,14 @@
 """Reference queries (DuckDB) for the final tables of the streaming jobs."""
 
 STREAM_CURRENT_STATUS = """
-SELECT dr_no, update_id, status, status_desc, updated_at FROM (
+SELECT dr_no, update_id, status, status_desc, CAST(updated_at AS TIMESTAMP) AS updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY updated_at DESC, update_id DESC) AS rn
   FROM status_updates)
 WHERE rn = 1
 """
 
 STREAM_STATUS_CHANGE_COUNTS = """
-SELECT date_trunc('hour', updated_at) AS window_start, status, count(DISTINCT update_id) AS n
+SELECT CAST(date_trunc('hour', updated_at) AS TIMESTAMP) AS window_start, status, count(DISTINCT update_id) AS n
 FROM status_updates
 WHERE epoch(received_at) - epoch(updated_at) <= 604800
 GROUP BY 1, 2
