@@ -54,8 +54,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         e2 = _large_star(e)
         e2 = _small_star(e2).checkpoint()
-        # Converged when the edge set is unchanged by a full round.
-        changed = e2.exceptAll(e).limit(1).count() + e.exceptAll(e2).limit(1).count()
+        # Converged when a full round leaves the edge set unchanged: one job
+        # looks for any edge in either difference.
+        changed = e2.exceptAll(e).unionByName(e.exceptAll(e2)).limit(1).count()
         e = e2
         if changed == 0:
             break
