@@ -114,9 +114,14 @@ def stream_export_ingest(spark: SparkSession, source: str, work: str,
     rejected_writer = batch_writer(p["quarantine"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = export.parse_export_lines(batch)
-        accepted_writer(export.canonical_from_strings(export.export_strings(parsed)), batch_id)
-        rejected_writer(export.quarantine(parsed), batch_id)
+        # Both outputs read the same parsed micro-batch: keep it for the two
+        # writes instead of reading and parsing the new files twice.
+        parsed = export.parse_export_lines(batch).persist()
+        try:
+            accepted_writer(export.canonical_from_strings(export.export_strings(parsed)), batch_id)
+            rejected_writer(export.quarantine(parsed), batch_id)
+        finally:
+            parsed.unpersist()
 
     lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
     run_to_end(lines.writeStream.option("checkpointLocation", p["checkpoint"]).foreachBatch(write))
