@@ -25,8 +25,8 @@ def signed_int_or_null(text: Column | str) -> Column:
 
 
 def time_hhmm(text: Column | str) -> Column:
-    """24-hour ``HHMM`` time as an integer: 0 for a missing time (as the
-    original unboxing did), null for text that is not all digits."""
+    """24-hour ``HHMM`` time as an integer: 0 for a missing time, null
+    for text that is not all digits."""
     t = _c(text)
     return F.when(t.isNull(), F.lit(0)).otherwise(digits_or_null(t))
 

@@ -30,7 +30,7 @@ def mean_victim_age(incidents: DataFrame) -> DataFrame:
     """Overall truncated mean age.
 
     ``mean_age`` averages the non-null ages of F and M rows.
-    ``mean_age_as_written`` keeps the original formula: the sum of all
+    ``mean_age_as_written`` is the compatibility formula: the sum of all
     non-null ages divided by the number of F and M rows.
     """
     fm = is_sex("victim_sex", "F", "M")

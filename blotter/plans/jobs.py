@@ -1,4 +1,4 @@
-"""The original programs end to end, over raw export lines: each reads
+"""End-to-end batch jobs over raw export lines: each reads
 the export, computes its reports, writes them as tables under an output
 folder, and returns its main result read back from what it wrote.
 

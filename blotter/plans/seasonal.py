@@ -57,7 +57,7 @@ def incidents_by_weekday(incidents: DataFrame, as_written: bool = False) -> Data
     """Rows per day of week of occurrence.
 
     Default: ISO weekday (1 Monday .. 7 Sunday), in weekday order.
-    ``as_written``: the original computation, a date moved one month ahead
+    ``as_written``: the compatibility form, a date moved one month ahead
     with overflow and numbered from Sunday, ordered by count ascending.
     """
     d = F.col("occurred_date")

@@ -1,4 +1,4 @@
-"""Reading export CSV files directly, as the original programs did.
+"""Reading export CSV files directly.
 
 ``read_export_csv`` uses Spark's CSV reader (quotes honoured, a header
 per file).  Without inference every column is a nullable string under its

@@ -1,6 +1,6 @@
 """Raw CSV export lines: quote-aware parsing into incident rows, the
-all-string scan, type inference, and the plain comma split of the original
-text-file programs.
+all-string scan, type inference, and a plain comma split that ignores
+quotes, for the compatibility jobs.
 
 Parsing stays in Spark's regular-expression and array functions, so each
 line is handled in generated code on the executor that read it; there is
