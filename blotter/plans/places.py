@@ -3,12 +3,13 @@ and time, series of linked incidents, and geographic hot spots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import normalise_location, us_date
 from blotter.operators.counting import count_by
 from blotter.operators.graph import connected_components
+from blotter.operators.joins import join_dimension
 
 
 def repeat_locations(reports: DataFrame, min_reports: int = 20) -> DataFrame:
@@ -82,3 +83,23 @@ def linked_incident_series(pairs: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("series_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("dr_no"), F.col("component").alias("series_id"), "series_size")
+
+
+def premise_risk_ranking(reports: DataFrame, premises: DataFrame) -> DataFrame:
+    """Premise types ranked by incidents per distinct normalised address:
+    a premise with many incidents spread over many addresses is busy, one
+    with many incidents at few addresses is risky.  ``rank`` orders by
+    incidents per address, descending, ties by premise code; the premise
+    description comes from the premise table (null when unlisted)."""
+    rows = reports.select("premis_cd", normalise_location("location").alias("location"))
+    per = rows.groupBy("premis_cd").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_distinct("location").alias("addresses"))
+    per = per.withColumn("incidents_per_address",
+                         F.when(F.col("addresses") > 0, F.col("incidents") / F.col("addresses")))
+    # One row per premise code: a ranking over the whole (small) aggregate.
+    w = Window.orderBy(F.col("incidents_per_address").desc_nulls_last(), F.col("premis_cd").asc_nulls_last())
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
+    named = join_dimension(ranked, premises.select("premis_cd", "premis_desc"), "premis_cd", "left")
+    return named.select("rank", "premis_cd", "premis_desc", "incidents", "addresses",
+                        "incidents_per_address")

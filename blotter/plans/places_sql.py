@@ -35,3 +35,14 @@ FROM r a JOIN r b ON a.location = b.location AND a.dr_no < b.dr_no AND abs(a.day
 WHERE a.day IS NOT NULL AND b.day IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+PREMISE_RISK_RANKING = f"""
+WITH per AS (
+  SELECT premis_cd, count(*) AS incidents, count(DISTINCT {_NORM}) AS addresses
+  FROM incident_reports GROUP BY premis_cd)
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN addresses > 0 THEN incidents / addresses END DESC NULLS LAST,
+                                        per.premis_cd NULLS LAST) AS INTEGER) AS rank,
+       per.premis_cd, p.premis_desc, incidents, addresses,
+       CASE WHEN addresses > 0 THEN CAST(incidents AS DOUBLE) / addresses END AS incidents_per_address
+FROM per LEFT JOIN premises p ON p.premis_cd = per.premis_cd
+"""

@@ -434,3 +434,8 @@ def stream_mo_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.area_weekly_report(read_incidents(spark, data_dir))
+
+
+def premise_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.premise_risk_ranking(t.read_reports(spark, data_dir),
+                                       _code(spark, data_dir, t.PREMISES))
