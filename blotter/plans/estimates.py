@@ -1,8 +1,8 @@
-"""Approximate answers from one pass: distinct counts (HyperLogLog++),
-quantiles (Greenwald-Khanna summaries), heavy hitters, and estimates from
-a Bernoulli sample.  Each is a mergeable per-partition summary combined
-in Spark's partial/final aggregation, so memory per task is bounded by the
-summary, not by the data."""
+"""Answers from one pass: approximate distinct counts (HyperLogLog++) and
+quantiles (Greenwald-Khanna summaries), heavy hitters, and estimates from a
+Bernoulli sample.  The sketches and the heavy-hitter counts are
+per-partition summaries merged in Spark's partial/final aggregation, so
+memory per task is bounded by the summary, not by the data."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Places: repeat addresses, a coordinate grid, incidents linked by place
-and time, series of linked incidents, and geographic hot spots."""
+and time, series of linked incidents, and premise risk."""
 
 from __future__ import annotations
 

@@ -1,5 +1,7 @@
 """Seasonal analysis: rankings of crime types and weapons, and hourly,
-weekday and monthly series.
+weekday and monthly series.  Each report can run on its own, or all
+eleven can be derived from one grouping-sets aggregate
+(``seasonal_counts``), which reads the incidents once.
 
 Each function takes the canonical incident table (``load_incidents``) and
 returns a lazy DataFrame.  Rankings break ties by key, ascending, nulls

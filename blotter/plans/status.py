@@ -1,4 +1,6 @@
-"""Case status: merging the status-change feed into the reports.
+"""Case status: the current status of each report from the change feed,
+the validity history of its statuses and its transitions, the status as
+of an instant, and arrest rates.
 
 The latest change of a report is ``max(struct(updated_at, update_id, ...))``
 per report number: a plain aggregate with map-side combine, ties broken by
