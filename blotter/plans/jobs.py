@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.counting import count_by, top_k
+from blotter.operators.counting import count_by, rank_within, top_k
 from blotter.operators.parallelism import spread
 from blotter.plans import demographics, mo_codes, quality, seasonal, status
 from blotter.sources import export
@@ -106,14 +106,12 @@ def safest_areas_job(lines: DataFrame, k: int = 11) -> DataFrame:
 
 
 def weapon_trends_job(lines: DataFrame, k: int = 11) -> DataFrame:
-    """The weapon program as written: the ``k`` most frequent raw values of
-    fields 16 (``code``) and 17 (``desc``), headers and blanks included."""
-    parts = []
-    for name, index in (("code", 16), ("desc", 17)):
-        counts = count_by(export.raw_field(lines, index), "field_value")
-        parts.append(top_k(counts, "field_value", k).select(
-            F.lit(name).alias("list"), "field_value", "n"))
-    out = parts[0].unionByName(parts[1])
+    """The weapon trends as plain text fields: the ``k`` most frequent raw
+    values of fields 16 (``code``) and 17 (``desc``), headers and blanks
+    included.  Both lists come from one pass over the lines."""
+    counts = count_by(export.raw_fields(lines, {"code": 16, "desc": 17}), "list", "field_value")
+    ranked = rank_within(counts, "list", [F.col("n").desc(), F.col("field_value").asc()], k)
+    out = ranked.select("list", "field_value", "n").orderBy("list", F.col("n").desc(), "field_value")
     _show("most frequent raw weapon values", out, 2 * k)
     return out
 

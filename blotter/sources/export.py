@@ -176,10 +176,22 @@ def csv_scan_inferred(lines: DataFrame) -> DataFrame:
           for c, h in zip(REPORT_COLUMNS, EXPORT_HEADER)])
 
 
+def raw_fields(lines: DataFrame, fields: dict[str, int]) -> DataFrame:
+    """For each ``name: index``, field ``index`` (0-based) of every line split
+    at each comma, quotes ignored, as a plain string split does: trailing
+    empty fields are dropped, and a line without that field gives no row.
+    Headers count.  Rows: ``list`` (the name) and ``field_value``.
+
+    Each line is split once, and the picked fields come out of a generator,
+    so the split is not repeated by a filter.
+    """
+    parts = F.split(F.rtrim(F.col("value"), F.lit(",")), ",", -1)
+    picked = F.array(*[F.struct(F.lit(name).alias("list"), F.get(parts, F.lit(i)).alias("field_value"))
+                       for name, i in fields.items()])
+    present = F.filter(picked, lambda x: x["field_value"].isNotNull())
+    return spread(lines).select(F.explode(present).alias("f")).select("f.list", "f.field_value")
+
+
 def raw_field(lines: DataFrame, index: int, name: str = "field_value") -> DataFrame:
-    """Field ``index`` (0-based) of every line split at each comma, quotes
-    ignored, as a plain string split does: trailing empty fields are
-    dropped, and a line without that field is left out.  Headers count."""
-    body = F.regexp_replace(F.col("value"), r",+\z", "")
-    field = F.get(F.split(body, ",", -1), F.lit(index))
-    return lines.select(field.alias(name)).where(F.col(name).isNotNull())
+    """Field ``index`` of every line, as ``raw_fields`` takes it."""
+    return raw_fields(lines, {"field": index}).select(F.col("field_value").alias(name))
