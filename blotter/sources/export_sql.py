@@ -11,7 +11,7 @@ _COLUMNS = [
     "crm_cd_4", "location", "cross_street", "lat", "lon",
 ]
 
-_PARSED = r"""
+PARSED_LINES_CTE = r"""
 WITH parsed AS (
   SELECT file_name, line_no,
          list_transform(
@@ -28,16 +28,16 @@ strings AS (
   WHERE len(fields) = 28 AND coalesce(regexp_full_match(fields[1], '[0-9]+'), false))
 """
 
-CSV_SCAN_STRINGS = _PARSED + """
+CSV_SCAN_STRINGS = PARSED_LINES_CTE + """
 SELECT * FROM strings
 """
 
-INGEST_EXPORT_LINES = _PARSED + f"""
+INGEST_EXPORT_LINES = PARSED_LINES_CTE + f"""
 SELECT file_name, line_no, {canonical_select(dr_no="TRY_CAST(dr_no AS BIGINT)")}
 FROM strings
 """
 
-MO_CODE_JOB = _PARSED + """
+MO_CODE_JOB = PARSED_LINES_CTE + """
 SELECT mo_code, count(*) AS n
 FROM (SELECT unnest(string_split(mocodes, ' ')) AS mo_code FROM strings WHERE mocodes IS NOT NULL)
 GROUP BY mo_code
@@ -60,7 +60,7 @@ SELECT * FROM (SELECT 'desc' AS list, f[18] AS field_value, count(*) AS n FROM r
                GROUP BY 2 ORDER BY n DESC, field_value LIMIT 11)
 """
 
-VICTIM_DEMOGRAPHICS_JOB = _PARSED + f"""
+VICTIM_DEMOGRAPHICS_JOB = PARSED_LINES_CTE + f"""
 , incidents AS (SELECT {canonical_select(dr_no="TRY_CAST(dr_no AS BIGINT)")} FROM strings)
 SELECT count(*) AS total,
        count(*) FILTER (WHERE victim_sex = 'F') AS females,

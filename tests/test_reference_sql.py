@@ -6,6 +6,8 @@ import pytest
 
 from blotter import queries
 from blotter.plans import (
+    jobs_sql,
+    storage_sql,
     calendar_sql,
     demographics_sql,
     mo_codes_sql,
@@ -70,6 +72,8 @@ CASES = [
     ("safest_areas_job", export_sql.SAFEST_AREAS_JOB, True),
     ("weapon_trends_job", export_sql.WEAPON_TRENDS_JOB, False),
     ("victim_demographics_job", export_sql.VICTIM_DEMOGRAPHICS_JOB, False),
+    ("seasonal_trends_job", jobs_sql.SEASONAL_TRENDS_JOB, False),
+    ("write_incidents_by_month", storage_sql.WRITE_INCIDENTS_BY_MONTH, False),
 ]
 
 
