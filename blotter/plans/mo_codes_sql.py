@@ -50,3 +50,21 @@ SELECT crm_cd, CAST(rnk AS INTEGER) AS rank, mo_code, n FROM (
         WHERE mo_code <> '' GROUP BY crm_cd, mo_code))
 WHERE rnk <= 5
 """
+
+MO_CODE_COMMUNITIES = """
+WITH RECURSIVE sets AS (
+  SELECT row_number() OVER () AS rid,
+         list_distinct(list_filter(string_split(mocodes, ' '), lambda x: x <> '')) AS codes
+  FROM incident_reports WHERE mocodes IS NOT NULL),
+toks AS (SELECT DISTINCT rid, unnest(codes) AS code FROM sets),
+single AS (SELECT code, count(*) AS rows_with FROM toks GROUP BY code),
+both_ AS (SELECT a.code AS a, b.code AS b, count(*) AS n
+          FROM toks a JOIN toks b ON a.rid = b.rid AND a.code < b.code GROUP BY 1, 2),
+links AS (SELECT l.a, l.b FROM both_ l JOIN single sa ON sa.code = l.a JOIN single sb ON sb.code = l.b
+          WHERE l.n >= 10 AND l.n >= 0.2 * least(sa.rows_with, sb.rows_with)),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, other) AS (SELECT code, code FROM single
+                       UNION SELECT e.b, r.other FROM reach r JOIN edges e ON e.a = r.node),
+comm AS (SELECT node AS mo_code, min(other) AS community_id FROM reach GROUP BY node)
+SELECT mo_code, community_id, count(*) OVER (PARTITION BY community_id) AS community_size FROM comm
+"""

@@ -46,3 +46,11 @@ SELECT CAST(row_number() OVER (ORDER BY CASE WHEN addresses > 0 THEN incidents /
        CASE WHEN addresses > 0 THEN CAST(incidents AS DOUBLE) / addresses END AS incidents_per_address
 FROM per LEFT JOIN premises p ON p.premis_cd = per.premis_cd
 """
+
+LINKED_INCIDENT_SERIES = "WITH RECURSIVE pairs AS (" + LINKED_INCIDENT_PAIRS + """),
+edges AS (SELECT dr_a AS a, dr_b AS b FROM pairs UNION SELECT dr_b, dr_a FROM pairs),
+reach(node, other) AS (SELECT a, a FROM edges
+                       UNION SELECT e.b, r.other FROM reach r JOIN edges e ON e.a = r.node),
+series AS (SELECT node AS dr_no, min(other) AS series_id FROM reach GROUP BY node)
+SELECT dr_no, series_id, count(*) OVER (PARTITION BY series_id) AS series_size FROM series
+"""

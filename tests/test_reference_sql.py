@@ -65,6 +65,8 @@ CASES = [
     ("repeat_locations", places_sql.REPEAT_LOCATIONS, False),
     ("geo_grid_counts", places_sql.GEO_GRID_COUNTS, False),
     ("linked_incident_pairs", places_sql.LINKED_INCIDENT_PAIRS, False),
+    ("linked_incident_series", places_sql.LINKED_INCIDENT_SERIES, False),
+    ("mo_code_communities", mo_codes_sql.MO_CODE_COMMUNITIES, False),
     ("premise_risk_ranking", places_sql.PREMISE_RISK_RANKING, False),
     ("csv_scan_strings", export_sql.CSV_SCAN_STRINGS, False),
     ("ingest_export_lines", export_sql.INGEST_EXPORT_LINES, False),
