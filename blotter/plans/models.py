@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import hour_of, signed_int_or_null, time_hhmm
+from blotter.operators.parallelism import spread
 from blotter.operators.tokens import tokens
 from blotter.workspace import work_root
 
@@ -46,38 +47,44 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
 
 
 def geo_hotspot_clusters(reports: DataFrame, k: int = 25, seed: int = 7,
-                         max_refine: int = 50) -> DataFrame:
+                         max_iter: int = 300, max_refine: int = 100) -> DataFrame:
     """``k`` geographic clusters of incident points by k-means (Euclidean
     distance in degrees): centre, and number of points.
 
-    MLlib's k-means (k-means|| start) does the bulk of the work; Lloyd
-    steps then continue until the assignment is a fixed point, so each
-    centre is exactly the mean of the points nearest to it.  Each step is
-    one aggregate of k rows; only the k centres reach the driver.
+    MLlib's k-means (k-means|| start) runs until its centres stop moving or
+    ``max_iter`` passes.  Lloyd steps then run until a step moves no point
+    to another cluster, so the result is a fixed point: every centre is the
+    mean of the points nearest to it.  Each step is one aggregate of k rows
+    that also counts the points whose cluster changed; only the k centres
+    reach the driver.
     """
-    # Written once to the shared checkpoint folder: every k-means pass
-    # rereads the distinct points without recomputing them, and a lost
-    # executor costs a reread, not a recomputation.
+    # Written once to the shared checkpoint folder, so a lost executor costs
+    # a reread, not a recomputation; kept in memory while the passes run.
     work_root(reports.sparkSession)
-    points = hotspot_points(reports).checkpoint()
+    points = spread(hotspot_points(reports)).checkpoint().persist()
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(feats)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_refine):
-        stats = (points.select(_nearest(centers).alias("cluster_id"), "lat", "lon")
-                 .groupBy("cluster_id").agg(F.avg("lat").alias("a"), F.avg("lon").alias("b"))
+    previous = None
+    for step in range(max_refine):
+        current = _nearest(centers)
+        moved = current != _nearest(previous) if previous else F.lit(True)
+        stats = (points.select(current.alias("cluster_id"), moved.alias("moved"), "lat", "lon")
+                 .groupBy("cluster_id")
+                 .agg(F.avg("lat").alias("a"), F.avg("lon").alias("b"), F.count_if("moved").alias("m"))
                  .collect())
         new = list(centers)
         for r in stats:
             new[r["cluster_id"]] = (r["a"], r["b"])
-        if new == centers:
+        previous, centers = centers, new
+        if step > 0 and sum(r["m"] for r in stats) == 0:
             break
-        centers = new
+    else:
+        raise RuntimeError(f"k-means did not reach a fixed point in {max_refine} refinement steps")
     assigned = points.select(_nearest(centers).alias("cluster_id"), "lat", "lon")
-    out = assigned.groupBy("cluster_id").agg(
+    return assigned.groupBy("cluster_id").agg(
         F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
         F.count(F.lit(1)).alias("points"))
-    return out
 
 
 # ---------------------------------------------------------- classifiers
