@@ -123,41 +123,51 @@ def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.fillna("?", subset=cols)
 
 
-def weapon_use_classifier(reports: DataFrame) -> DataFrame:
+def weapon_use_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     """Probability that a report records a weapon, for the held-out
     reports, from a logistic regression over its other fields."""
     cats = ["crm_cd", "premis_cd", "vict_sex", "vict_descent", "area", "status", "part_1_2",
             "hour_txt"]
     ex = _fill(_context_features(one_example_per_report(reports)), cats).withColumn(
         "label", F.col("weapon_used_cd").isNotNull().cast("double"))
+    # Every fitting stage reads the examples; keep them instead of
+    # recomputing the per-report de-duplication for each stage.
+    ex = ex.persist()
     train, test = ex.where(~is_test()), ex.where(is_test())
     stages, outs = _categorical(cats)
     stages += [
         CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True, minDF=5.0),
         VectorAssembler(inputCols=outs + ["mo_vec", "age", "age_known"], outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=1e-4, elasticNetParam=0.0),
+        LogisticRegression(maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    try:
+        model = Pipeline(stages=stages).fit(train)
+    finally:
+        ex.unpersist()
     scored = model.transform(test)
     return scored.select("dr_no", vector_to_array("probability")[1].alias("p_armed"))
 
 
-def crime_code_from_mo_classifier(reports: DataFrame) -> DataFrame:
+def crime_code_from_mo_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     """Predicted crime code of each held-out report with MO codes, from a
     multinomial logistic regression over its MO codes, premise, weapon,
     victim, area and hour."""
     cats = ["premis_cd", "weapon_used_cd", "vict_sex", "area", "hour_txt"]
     ex = one_example_per_report(reports.where(F.col("mocodes").isNotNull()))
     ex = _fill(_context_features(ex), cats)
+    ex = ex.persist()
     train, test = ex.where(~is_test()), ex.where(is_test())
-    label = StringIndexer(inputCol="crm_cd", outputCol="label", handleInvalid="skip").fit(train)
-    stages, outs = _categorical(cats)
-    stages += [
-        CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True, minDF=2.0),
-        VectorAssembler(inputCols=outs + ["mo_vec", "age", "age_known"], outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=1e-4, family="multinomial"),
-    ]
-    model = Pipeline(stages=[label] + stages).fit(train)
+    try:
+        label = StringIndexer(inputCol="crm_cd", outputCol="label", handleInvalid="skip").fit(train)
+        stages, outs = _categorical(cats)
+        stages += [
+            CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True, minDF=2.0),
+            VectorAssembler(inputCols=outs + ["mo_vec", "age", "age_known"], outputCol="features"),
+            LogisticRegression(maxIter=max_iter, regParam=1e-4, family="multinomial"),
+        ]
+        model = Pipeline(stages=[label] + stages).fit(train)
+    finally:
+        ex.unpersist()
     scored = model.transform(test)
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_crm_cd",
                             labels=label.labels)
