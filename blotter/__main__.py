@@ -29,7 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
     names = available()
     if args.list or not args.name:
-        print("\n".join(sorted(names)))
+        width = max(map(len, names))
+        for name in sorted(names):
+            doc = (names[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}")
         return
     if args.name not in names or not args.data_dir:
         ap.error(f"unknown analysis {args.name!r} or missing DATA_DIR")
