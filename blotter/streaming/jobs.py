@@ -3,6 +3,7 @@ counts, per-area daily counts and MO code counts."""
 
 from __future__ import annotations
 
+import contextlib
 import os
 import posixpath
 
@@ -43,16 +44,25 @@ _IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedSta
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _keyed_state_on_disk(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a store.
+@contextlib.contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Start the streams inside this block with RocksDB state, unless the
+    session chose a store; the session's setting is restored afterwards.
 
-    The per-key streams hold one entry per report number, area-day or code;
-    RocksDB keeps that on executor-local disk, backed up to the checkpoint,
-    instead of in executor memory.  The choice applies to queries started
-    from here on; an explicit setting is left alone.
+    For state with one entry per report number, which grows with the
+    data: RocksDB keeps it on executor-local disk, backed up to the
+    checkpoint, instead of in executor memory.  A query reads the setting
+    when it starts, so restoring it leaves the running query unchanged.
     """
-    if spark.conf.get(_STATE_STORE_CONF, _IN_MEMORY_STORE) == _IN_MEMORY_STORE:
-        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_STORE)
+    chosen = spark.conf.get(_STATE_STORE_CONF, _IN_MEMORY_STORE)
+    if chosen != _IN_MEMORY_STORE:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE_CONF, chosen)
 
 
 def _paths(work: str) -> dict[str, str]:
@@ -81,12 +91,12 @@ def stream_current_status(spark: SparkSession, source: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the current-status stream over ``source`` until the
     available input is consumed; return the current-status table."""
-    _keyed_state_on_disk(spark)
     p = _paths(work)
     updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
-    run_to_end(current_status_changes(updates).writeStream.outputMode("update")
-               .option("checkpointLocation", p["checkpoint"])
-               .foreachBatch(batch_writer(p["table"])))
+    with _state_on_disk(spark):
+        run_to_end(current_status_changes(updates).writeStream.outputMode("update")
+                   .option("checkpointLocation", p["checkpoint"])
+                   .foreachBatch(batch_writer(p["table"])))
     return read_upserted(spark, p["table"], CURRENT_STATUS_SCHEMA, ["dr_no"])
 
 
@@ -160,7 +170,6 @@ def stream_status_change_counts(spark: SparkSession, source: str, work: str,
     watermark are completed from the retained input, and the complete
     table is returned.
     """
-    _keyed_state_on_disk(spark)
     p = _paths(work)
     updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
     kept = (_kept_changes(updates).withWatermark("updated_at", LATE_LIMIT)
@@ -207,7 +216,6 @@ def stream_area_daily_counts(spark: SparkSession, source: str, work: str,
     """Running rows per (area, report day), all days kept (no watermark:
     a report years late still counts).  State holds one counter per
     (area, day)."""
-    _keyed_state_on_disk(spark)
     p = _paths(work)
     reports = read_stream(spark, source, REPORT_SCHEMA, max_files_per_trigger)
     rows = reports.select(F.col("area").alias("area_code"),
@@ -223,7 +231,6 @@ def stream_area_daily_counts(spark: SparkSession, source: str, work: str,
 def stream_mo_code_counts(spark: SparkSession, source: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running occurrences of every MO code token, as the batch counts."""
-    _keyed_state_on_disk(spark)
     p = _paths(work)
     reports = read_stream(spark, source, REPORT_SCHEMA, max_files_per_trigger)
     toks = reports.select(F.explode(tokens("mocodes")).alias("mo_code"))
