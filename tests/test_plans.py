@@ -1,6 +1,8 @@
 """Physical plans: no Python evaluation, pruned scans, broadcast
 semi-joins for the top-k series, and filters pushed into Parquet."""
 
+import re
+
 import pytest
 
 from blotter import queries
@@ -60,3 +62,11 @@ def test_cutoff_filter_reaches_a_stored_date(spark, sf_small, tmp_path, capsys):
     stored = read_incidents_by_month(spark, path, incidents.schema)
     text = plan(seasonal.incidents_by_month(stored), capsys)
     assert "PushedFilters: [IsNotNull(occurred_date), LessThan(occurred_date,2022-01-01)]" in text
+
+
+def test_seasonal_reports_share_one_scan(spark, sf_small, capsys):
+    counts = seasonal.seasonal_counts(read_incidents(spark, sf_small))
+    text = plan(counts, capsys)
+    scans = set(re.findall(r"\((\d+)\) Scan parquet", text))
+    assert len(scans) == 1
+    assert "Expand" in text
