@@ -33,6 +33,8 @@ CHUNK = 1 << 14
 LONG_WORD = 32
 #: Distinct words whose pieces a task remembers.
 REMEMBERED = 1 << 19
+#: Bytes of short texts encoded together.
+RUN = 1 << 22
 SPACE = 0x2581
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -51,14 +53,21 @@ class Vocabulary:
         if any(f and b == "▁" and a != "▁" for t in texts for f, (a, b) in enumerate(zip(t, t[1:], strict=False), 1)):
             raise ValueError("the vocabulary has pieces across words")
         hashes = np.array([self.hashes(np.array([list(map(ord, t))], np.uint32).T, len(t))[0, 0] for t in texts], np.uint64)
-        order = np.argsort(hashes)
-        self._hashes, self._ids = hashes[order], np.array(ids, np.int32)[order]
+        self._hashes, self._ids = np.append(hashes, np.uint64(0)), np.array([*ids, -1], np.int32)
+        # A piece has a slot by its first bits or, if that is taken, by its last.
+        self._slots = np.full((2, 1 << 20), len(ids), np.int32)
+        first = (hashes >> np.uint64(44)).astype(np.int64)
+        self._slots[0, first] = np.arange(len(ids))
+        late = np.flatnonzero(self._slots[0, first] != np.arange(len(ids)))
+        last = (hashes[late] & np.uint64(0xFFFFF)).astype(np.int64)
+        self._slots[1, last] = late
+        if len(np.unique(last)) < len(late):
+            raise ValueError("the vocabulary is too large for its table")
+        self._taken, self._slots = self._slots[0] < len(ids), self._slots.ravel()
         self.scores = np.full(model.get_piece_size(), -np.inf)
         self.scores[ids] = -np.log(np.arange(len(ids)) + 2.7)
         #: A character written as bytes scores below any piece.
         self.as_bytes = -4 * float(np.log(len(ids) + 2.7))
-        self._maybe = np.zeros(1 << 20, bool)
-        self._maybe[(hashes >> np.uint64(44)).astype(np.int64)] = True
         data = [b""] * model.get_piece_size()
         for i, t in zip(ids, texts, strict=True):
             data[i] = t.replace("▁", " ").encode()
@@ -82,11 +91,13 @@ class Vocabulary:
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The pieces with these hashes, or -1."""
         out = np.full(hashes.size, -1, np.int32)
-        flat = hashes.ravel()
-        maybe = np.flatnonzero(self._maybe[(flat >> np.uint64(44)).astype(np.int64)])
-        at = np.minimum(np.searchsorted(self._hashes, flat[maybe]), len(self._hashes) - 1)
-        hit = self._hashes[at] == flat[maybe]
-        out[maybe[hit]] = self._ids[at[hit]]
+        first = (hashes.ravel() >> np.uint64(44)).view(np.int64)
+        some = np.flatnonzero(self._taken.take(first))
+        own = hashes.ravel()[some]
+        for slot in (first[some], (own & np.uint64(0xFFFFF)).view(np.int64) + (1 << 20)):
+            piece = self._slots.take(slot)
+            hit = self._hashes.take(piece) == own
+            out[some[hit]] = self._ids.take(piece[hit])
         return out.reshape(hashes.shape)
 
     def lattice(self, chars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -107,18 +118,20 @@ def _forward(lattice: list[tuple[np.ndarray, np.ndarray]], start: np.ndarray) ->
     n = len(lattice[0][0])
     best, back = np.full((n + 1, start.shape[1]), -np.inf), np.zeros((n + 1, start.shape[1]), np.int8)
     best[: len(start)] = start[: n + 1]
+    used = [score.max(axis=1, initial=-np.inf) > -np.inf for _, score in lattice]
     for p in range(1, n + 1):
-        for length, (_, score) in enumerate(lattice[:p], 1):
-            new = best[p - length] + score[p - length]
-            better = new > best[p]
-            best[p, better] = new[better]
-            back[p, better] = length
+        for length in range(1, min(p, len(lattice)) + 1):
+            if used[length - 1][p - length]:
+                new = best[p - length] + lattice[length - 1][1][p - length]
+                np.copyto(back[p], length, where=new > best[p])
+                np.maximum(best[p], new, out=best[p])
     return best, back
 
 
 def transfer(vocabulary: Vocabulary, chars: np.ndarray, n: int) -> np.ndarray:
     """The max-plus matrix of a chunk of `n` characters, followed in `chars` by
-    the first ones of the next chunk (up to the longest piece less one)."""
+    the first ones of the next chunk (up to the longest piece less one).  It is
+    right up to a constant, which makes no difference to the best path."""
     states = vocabulary.longest
     cuts = np.flatnonzero((chars[1:n] == SPACE) & (chars[: n - 1] != SPACE)) + 1 if n else np.zeros(0, int)
     cuts = cuts[cuts >= states]
@@ -133,11 +146,12 @@ def transfer(vocabulary: Vocabulary, chars: np.ndarray, n: int) -> np.ndarray:
 
     if n < states or not len(cuts):
         return ends(_crossing(vocabulary.lattice(chars[:, None]), start, n), n).T
-    # All paths meet at each cut, so the matrix is a sum of two vectors.
+    # All paths meet at each cut, so the matrix is a sum of two vectors and the
+    # score of the words between, which is the same for all.
     first, last = int(cuts[0]), int(cuts[-1])
     head = _forward(vocabulary.lattice(chars[:first, None]), start[: first + 1])[0][first]
     tail = _crossing(vocabulary.lattice(chars[last:, None]), np.zeros((1, 1)), n - last)
-    return head[:, None] + _middle(vocabulary, chars[first:last]) + ends(tail, n - last)[:, 0][None]
+    return head[:, None] + ends(tail, n - last)[:, 0][None]
 
 
 def _crossing(lattice, start: np.ndarray, n: int) -> np.ndarray:
@@ -150,18 +164,6 @@ def _crossing(lattice, start: np.ndarray, n: int) -> np.ndarray:
     return _forward(kept, start)[0]
 
 
-def _middle(vocabulary: Vocabulary, chars: np.ndarray) -> float:
-    """The best score of whole words."""
-    if not len(chars):
-        return 0.0
-    encoder = Encoder(vocabulary)
-    ids = encoder.encode(chars, np.array([0, len(chars)]))[0]
-    total, fallback = vocabulary.scores[ids], ~np.isfinite(vocabulary.scores[ids])
-    # A character's first byte carries its score.
-    lead = np.isin(ids[fallback], vocabulary.byte_ids[(np.arange(256) & 0xC0) != 0x80])
-    return float(total[~fallback].sum() + lead.sum() * vocabulary.as_bytes)
-
-
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The max-plus product: the transfer matrix of two chunks in a row."""
     return (a[:, :, None] + b[None]).max(axis=1)
@@ -191,17 +193,19 @@ class Encoder:
         self._pool, self._used = [], 0
 
     def _segmented(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of words of equal height (a column each, padded with 0) and
+        """Pieces of words (a column each, padded with 0) and
         their number for each word."""
         v, n = self.vocabulary, words.shape[1]
         lengths = (words > 0).sum(axis=0)
         lattice = v.lattice(words)
         _, back = _forward(lattice, np.zeros((1, n)))
+        found = np.concatenate([f for f, _ in lattice])
+        first = np.append(0, np.cumsum([len(f) for f, _ in lattice]))
         at, lane, steps = lengths.copy(), np.arange(n), []
         while len(lane):
             size = back[at, lane].astype(np.int64)
             at = at - size
-            piece = np.stack([f[np.minimum(at, len(f) - 1), lane] for f, _ in lattice])[size - 1, np.arange(len(lane))]
+            piece = found[first[size - 1] + at, lane]
             steps.append((lane, at, piece))
             lane, at = lane[at > 0], at[at > 0]
         lane, at, piece = (np.concatenate(x) for x in zip(*steps, strict=True))
@@ -225,9 +229,11 @@ class Encoder:
         known, first = [], 0
         while first < len(sizes):
             # Words of like length together, a long one by itself.
-            size = int(sizes[first])
+            size = -(-int(sizes[first]) // 4) * 4
             last = int(np.searchsorted(sizes, size, "right")) if size <= LONG_WORD else first + 1
-            columns = chars[starts[first:last] + np.arange(size)[:, None]]
+            last = min(last, first + (1 << 16))
+            row = np.arange(min(size, int(sizes[last - 1])))[:, None]
+            columns = np.where(row < sizes[first:last], chars[np.minimum(starts[first:last] + row, len(chars) - 1)], np.uint32(0))
             pieces, counts = self._segmented(columns)
             known.append((self._used + np.cumsum(counts) - counts, counts))
             self._pool.append(pieces)
@@ -313,7 +319,7 @@ def _runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
     data, offsets = sh.texts(column)
     first, n = 0, len(offsets) - 1
     while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + sh.PIECE // 2, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN, "right")) - 1)
         own = offsets[first : last + 1] - offsets[first]
         full = np.diff(own) > 0
         begin = own + np.append(0, np.cumsum(full))
