@@ -2,6 +2,8 @@
 
 With ``--out PATH`` the result is written as Parquet; otherwise the first
 rows are printed.  ``--list`` prints the available analyses.
+``python -m blotter load CSV_PATH --out DATA_DIR`` turns export CSV files into
+the report table of a new folder of tables.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from blotter import queries
+from blotter.sources.csv_files import read_reports_csv
+from blotter.tables import REPORTS, table_path
 
 
 def available() -> dict:
@@ -28,6 +32,12 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = ap.parse_args(argv)
     names = available()
+    if args.name == "load":
+        if not args.data_dir or not args.out:
+            ap.error("load takes the path of the export files and --out")
+        spark = SparkSession.builder.appName("blotter-load").getOrCreate()
+        read_reports_csv(spark, args.data_dir).write.mode("errorifexists").parquet(table_path(args.out, REPORTS))
+        return
     if args.list or not args.name:
         width = max(map(len, names))
         for name in sorted(names):

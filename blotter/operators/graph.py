@@ -42,7 +42,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: ``node``, ``component``
     (the smallest node id of its component).
 
@@ -51,17 +51,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     work_root(edges.sparkSession)
     e = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         e2 = _large_star(e)
         e2 = _small_star(e2).checkpoint()
         # Converged when a full round leaves the edge set unchanged: one job
         # looks for any edge in either difference.
         changed = e2.exceptAll(e).unionByName(e.exceptAll(e2)).limit(1).count()
         e = e2
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its minimum.
     parent = e.groupBy("src").agg(F.min("dst").alias("m"))
     members = parent.select(F.col("src").alias("node"),

@@ -9,20 +9,18 @@ the scan) instead of re-parsing text for every report.
 
 from __future__ import annotations
 
-import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.counting import count_by, rank_within, top_k
 from blotter.operators.parallelism import spread
 from blotter.plans import demographics, mo_codes, quality, seasonal, status
 from blotter.sources import export
+from blotter.sources.csv_files import read_export_lines
 from blotter.sources.reports import CANONICAL_COLUMNS, load_incidents
 
-log = logging.getLogger(__name__)
-
 
 def _write(df: DataFrame, path: str) -> None:
     # Never replaces existing data: a job writes only into folders that do
@@ -30,26 +28,41 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse export lines; write accepted rows to ``<out>/incidents`` and
-    rejected lines (headers excepted) with their reason to
-    ``<out>/quarantine``.  Returns both paths."""
-    parsed = export.parse_export_lines(lines)
-    accepted = os.path.join(out_dir, "incidents")
-    rejected = os.path.join(out_dir, "quarantine")
-    _write(export.canonical_from_strings(export.export_strings(parsed)), accepted)
-    _write(export.quarantine(parsed), rejected)
-    return accepted, rejected
+def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse export lines once and store them all in ``<out>/lines``, in a
+    partition for each outcome: accepted ones as incidents, rejected ones with
+    their reason, headers as they are.  Returns the stored table."""
+    rows = export.classified_lines(lines)
+    path = os.path.join(out_dir, "lines")
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return lines.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def accepted_lines(stored: DataFrame) -> DataFrame:
+    """The incidents of ``ingest``, with file name and line number."""
+    return stored.where("outcome = 'accepted'").drop("outcome", "value", "reason")
+
+
+def rejected_lines(stored: DataFrame) -> DataFrame:
+    """The quarantine of ``ingest``."""
+    return stored.where("outcome = 'rejected'").select("file_name", "line_no", "value", "reason")
 
 
 def _incidents(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    accepted, _ = ingest(lines, out_dir)
-    return spark.read.parquet(accepted).select(*CANONICAL_COLUMNS)
+    return accepted_lines(ingest(lines, out_dir)).select(*CANONICAL_COLUMNS)
 
 
-def _show(title: str, df: DataFrame, n: int = 20) -> None:
+def _show(title: str, df: DataFrame, n: int = 20) -> list[Row]:
+    """Print the first ``n`` rows and return them."""
     rows = df.limit(n).collect()
-    log.info("%s (%d rows shown)\n%s", title, len(rows), "\n".join(str(tuple(r)) for r in rows))
+    print(title, *("  " + ", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in rows), sep="\n")
+    return rows
+
+
+def _shown(title: str, df: DataFrame, n: int) -> DataFrame:
+    """Print the ``n`` rows that ``df`` has at most, and return them as a table
+    that needn't be computed again."""
+    return df.sparkSession.createDataFrame(_show(title, df, n), df.schema)
 
 
 def seasonal_trends_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -101,8 +114,7 @@ def safest_areas_job(lines: DataFrame, k: int = 11) -> DataFrame:
     comma-separated field (headers included), the ``k`` smallest counts."""
     counts = count_by(export.raw_field(lines, 4), "field_value")
     out = top_k(counts, "field_value", k, ascending=True)
-    _show("areas with the fewest lines", out, k)
-    return out
+    return _shown("areas with the fewest lines", out, k)
 
 
 def weapon_trends_job(lines: DataFrame, k: int = 11) -> DataFrame:
@@ -112,8 +124,7 @@ def weapon_trends_job(lines: DataFrame, k: int = 11) -> DataFrame:
     counts = count_by(export.raw_fields(lines, {"code": 16, "desc": 17}), "list", "field_value")
     ranked = rank_within(counts, "list", [F.col("n").desc(), F.col("field_value").asc()], k)
     out = ranked.select("list", "field_value", "n").orderBy("list", F.col("n").desc(), "field_value")
-    _show("most frequent raw weapon values", out, 2 * k)
-    return out
+    return _shown("most frequent raw weapon values", out, 2 * k)
 
 
 # ------------------------------------------------ table-maintenance jobs
@@ -128,14 +139,16 @@ def load_job(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame
 
 def validate_job(spark: SparkSession, reports: DataFrame, police_areas: DataFrame,
                  crime_types: DataFrame, out_dir: str) -> DataFrame:
-    """Write every broken rule to ``<out>/quarantine`` and the rows that
-    break none to ``<out>/clean`` (canonical columns); return the
-    quarantine."""
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    _write(quality.validate_incidents(reports, police_areas, crime_types), quarantine_path)
-    _write(load_incidents(quality.clean_reports(reports, police_areas, crime_types)),
-           os.path.join(out_dir, "clean"))
-    return spark.read.parquet(quarantine_path)
+    """Check every report row once and store it, whole, in ``<out>/checked``:
+    the partition ``clean=false`` is the quarantine, whose rows list the rules
+    they break.  The clean rows also go to ``<out>/clean`` as canonical
+    incidents.  Returns one row per broken rule."""
+    checked = quality.rule_checks(reports, police_areas, crime_types).withColumn("clean", F.size("broken") == 0)
+    path = os.path.join(out_dir, "checked")
+    checked.write.mode("errorifexists").partitionBy("clean").parquet(path)
+    stored = spark.read.schema(checked.schema).parquet(path)
+    _write(load_incidents(stored.where("clean")), os.path.join(out_dir, "clean"))
+    return quality.broken_rules(stored.where("not clean"))
 
 
 def dedupe_job(spark: SparkSession, reports: DataFrame, out_dir: str) -> DataFrame:
@@ -166,22 +179,43 @@ def history_job(spark: SparkSession, updates: DataFrame, out_dir: str) -> DataFr
     """Build the status history in two deliveries: the changes received
     before the median arrival time first, then the rest merged into the
     stored history, as a daily job would.  Returns the merged history."""
-    arrival = F.unix_timestamp("received_at")
-    cutoff = updates.agg(F.percentile_approx(arrival, 0.5)).scalar()
-    first_path = os.path.join(out_dir, "history-1")
-    _write(status.status_history(updates.where(arrival < cutoff)), first_path)
-    merged = status.merge_status_history(spark.read.parquet(first_path),
-                                         updates.where(arrival >= cutoff))
-    final_path = os.path.join(out_dir, "history-2")
-    _write(merged, final_path)
-    return spark.read.parquet(final_path)
-
-
-def ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse export lines, writing accepted rows and the quarantine; return
-    the accepted rows (with file name and line number) as stored."""
-    parsed = export.parse_export_lines(lines)
-    path = os.path.join(out_dir, "incidents")
-    _write(export.canonical_from_strings(export.export_strings(parsed)), path)
-    _write(export.quarantine(parsed), os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(path)
+    cutoff = updates.agg(F.percentile_approx(F.unix_timestamp("received_at"), 0.5).alias("t")).first()["t"]
+    return merge_history_job(spark, updates, F.timestamp_seconds(F.lit(cutoff)), out_dir).drop("change")
+
+
+def merge_history_job(spark: SparkSession, updates: DataFrame, batch_from: Column, out_dir: str) -> DataFrame:
+    """Merge the changes received from ``batch_from`` on (or without an arrival
+    time) into the stored history of all earlier ones.
+
+    ``<out>/history-1`` holds the history before the merge and
+    ``<out>/history-2`` the one after it.  Returns the latter with ``change``:
+    ``added`` for a change of the batch, ``changed`` for an interval that the
+    merge gave another end, else ``kept``.
+    """
+    before = F.coalesce(F.col("received_at") < batch_from, F.lit(False))
+    first_path, final_path = (os.path.join(out_dir, f"history-{k}") for k in (1, 2))
+    _write(status.status_history(updates.where(before)), first_path)
+    history = spark.read.parquet(first_path)
+    _write(status.merge_status_history(history, updates.where(~before)), final_path)
+    old = history.select("update_id", F.col("valid_to").alias("_ended"), F.lit(True).alias("_old"))
+    change = (F.when(F.col("_old").isNull(), "added")
+              .when(~F.col("valid_to").eqNullSafe(F.col("_ended")), "changed").otherwise("kept"))
+    merged = spark.read.parquet(final_path)
+    return merged.join(old, "update_id", "left").select(*merged.columns, change.alias("change"))
+
+
+def ingest_job(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse and store export lines; return the accepted rows as stored."""
+    return accepted_lines(ingest(lines, out_dir))
+
+
+def load_files_job(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load the export CSV files under ``path``: store every line by outcome
+    and print the most frequent crime types.  Returns, for each file and
+    outcome, the number of lines, the first and last of them, and the distinct
+    incidents among them."""
+    stored = ingest(read_export_lines(spark, path), out_dir)
+    _show("most frequent crime types", seasonal.top_crime_types(accepted_lines(stored)))
+    return stored.groupBy("file_name", "outcome").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"), F.count_distinct("incident_id").alias("reports"))

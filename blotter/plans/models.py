@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import hour_of, signed_int_or_null, time_hhmm
-from blotter.operators.parallelism import spread
 from blotter.operators.tokens import tokens
 from blotter.workspace import work_root
 
@@ -47,44 +46,43 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
 
 
 def geo_hotspot_clusters(reports: DataFrame, k: int = 25, seed: int = 7,
-                         max_iter: int = 300, max_refine: int = 100) -> DataFrame:
+                         max_iter: int = 300) -> DataFrame:
     """``k`` geographic clusters of incident points by k-means (Euclidean
     distance in degrees): centre, and number of points.
 
-    MLlib's k-means (k-means|| start) runs until its centres stop moving or
-    ``max_iter`` passes.  Lloyd steps then run until a step moves no point
-    to another cluster, so the result is a fixed point: every centre is the
-    mean of the points nearest to it.  Each step is one aggregate of k rows
-    that also counts the points whose cluster changed; only the k centres
-    reach the driver.
+    MLlib's k-means (k-means|| start) brings the centres close in at most
+    ``max_iter`` passes.  Lloyd steps then run until a step moves no point to
+    another cluster, however many that takes, so the result is a fixed point:
+    every centre is the mean of the points nearest to it.  Each step is one
+    aggregate of k rows that also counts the points whose cluster changed;
+    only those rows reach the driver.
     """
     # Written once to the shared checkpoint folder, so a lost executor costs
     # a reread, not a recomputation; kept in memory while the passes run.
-    work_root(reports.sparkSession)
-    points = spread(hotspot_points(reports)).checkpoint().persist()
-    feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
-    centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    previous = None
-    for step in range(max_refine):
-        current = _nearest(centers)
-        moved = current != _nearest(previous) if previous else F.lit(True)
-        stats = (points.select(current.alias("cluster_id"), moved.alias("moved"), "lat", "lon")
-                 .groupBy("cluster_id")
-                 .agg(F.avg("lat").alias("a"), F.avg("lon").alias("b"), F.count_if("moved").alias("m"))
-                 .collect())
-        new = list(centers)
-        for r in stats:
-            new[r["cluster_id"]] = (r["a"], r["b"])
-        previous, centers = centers, new
-        if step > 0 and sum(r["m"] for r in stats) == 0:
-            break
-    else:
-        raise RuntimeError(f"k-means did not reach a fixed point in {max_refine} refinement steps")
-    assigned = points.select(_nearest(centers).alias("cluster_id"), "lat", "lon")
-    return assigned.groupBy("cluster_id").agg(
-        F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
-        F.count(F.lit(1)).alias("points"))
+    spark = reports.sparkSession
+    work_root(spark)
+    points = hotspot_points(reports).checkpoint().persist()
+    try:
+        feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
+        centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+        previous, moved = None, 1
+        while moved:
+            current = _nearest(centers)
+            changed = current != _nearest(previous) if previous else F.lit(True)
+            stats = (points.select(current.alias("cluster_id"), changed.alias("moved"), "lat", "lon")
+                     .groupBy("cluster_id")
+                     .agg(F.avg("lat").alias("a"), F.avg("lon").alias("b"), F.count_if("moved").alias("m"),
+                          F.count(F.lit(1)).alias("n"))
+                     .collect())
+            moved = sum(r["m"] for r in stats)
+            previous, centers = centers, list(centers)
+            for r in stats:
+                centers[r["cluster_id"]] = (r["a"], r["b"])
+    finally:
+        points.unpersist()
+    return spark.createDataFrame([(r["cluster_id"], r["a"], r["b"], r["n"]) for r in stats],
+                                 "cluster_id int, center_lat double, center_lon double, points bigint")
 
 
 # ---------------------------------------------------------- classifiers
@@ -136,7 +134,7 @@ def weapon_use_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     train, test = ex.where(~is_test()), ex.where(is_test())
     stages, outs = _categorical(cats)
     stages += [
-        CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True, minDF=5.0),
+        CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True),
         VectorAssembler(inputCols=outs + ["mo_vec", "age", "age_known"], outputCol="features"),
         LogisticRegression(maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0),
     ]
@@ -158,14 +156,16 @@ def crime_code_from_mo_classifier(reports: DataFrame, max_iter: int = 50) -> Dat
     ex = ex.persist()
     train, test = ex.where(~is_test()), ex.where(is_test())
     try:
-        label = StringIndexer(inputCol="crm_cd", outputCol="label", handleInvalid="skip").fit(train)
+        # The label belongs to training only: a held-out report whose code no
+        # training report has is still scored.
+        label = StringIndexer(inputCol="crm_cd", outputCol="label").fit(train)
         stages, outs = _categorical(cats)
         stages += [
-            CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True, minDF=2.0),
+            CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True),
             VectorAssembler(inputCols=outs + ["mo_vec", "age", "age_known"], outputCol="features"),
             LogisticRegression(maxIter=max_iter, regParam=1e-4, family="multinomial"),
         ]
-        model = Pipeline(stages=[label] + stages).fit(train)
+        model = Pipeline(stages=stages).fit(label.transform(train))
     finally:
         ex.unpersist()
     scored = model.transform(test)

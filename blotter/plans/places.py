@@ -10,6 +10,7 @@ from blotter.functions import normalise_location, us_date
 from blotter.operators.counting import count_by
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import join_dimension
+from blotter.operators.sequence import next_in_order
 
 
 def repeat_locations(reports: DataFrame, min_reports: int = 20) -> DataFrame:
@@ -49,6 +50,14 @@ def geo_grid_counts(reports: DataFrame, cell: float = 0.01) -> DataFrame:
         "cell_lat", "cell_lon", "n", "reports", "top_crm_cd")
 
 
+def _dated_places(reports: DataFrame) -> DataFrame:
+    """Distinct report number, normalised address and day of occurrence."""
+    return reports.select(
+        "dr_no", normalise_location("location").alias("location"),
+        us_date("date_occ").alias("day"),
+    ).where(F.col("day").isNotNull() & F.col("location").isNotNull()).distinct()
+
+
 def linked_incident_pairs(reports: DataFrame, max_days: int = 2) -> DataFrame:
     """Pairs of different report numbers ``a < b`` with rows at the same
     normalised address at most ``max_days`` apart, and the smallest gap.
@@ -59,10 +68,7 @@ def linked_incident_pairs(reports: DataFrame, max_days: int = 2) -> DataFrame:
     ever meet.  A hot address is split by day, and adaptive execution
     splits any skewed (address, day) partition further.
     """
-    rows = reports.select(
-        "dr_no", normalise_location("location").alias("location"),
-        us_date("date_occ").alias("day"),
-    ).where(F.col("day").isNotNull() & F.col("location").isNotNull()).distinct()
+    rows = _dated_places(reports)
     offsets = F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))).alias("offset")
     probe = rows.select(F.col("dr_no").alias("dr_b"), "location",
                         F.col("day").alias("day_b"), offsets) \
@@ -75,11 +81,24 @@ def linked_incident_pairs(reports: DataFrame, max_days: int = 2) -> DataFrame:
         F.min(F.abs(F.col("offset"))).cast("int").alias("days_apart"))
 
 
-def linked_incident_series(pairs: DataFrame) -> DataFrame:
-    """Connected components of the linked pairs (any address): each report
+def neighbour_links(reports: DataFrame, max_days: int = 2) -> DataFrame:
+    """Links (``src``, ``dst``) that connect the same reports as
+    ``linked_incident_pairs``, at most one for each row.
+
+    At each address, rows are sorted by day and linked with the next one if
+    that is at most ``max_days`` later.  Two reports within the limit have only
+    such steps between them, so they end up connected.
+    """
+    nxt = next_in_order(_dated_places(reports), "location", ["day", "dr_no"], ["day", "dr_no"])
+    near = F.date_diff("next_day", "day") <= max_days
+    return nxt.where(near & (F.col("dr_no") != F.col("next_dr_no"))).select(
+        F.col("dr_no").alias("src"), F.col("next_dr_no").alias("dst"))
+
+
+def linked_incident_series(reports: DataFrame, max_days: int = 2) -> DataFrame:
+    """Series of reports linked by place and time (any address): each report
     number with its series id (smallest number) and series size."""
-    comps = connected_components(pairs.select(F.col("dr_a").alias("src"),
-                                              F.col("dr_b").alias("dst")))
+    comps = connected_components(neighbour_links(reports, max_days))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("series_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("dr_no"), F.col("component").alias("series_id"), "series_size")

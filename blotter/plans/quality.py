@@ -68,23 +68,19 @@ def rule_checks(reports: DataFrame, police_areas: DataFrame, crime_types: DataFr
 def validate_incidents(reports: DataFrame, police_areas: DataFrame,
                        crime_types: DataFrame) -> DataFrame:
     """One row per (report row, broken rule) with the offending text."""
-    checked = rule_checks(reports, police_areas, crime_types)
-    return checked.select("dr_no", F.explode("broken").alias("b")).select(
-        "dr_no", "b.rule", "b.value")
+    return broken_rules(rule_checks(reports, police_areas, crime_types))
 
 
-def clean_reports(reports: DataFrame, police_areas: DataFrame,
-                  crime_types: DataFrame) -> DataFrame:
-    """Report rows that break no rule, with the report table's columns."""
-    checked = rule_checks(reports, police_areas, crime_types)
-    return checked.where(F.size("broken") == 0).select(*REPORT_COLUMNS)
+def broken_rules(checked: DataFrame) -> DataFrame:
+    """One row per broken rule of the rows of ``rule_checks``."""
+    return checked.select("dr_no", F.explode("broken").alias("b")).select("dr_no", "b.rule", "b.value")
 
 
 def dedupe_reports(reports: DataFrame) -> DataFrame:
     """One row per report number: any one of its rows, whole.
 
-    ``dropDuplicates`` on the key is a hash aggregate with map-side
-    combine, so each task ships at most one row per report number.
+    Each task first drops repeated numbers among its own rows, so it ships at
+    most one row per report number.
     """
     return reports.dropDuplicates(["dr_no"])
 

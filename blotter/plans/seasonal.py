@@ -88,14 +88,11 @@ def _top_series(incidents: DataFrame, series: str, keep: Column, bucket: Column,
     ``k`` series values with the most rows among those where ``keep``
     holds.
 
-    One scan: the ranking is summed from the per-bucket counts instead of a
-    second pass over the rows.  Those counts (at most types times buckets
-    rows) are kept in memory so that ranking and result both read them;
-    otherwise the optimizer pushes the result's filters below the
-    aggregate and the two branches would each scan the table.
+    The ranking and the result each scan the columns they need.  Nothing is
+    cached, so a later call sees files that have been added since.
     """
     pre = count_by(incidents.select(F.col(series), keep.alias("_keep"), bucket.alias("_bucket")),
-                   series, "_keep", "_bucket").persist()
+                   series, "_keep", "_bucket")
     totals = pre.where(F.col("_keep")).groupBy(series).agg(F.sum("n").alias("n"))
     top = top_k(totals, series, k)
     return keep_top(pre.where(F.col("_keep")), top, series)

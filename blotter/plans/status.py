@@ -56,9 +56,9 @@ def apply_status_updates(reports: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def unknown_report_updates(reports: DataFrame, updates: DataFrame) -> DataFrame:
-    """Changes whose report number is in no report (the reject table)."""
-    known = reports.select("dr_no").distinct()
-    return updates.join(known, "dr_no", "left_anti")
+    """Changes whose report number is in no report (the reject table), each
+    once however often it was delivered."""
+    return updates.dropDuplicates(["update_id"]).join(reports.select("dr_no"), "dr_no", "left_anti")
 
 
 def _ordered_updates(updates: DataFrame) -> DataFrame:

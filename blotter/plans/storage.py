@@ -15,11 +15,12 @@ def write_incidents_by_month(incidents: DataFrame, path: str,
     ``yyyy-MM`` (null dates into the null partition).  Only partitions
     present in the input are replaced; others stay as they are.
 
-    Rows are not shuffled by month: a month holding a large share of the
-    data would otherwise land in one task.  Each task writes the months it
-    holds, in files of at most ``max_records_per_file`` rows.
+    Rows are dealt out by ranges of month and incident, so each task holds one
+    or two months, a large month is split over several tasks, and the number of
+    files follows the size of the data.
     """
     (incidents.withColumn("year_month", year_month("occurred_date"))
+     .repartitionByRange("year_month", "incident_id")
      .write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file)
      .option("partitionOverwriteMode", "dynamic")

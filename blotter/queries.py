@@ -8,6 +8,8 @@ write tables put them in a new folder under the session's work root
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import tables as t
@@ -347,8 +349,8 @@ def linked_incident_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series of linked reports: connected components of the linked pairs."""
-    return places.linked_incident_series(linked_incident_pairs(spark, data_dir))
+    """Series of linked reports: connected components of links by place and time."""
+    return places.linked_incident_series(t.read_reports(spark, data_dir))
 
 
 def geo_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,11 +429,17 @@ def arrest_rate_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
                                       t.read_status_updates(spark, data_dir))
 
 
+def status_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the changes received since 2024 into the stored history; say what became of each interval."""
+    return jobs.merge_history_job(spark, t.read_status_updates(spark, data_dir),
+                                  status.utc_instant(dt.datetime(2024, 1, 1)), new_run_dir(spark, "history-merge"))
+
+
 # ------------------------------------------------------- export lines
 
 def ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse export lines; write accepted rows and the quarantine."""
-    return jobs.ingest_job(spark, t.read_lines(spark, data_dir), new_run_dir(spark, "ingest"))
+    return jobs.ingest_job(t.read_lines(spark, data_dir), new_run_dir(spark, "ingest"))
 
 
 def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ N_FIELDS = len(EXPORT_HEADER)
 
 # One field, read after the comma that precedes it: a quoted field (to its
 # closing quote, doubled quotes inside; or to the end of the line when it is
-# never closed), else everything up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
+# never closed), else everything up to the next comma.  The repetitions are
+# possessive, so a field of any length is matched without recursion.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|"(?:[^"]|"")*+$|[^,]*)'
 
 
 def _unquote_expr(f: Column) -> Column:
@@ -94,15 +95,29 @@ def quarantine(parsed: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value", "reason"))
 
 
-def canonical_from_strings(strings: DataFrame) -> DataFrame:
-    """Canonical incident columns from the all-string export columns."""
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``outcome``: accepted ones as canonical incident
+    columns, others with their text (``value``) and, if rejected, the
+    ``reason``.  Each line is parsed once."""
+    parsed = parse_export_lines(lines)
+    accepted = F.col("outcome") == "accepted"
+    strings = parsed.select("file_name", "line_no", "outcome", "reason", F.when(~accepted, F.col("value")).alias("value"),
+                            *[F.when(accepted, F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(REPORT_COLUMNS)])
+    return strings.select("file_name", "line_no", *_canonical(), "value", "reason", "outcome")
+
+
+def _canonical() -> list[Column]:
     c = F.col
-    cols = canonical_columns(
+    return canonical_columns(
         c("dr_no").try_cast("long"), c("date_rptd"), c("date_occ"), c("time_occ"),
         c("area"), c("area_name"), c("crm_cd_desc"), c("mocodes"), c("vict_age"),
         c("vict_sex"), c("weapon_used_cd"), c("weapon_desc"),
     )
-    return strings.select("file_name", "line_no", *cols)
+
+
+def canonical_from_strings(strings: DataFrame) -> DataFrame:
+    """Canonical incident columns from the all-string export columns."""
+    return strings.select("file_name", "line_no", *_canonical())
 
 
 def ingest_export_lines(lines: DataFrame) -> DataFrame:

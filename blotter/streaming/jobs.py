@@ -14,10 +14,18 @@ from pyspark.sql import types as T
 from blotter.functions import us_date
 from blotter.operators.tokens import tokens
 from blotter.sources import export
-from blotter.streaming.sinks import batch_writer, read_appended, read_upserted, run_to_end
+from blotter.streaming.sinks import (
+    BATCH,
+    batch_writer,
+    overwrite_partitions,
+    read_appended,
+    read_table,
+    read_upserted,
+    run_to_end,
+    upsert_writer,
+)
 from blotter.tables import LINE_SCHEMA, REPORT_SCHEMA, STATUS_UPDATE_SCHEMA
 
-LATE_LIMIT = "7 days"
 LATE_SECONDS = 7 * 24 * 3600
 
 
@@ -32,10 +40,9 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    name = posixpath.basename(path.rstrip("/"))
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if len(files) == 1 and posixpath.basename(files[0]) == name:
-        return reader.option("pathGlobFilter", name).parquet(posixpath.dirname(path.rstrip("/")))
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(posixpath.dirname(path.rstrip("/")))
     return reader.parquet(path)
 
 
@@ -96,8 +103,8 @@ def stream_current_status(spark: SparkSession, source: str, work: str,
     with _state_on_disk(spark):
         run_to_end(current_status_changes(updates).writeStream.outputMode("update")
                    .option("checkpointLocation", p["checkpoint"])
-                   .foreachBatch(batch_writer(p["table"])))
-    return read_upserted(spark, p["table"], CURRENT_STATUS_SCHEMA, ["dr_no"])
+                   .foreachBatch(upsert_writer(p["table"], CURRENT_STATUS_SCHEMA, ["dr_no"])))
+    return read_upserted(spark, p["table"], CURRENT_STATUS_SCHEMA)
 
 
 # ------------------------------------------------------- export ingest
@@ -145,58 +152,46 @@ def _kept_changes(updates: DataFrame) -> DataFrame:
     return updates.where(~late)
 
 
-def hourly_change_counts(updates: DataFrame) -> DataFrame:
-    """Distinct kept changes per (hour of ``updated_at``, new status)."""
-    return (updates.groupBy(F.window("updated_at", "1 hour").alias("w"), "status")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), "status", "n"))
-
-
+KEPT_SCHEMA = T.StructType([
+    T.StructField("update_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+])
 COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("status", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
+_DAY = T.StructField("day", T.DateType())
 
 
 def stream_status_change_counts(spark: SparkSession, source: str, work: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of status changes by new status.
 
-    Changes received more than seven days after they happened are left
-    out.  The watermark trails the newest change by seven days, so an hour
-    is emitted once (append mode), when no change that is not late can
-    still arrive for it; redelivered updates are dropped within the
-    watermark.  When the feed is closed, hours still open at the final
-    watermark are completed from the retained input, and the complete
-    table is returned.
+    Changes received more than seven days after they happened are left out;
+    no other change is, in whatever order the files arrive.  Each micro-batch
+    is stored by day of change, and the counts of the days that it touches are
+    derived from the stored changes and replace the earlier ones.  So the table
+    is complete after every batch, a replayed batch or a redelivered update
+    changes nothing, and a run without new input returns the table as it is.
     """
     p = _paths(work)
+    changes = os.path.join(work, "changes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "updated_at")
+        rows = _kept_changes(batch).select(
+            "update_id", hour.alias("window_start"), "status", F.to_date("updated_at").alias("day"))
+        overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), changes, "day", BATCH)
+        stored = read_table(spark, changes, KEPT_SCHEMA, _DAY, T.StructField(BATCH, T.LongType()))
+        touched = [r["day"] for r in stored.where(F.col(BATCH) == batch_id).select("day").distinct().collect()]
+        if touched:
+            kept = stored.where(F.col("day").isin(touched)).dropDuplicates(["day", "update_id"])
+            overwrite_partitions(kept.groupBy("day", "window_start", "status").agg(F.count(F.lit(1)).alias("n")),
+                                 p["table"], "day")
+
     updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
-    kept = (_kept_changes(updates).withWatermark("updated_at", LATE_LIMIT)
-            .dropDuplicatesWithinWatermark(["update_id"]))
-    progress = run_to_end(hourly_change_counts(kept).writeStream.outputMode("append")
-                          .option("checkpointLocation", p["checkpoint"])
-                          .foreachBatch(batch_writer(p["table"])))
-    emitted = read_appended(spark, p["table"], COUNT_SCHEMA)
-    watermark = _watermark(progress)
-    if watermark is None:
-        return emitted
-    # Hours whose window had not closed when the feed ended.
-    batch = spark.read.schema(STATUS_UPDATE_SCHEMA).parquet(source)
-    open_rows = _kept_changes(batch).dropDuplicates(["update_id"]).where(
-        F.col("updated_at") >= F.lit(watermark).cast("timestamp") - F.expr("INTERVAL 1 HOUR"))
-    pending = hourly_change_counts(open_rows).where(
-        F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(watermark).cast("timestamp"))
-    return emitted.unionByName(pending)
-
-
-def _watermark(progress: dict | None) -> str | None:
-    if not progress:
-        return None
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    if wm is None:
-        return None
-    return wm
+    run_to_end(updates.writeStream.option("checkpointLocation", p["checkpoint"]).foreachBatch(write))
+    return read_table(spark, p["table"], COUNT_SCHEMA, _DAY).drop("day")
 
 
 # ----------------------------------------------------- running counts
@@ -224,8 +219,8 @@ def stream_area_daily_counts(spark: SparkSession, source: str, work: str,
     counts = rows.groupBy("area_code", "reported_date").agg(F.count(F.lit(1)).alias("n"))
     run_to_end(counts.writeStream.outputMode("update")
                .option("checkpointLocation", p["checkpoint"])
-               .foreachBatch(batch_writer(p["table"])))
-    return read_upserted(spark, p["table"], AREA_DAY_SCHEMA, ["area_code", "reported_date"])
+               .foreachBatch(upsert_writer(p["table"], AREA_DAY_SCHEMA, ["area_code", "reported_date"])))
+    return read_upserted(spark, p["table"], AREA_DAY_SCHEMA)
 
 
 def stream_mo_code_counts(spark: SparkSession, source: str, work: str,
@@ -237,5 +232,5 @@ def stream_mo_code_counts(spark: SparkSession, source: str, work: str,
     counts = toks.groupBy("mo_code").agg(F.count(F.lit(1)).alias("n"))
     run_to_end(counts.writeStream.outputMode("update")
                .option("checkpointLocation", p["checkpoint"])
-               .foreachBatch(batch_writer(p["table"])))
-    return read_upserted(spark, p["table"], MO_COUNT_SCHEMA, ["mo_code"])
+               .foreachBatch(upsert_writer(p["table"], MO_COUNT_SCHEMA, ["mo_code"])))
+    return read_upserted(spark, p["table"], MO_COUNT_SCHEMA)

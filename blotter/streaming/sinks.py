@@ -3,31 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+BUCKET = "bucket"
+
+
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions
+    it has rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each micro-batch to the
     ``batch_id=<id>`` partition of ``path``, replacing only that partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH)
-         .parquet(path))
+        overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), path, BATCH)
+    return write
+
+
+def upsert_writer(path: str, schema: T.StructType, keys: Sequence[str],
+                  buckets: int = 16) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps ``path`` a current table with one
+    row per key: a micro-batch's rows replace those of the same keys.
+
+    The table is divided by a hash of the keys, and only the buckets that the
+    batch touches are written again; a large table takes more buckets.
+    Replaying a batch leaves the table as it is.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+        try:
+            touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+            if touched:
+                stored = read_table(batch.sparkSession, path, schema, T.StructField(BUCKET, T.IntegerType()))
+                old, changed = stored.where(F.col(BUCKET).isin(touched)).alias("old"), new.select(*keys).alias("new")
+                same = reduce(and_, (F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys))
+                kept = old.join(changed, same, "left_anti")
+                overwrite_partitions(kept.unionByName(new).repartition(BUCKET), path, BUCKET)
+        finally:
+            new.unpersist()
     return write
 
 
-def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What ``batch_writer`` wrote under ``path``, with the batch id; empty
-    when no batch has been written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+def read_table(spark: SparkSession, path: str, schema: T.StructType, *partitions: T.StructField) -> DataFrame:
+    """What a writer stored under ``path``, with its partition columns; empty
+    when nothing has been written yet."""
+    full = T.StructType([*schema.fields, *partitions])
     try:
         return spark.read.schema(full).parquet(path)
     except AnalysisException as err:
@@ -36,25 +66,20 @@ def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row appended by ``batch_writer``, without the batch id."""
-    return _read_log(spark, path, schema).drop(BATCH)
+    return read_table(spark, path, schema, T.StructField(BATCH, T.LongType())).drop(BATCH)
 
 
-def read_upserted(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The current table of an upsert log: per key, the row of the latest
-    batch that changed it."""
-    log = _read_log(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", BATCH))
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current table that ``upsert_writer`` keeps."""
+    return read_table(spark, path, schema, T.StructField(BUCKET, T.IntegerType())).drop(BUCKET)
 
 
-def run_to_end(writer) -> dict | None:
-    """Start a stream that processes every available input and stops, wait
-    for it, and return its last progress report."""
+def run_to_end(writer) -> None:
+    """Start a stream that processes every available input and stops, and wait
+    for it."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return query.lastProgress
