@@ -20,6 +20,7 @@ from blotter.plans import (
     jobs,
     models,
     mo_codes,
+    outcomes,
     places,
     quality,
     rankings,
@@ -533,3 +534,21 @@ def premise_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premise types ranked by incidents per distinct address."""
     return places.premise_risk_ranking(t.read_reports(spark, data_dir),
                                        _code(spark, data_dir, t.PREMISES))
+
+
+# ------------------------------------------------------------ outcomes
+
+def clearance_by_report_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per month, and how many led to an arrest within 30, 90 and 365 days."""
+    return outcomes.clearance_by_report_month(t.read_reports(spark, data_dir),
+                                              t.read_status_updates(spark, data_dir))
+
+
+def crime_concentration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few addresses hold a quarter and a half of each year's reports."""
+    return outcomes.crime_concentration_by_year(t.read_reports(spark, data_dir))
+
+
+def incident_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, stray spaces and the most frequent value of each report column."""
+    return outcomes.incident_column_profile(t.read_reports(spark, data_dir))
