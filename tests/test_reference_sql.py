@@ -11,6 +11,7 @@ from blotter.plans import (
     calendar_sql,
     demographics_sql,
     mo_codes_sql,
+    outcomes_sql,
     places_sql,
     quality_sql,
     rankings_sql,
@@ -68,6 +69,9 @@ CASES = [
     ("linked_incident_series", places_sql.LINKED_INCIDENT_SERIES, False),
     ("mo_code_communities", mo_codes_sql.MO_CODE_COMMUNITIES, False),
     ("premise_risk_ranking", places_sql.PREMISE_RISK_RANKING, False),
+    ("clearance_by_report_month", outcomes_sql.CLEARANCE_BY_REPORT_MONTH, False),
+    ("crime_concentration_by_year", outcomes_sql.CRIME_CONCENTRATION_BY_YEAR, False),
+    ("incident_column_profile", outcomes_sql.INCIDENT_COLUMN_PROFILE, False),
     ("csv_scan_strings", export_sql.CSV_SCAN_STRINGS, False),
     ("ingest_export_lines", export_sql.INGEST_EXPORT_LINES, False),
     ("mo_code_job", export_sql.MO_CODE_JOB, False),
