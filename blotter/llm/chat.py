@@ -75,9 +75,10 @@ def branches(messages: DataFrame, best: int | None = None) -> DataFrame:
     limit = nodes.count()
     while not jumps[-1].where("up is not null").isEmpty() and 1 << (len(jumps) - 1) <= limit:
         above = total.select("tree", F.col("message").alias("up"), F.col("up").alias("further"), F.col("score").alias("more"), F.col("length").alias("longer"))
-        total = total.join(above, ["tree", "up"], "left").select(
-            "tree", "message", F.col("further").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")).checkpoint()
+        # Messages that have reached their root aren't joined again.
+        climbed = total.where("up is not null").join(above, ["tree", "up"]).select(
+            "tree", "message", F.col("further").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("length") + F.col("longer")).alias("length"))
+        total = climbed.unionByName(total.where("up is null")).checkpoint()
         jumps.append(total.select("tree", "message", "up"))
     inner = nodes.where("parent is not null").select("tree", F.col("parent").alias("message")).distinct()
     leaves = total.where("up is null").join(inner, ["tree", "message"], "left_anti")
