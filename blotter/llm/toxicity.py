@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import shingles as sh
+from blotter.workspace import work_root
 
 #: Words for groups of people; each is swapped for the next of its line.
 IDENTITY_TERMS = (
@@ -72,6 +73,20 @@ def _word_features(word: str) -> list[np.uint64]:
     return [hashes[0], *(h[0] for _, h in _prefixes(data, starts, ends) if len(h))]
 
 
+def _lists(rows: list[np.ndarray | None]) -> pa.Array:
+    return pa.array([None if r is None else r.view(np.int64) for r in rows], pa.list_(pa.int64()))
+
+
+def _selected_only(features: np.ndarray):
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with none but the selected features."""
+        for batch in batches:
+            lists = [_lists([None if not x.is_valid else (own := np.asarray(x.values).view(np.uint64))[np.isin(own, features)] for x in batch[name]]) for name in ("features", "swapped")]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], *lists], names=["toxic", "features", "swapped"])
+
+    return select
+
+
 def _sampled(terms: Sequence[Sequence[str]]):
     named, instead = _swaps(terms)
     instead_features = [np.array(_word_features(b), np.uint64) for b in instead]
@@ -90,11 +105,11 @@ def _sampled(terms: Sequence[Sequence[str]]):
                 rows, swapped = [], []
                 for a, b in zip(run.bounds[:-1], run.bounds[1:], strict=True):
                     low, high = np.searchsorted(place, (a, b))
-                    rows.append(np.unique(value[low:high]).tobytes())
+                    rows.append(np.unique(value[low:high]))
                     at = np.flatnonzero(is_term[a:b]) + a
                     rest = value[low:high][~np.isin(place[low:high], at)] if len(at) else None
-                    swapped.append(np.unique(np.concatenate((rest, *(instead_features[term[i]] for i in at)))).tobytes() if len(at) else None)
-                yield pa.RecordBatch.from_arrays([pa.array(labels[run.first : run.first + len(rows)].astype(np.int32)), pa.array(rows, pa.binary()), pa.array(swapped, pa.binary())], names=["toxic", "features", "swapped"])
+                    swapped.append(np.unique(np.concatenate((rest, *(instead_features[term[i]] for i in at)))) if len(at) else None)
+                yield pa.RecordBatch.from_arrays([pa.array(labels[run.first : run.first + len(rows)].astype(np.int32)), _lists(rows), _lists(swapped)], names=["toxic", "features", "swapped"])
 
     return sample
 
@@ -123,19 +138,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
-def _selected(rows: list[np.ndarray], toxic: np.ndarray, n: int) -> np.ndarray:
+def _selected(sampled: DataFrame, toxic: int, clean: int, n: int) -> np.ndarray:
     """The `n` features with the largest log-likelihood ratio between labels,
     of those where it can't well be chance."""
-    values = np.concatenate(rows)
-    of_toxic = np.repeat(toxic, [len(r) for r in rows])
-    features, place = np.unique(values, return_inverse=True)
-    a = np.bincount(place[of_toxic], minlength=len(features)).astype(float)
-    b = np.bincount(place[~of_toxic], minlength=len(features)).astype(float)
-    total, share = a + b, toxic.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = 2 * (np.where(a > 0, a * np.log(a / (total * share)), 0) + np.where(b > 0, b * np.log(b / (total * (1 - share))), 0))
-    best = np.argsort(-ratio, kind="stable")[:n]
-    return features[best[ratio[best] > 12]]
+    counts = sampled.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") != 1).alias("b"))
+
+    def part(x: str, of: int) -> Column:
+        share = of / (toxic + clean)
+        return F.when(F.col(x) > 0, F.col(x) * F.log(F.col(x) / ((F.col("a") + F.col("b")) * share))).otherwise(0.0)
+
+    ratio = 2 * (part("a", toxic) + part("b", clean))
+    best = counts.select("feature", ratio.alias("ratio")).where("ratio > 12").orderBy(F.desc("ratio"), "feature").limit(n)
+    return np.sort(np.array([r.feature for r in best.collect()], np.int64).view(np.uint64))
 
 
 def _matrix(rows: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,20 +166,25 @@ def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE, terms: Sequence[Sequ
     `penalty` weighs the squared score changes of texts whose `terms` are
     swapped.  Without rows of both labels, every text gets the same score.
     """
-    table = labelled.where("text is not null and toxic is not null").select("toxic", "text").mapInArrow(_sampled(terms), "toxic int, features binary, swapped binary").toArrow()
-    toxic = np.array(table["toxic"].to_pylist(), int) == 1
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 5.0 if toxic.any() else -5.0)
-    rows = [np.frombuffer(b.as_py(), np.uint64) for b in table["features"]]
-    features = np.sort(_selected(rows, toxic, FEATURES))
+    work_root(labelled.sparkSession)
+    schema = "toxic int, features array<bigint>, swapped array<bigint>"
+    sampled = labelled.where("text is not null and toxic is not null").select("toxic", "text").mapInArrow(_sampled(terms), schema).checkpoint()
+    n_toxic, n = sampled.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
+    if n_toxic in (0, n):
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 5.0 if n_toxic else -5.0)
+    features = _selected(sampled, n_toxic, n - n_toxic, FEATURES)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), float(np.log(toxic.mean() / (1 - toxic.mean()))))
+        return ToxicityModel(features, np.zeros(0), float(np.log(n_toxic / (n - n_toxic))))
+    # Only the selected features of each row reach the driver.
+    table = sampled.mapInArrow(_selected_only(features), schema).toArrow()
+    toxic = np.array(table["toxic"].to_pylist(), int) == 1
+    rows = [np.asarray(x.values).view(np.uint64) for x in table["features"]]
     row, col = _matrix(rows, features)
     named = [i for i, b in enumerate(table["swapped"]) if b.is_valid]
     pair, pair_col, sign = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if named:
         before = _matrix([rows[i] for i in named], features)
-        after = _matrix([np.frombuffer(table["swapped"][i].as_py(), np.uint64) for i in named], features)
+        after = _matrix([np.asarray(table["swapped"][i].values).view(np.uint64) for i in named], features)
         pair, pair_col = np.concatenate((before[0], after[0])), np.concatenate((before[1], after[1]))
         sign = np.repeat([1.0, -1.0], [len(before[0]), len(after[0])])
 
