@@ -1,16 +1,19 @@
 """Similar texts found by banded minimum hashes and confirmed exactly.
 
-Items (documents or paragraphs) with equal values in a band meet; in the
-sorted order of each band every item is paired with its nearest neighbours,
-so the number of pairs grows with the items, however many share a band.  The
-order within a band is that of the next bands, which puts the most alike side
-by side.  Bands with up to ``REACH + 1`` items yield every pair; in larger
-ones, items that are alike are joined through each other, by as many orders
-as there are bands.
+Items (documents or paragraphs) with equal values in a band meet.  First every
+item is compared with its nearest neighbours in the sorted order of each band,
+which joins nearly all that belong together with a number of pairs that grows
+with the items, however many share a band.  The order within a band is that of
+the next bands, which puts the most alike side by side.
+
+Where a band still holds items of several components, those outside its largest
+one are then compared with all others of the band, set by set, inside bounded
+blocks.  So any two similar items that share a band end in one component.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import shingles as sh
+from blotter.operators.graph import connected_components
 
 REACH = 3
 PERCENT = 75
+#: Shingles on each side of a block in which sets are compared, on average.
+BLOCK = 1 << 16
 
 
 def multipliers(n: int, seed: int) -> np.ndarray:
@@ -138,3 +144,98 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT,
     first = texts.select(F.col("item").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("item").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent, size), "src bigint, dst bigint")
+
+
+def _sets(size: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in sh.batch_words(batch["text"]):
+                n = len(run.bounds) - 1
+                found = [sh.shingle_set(run.hashes[a:b], size) for a, b in zip(run.bounds[:-1], run.bounds[1:], strict=True)]
+                lengths = np.array([len(x) for x in found], np.int32)
+                yield pa.RecordBatch.from_arrays([batch["item"].slice(run.first, n), pa.array(lengths), pa.array([x.tobytes() for x in found], pa.binary())], names=["item", "n", "shingles"])
+
+    return sets
+
+
+def _component_links(percent: int):
+    def link(block: pa.Table) -> pa.Table:
+        """Pairs of components with a link between a row that is `rest` and one
+        that isn't, each pair once."""
+        rest = block["rest"].to_numpy()
+        component, n = block["component"].to_numpy(), block["n"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"].combine_chunks()]
+        rows = np.flatnonzero(rest)
+        linked = set()
+        if len(rows) and len(rows) < len(rest):
+            values = np.concatenate([sets[i] for i in rows])
+            order = np.argsort(values, kind="stable")
+            owners = np.repeat(np.arange(len(rows)), n[rows])[order]
+            values, starts, counts = np.unique(values[order], return_index=True, return_counts=True)
+            for i in np.flatnonzero(~rest):
+                at = np.minimum(np.searchsorted(values, sets[i]), len(values) - 1)
+                at = at[values[at] == sets[i]]
+                many = counts[at]
+                places = np.arange(many.sum()) + np.repeat(starts[at] - np.cumsum(many) + many, many)
+                shared = np.bincount(owners[places], minlength=len(rows))
+                near = 100 * shared >= percent * (n[rows].astype(np.int64) + n[i] - shared)
+                linked |= {(int(c), int(component[i])) for c in np.unique(component[rows[near]]) if c != component[i]}
+        pairs = np.array(sorted(linked), np.int64).reshape(-1, 2)
+        return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
+
+    return link
+
+
+def _links_between(members: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame | None:
+    """Links (``src``, ``dst``) between components whose items share a band;
+    None if no crowded band holds several.  ``members`` has ``item``, ``bands``
+    and ``component``.
+
+    Similar sets differ in size by a bounded factor, so items meet by band and
+    class of size; a class with much text is split into blocks on both sides.
+    """
+    keyed = members.select("item", "component", F.explode("bands").alias("key"))
+    parts = keyed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    crowded = (parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+               .where((F.col("n") > REACH + 1) & (F.col("parts") > 1)).select("key", F.col("largest.component").alias("largest")).checkpoint())
+    if crowded.isEmpty():
+        return None
+    met = keyed.join(crowded, "key").select("key", "item", "component", (F.col("component") != F.col("largest")).alias("rest")).checkpoint()
+    sets = texts.join(met.select("item").distinct(), "item", "left_semi").select("item", "text").mapInArrow(_sets(size), "item bigint, n int, shingles binary").checkpoint()
+
+    # Classes a little wider than the factor, so that rounding can't part two similar sets by more than one.
+    step = F.floor(F.log("n") / (1.0001 * math.log(100 / percent))).cast("int")
+    met = met.join(sets.select("item", "n", step.alias("step")), "item").checkpoint()
+    rest = met.where("rest")
+    others = met.withColumn("step", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)))
+
+    def blocks(name):
+        return F.least(F.ceil(F.sum("n") / BLOCK), F.count("*")).cast("int").alias(name)
+
+    cells = rest.groupBy("key", "step").agg(blocks("across")).join(others.groupBy("key", "step").agg(blocks("down")), ["key", "step"]).checkpoint()
+
+    def dealt(rows, own, other, is_rest):
+        place = F.pmod(F.xxhash64("item"), F.col(own)).cast("int").alias(f"{own}_block")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
+        return rows.join(cells, ["key", "step"]).select("key", "step", place, every, "item", "component", F.lit(is_rest).alias("rest"))
+
+    rows = dealt(rest, "across", "down", True).unionByName(dealt(others, "down", "across", False)).join(sets, "item")
+    return (rows.groupBy("key", "step", "across_block", "down_block").applyInArrow(_component_links(percent), "src bigint, dst bigint")).distinct()
+
+
+def similar_groups(signed: DataFrame, texts: DataFrame, pairs: DataFrame, percent: int = PERCENT, size: int = sh.SHINGLE_WORDS) -> DataFrame:
+    """``item`` and ``component`` (its smallest item) of every row of ``signed``
+    (``item``, ``bands``); ``texts`` has ``item`` and ``text``, ``pairs`` the
+    `candidate_pairs` of ``signed``.
+
+    Items are linked if they share a band and their sets of `size`-word shingles
+    share at least `percent` hundredths of their union.
+    """
+    links = confirmed_links(pairs, texts, percent, size)
+    found = connected_components(links).withColumnRenamed("node", "item")
+    members = signed.join(found, "item", "left").select("item", "bands", F.coalesce("component", "item").alias("component")).checkpoint()
+    between = _links_between(members, texts, percent, size)
+    if between is None:
+        return members.select("item", "component")
+    joined = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return members.join(joined, "component", "left").select("item", F.coalesce("whole", "component").alias("component"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from blotter.llm import minhash as mh
 from blotter.llm import shingles as sh
-from blotter.operators.graph import connected_components
 from blotter.workspace import work_root
 
 BANDS = 16
@@ -66,11 +65,10 @@ def near_duplicates(documents: DataFrame, percent: int = mh.PERCENT, size: int =
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     signed = texts.mapInArrow(_sign(n_bands, size), "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>").checkpoint()
     equal = signed.where("n_shingles > 0").groupBy("print_a", "print_b").agg(F.min("doc_id").alias("item"), F.min_by("bands", "doc_id").alias("bands")).checkpoint()
-    pairs = mh.candidate_pairs(equal).checkpoint()
-    links = mh.confirmed_links(pairs, texts.withColumnRenamed("doc_id", "item"), percent, size)
-    components = connected_components(links)
-    named = equal.select("print_a", "print_b", "item").join(components.withColumnRenamed("node", "item"), "item", "left")
-    named = named.select("print_a", "print_b", F.coalesce("component", "item").alias("component_id")).checkpoint()
+    signed_items = equal.select("item", "bands")
+    pairs = mh.candidate_pairs(signed_items).checkpoint()
+    groups = mh.similar_groups(signed_items, texts.withColumnRenamed("doc_id", "item"), pairs, percent, size)
+    named = equal.join(groups, "item").select("print_a", "print_b", F.col("component").alias("component_id")).checkpoint()
     own = F.coalesce("component_id", "doc_id")
     return (signed.select("doc_id", "n_shingles", "print_a", "print_b").join(named, ["print_a", "print_b"], "left")
             .select("doc_id", "n_shingles", own.alias("component_id"), (F.col("doc_id") == own).alias("kept")))

@@ -76,6 +76,21 @@ def test_near_duplicates_match_brute_force(documents, empty, rows):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_group_of_near_copies_is_whole(spark):
+    # Made-up variants of one text, many with few others at the threshold, so that bands are crowded.
+    rng = random.Random(8)
+    base = _text(rng, 200).split()
+    texts = [" ".join(w if rng.random() > share else "changed" + rng.choice(WORDS) for w in base) for share in [0.015] * 150 + [0.03] * 250]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = _sets(enumerate(texts))
+    want = _components(sets)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert len(set(want.values())) > 1 and got == want
+    found = {r.doc_id: r.first_doc_id for r in paragraphs.repeated_paragraphs(docs).collect()}
+    sizes = {c: list(want.values()).count(c) for c in want.values()}
+    assert found == {i: c for i, c in want.items() if sizes[c] > 1}
+
+
 def test_repeated_paragraphs_match_brute_force(documents, empty, rows):
     places = [(r[0], k, line) for r in rows for k, line in enumerate((r[1] or "").split("\n")) if len(_words(line)) >= 20]
     of = _components(_sets(((i, k), line) for i, k, line in places))
