@@ -175,6 +175,13 @@ def status_job(spark: SparkSession, reports: DataFrame, updates: DataFrame,
     return current
 
 
+def master_job(spark: SparkSession, table: DataFrame, out_dir: str) -> DataFrame:
+    """Write the master table (``<out>/master``) and return the stored table."""
+    path = os.path.join(out_dir, "master")
+    _write(table, path)
+    return spark.read.parquet(path)
+
+
 def history_job(spark: SparkSession, updates: DataFrame, out_dir: str) -> DataFrame:
     """Build the status history in two deliveries: the changes received
     before the median arrival time first, then the rest merged into the

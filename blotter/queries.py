@@ -18,6 +18,7 @@ from blotter.plans import (
     demographics,
     estimates,
     jobs,
+    master,
     models,
     mo_codes,
     outcomes,
@@ -407,6 +408,14 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
                            t.read_status_updates(spark, data_dir), new_run_dir(spark, "status"))
 
 
+def report_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the master table: one clean row per report number with its current status."""
+    table = master.report_master(
+        t.read_reports(spark, data_dir), t.read_status_updates(spark, data_dir), _code(spark, data_dir, "police_areas"),
+        _code(spark, data_dir, "crime_types"), _code(spark, data_dir, "premises"), _code(spark, data_dir, "weapon_types"))
+    return jobs.master_job(spark, table, new_run_dir(spark, "master"))
+
+
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each report's status history in two deliveries, merging the second into the first."""
     return jobs.history_job(spark, t.read_status_updates(spark, data_dir),

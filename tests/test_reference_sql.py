@@ -10,6 +10,7 @@ from blotter.plans import (
     storage_sql,
     calendar_sql,
     demographics_sql,
+    master_sql,
     mo_codes_sql,
     outcomes_sql,
     places_sql,
@@ -59,6 +60,7 @@ CASES = [
     ("unknown_code_references", quality_sql.UNKNOWN_CODE_REFERENCES, False),
     ("crime_code_slot_counts", quality_sql.CRIME_CODE_SLOT_COUNTS, False),
     ("apply_status_updates", status_sql.APPLY_STATUS_UPDATES, False),
+    ("report_master_job", master_sql.REPORT_MASTER, False),
     ("status_history", status_sql.STATUS_HISTORY, False),
     ("status_transition_counts", status_sql.STATUS_TRANSITION_COUNTS, False),
     ("case_status_as_of", status_sql.CASE_STATUS_AS_OF, False),
