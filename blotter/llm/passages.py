@@ -1,0 +1,121 @@
+"""Word passages that occur more than once, wherever they stand in a text.
+
+Line breaks count as any other white space, so a passage is found inside a
+longer line and across wrapped lines alike.  Of the shorter word sequences in a
+passage of the least length, the one with the smallest hash is its mark.  Equal
+passages have equal marks, so only those whose mark occurs again are compared:
+by the hash of all their words.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from blotter.llm import shingles as sh
+from blotter.workspace import work_root
+
+MIN_WORDS = 50
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or largest (`pick`) of each `width` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _windows(run: sh.Words, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequences of half a passage, the mark of each passage of `n_words`
+    and which passages lie in one text; the run has at least `n_words` words."""
+    parts = sh.shingles(run.hashes, (n_words + 1) // 2)
+    marks = _sliding(np.minimum, parts, n_words // 2 + 1)
+    text_end = np.repeat(run.bounds[1:], np.diff(run.bounds))[: len(marks)]
+    return parts, marks, np.arange(n_words, n_words + len(marks)) <= text_end
+
+
+def _marks(n_words: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's marks and at how many places they stand."""
+        for batch in batches:
+            for run in sh.batch_words(batch["text"]):
+                if len(run.hashes) < n_words:
+                    continue
+                parts, marks, inside = _windows(run, n_words)
+                # A sequence is a mark if it is the smallest of any passage around it.
+                around = np.zeros(len(parts) + n_words // 2, np.uint64)
+                around[n_words // 2 : n_words // 2 + len(marks)] = np.where(inside, marks, np.uint64(0))
+                at = np.flatnonzero(_sliding(np.maximum, around, n_words // 2 + 1) == parts)
+                text = np.searchsorted(run.bounds, at, "right") - 1
+                order = np.lexsort((parts[at], text))
+                text, mark = text[order], parts[at][order]
+                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (mark[1:] != mark[:-1]))[: len(text)])
+                ids = batch["doc_id"].take(pa.array(run.first + text[first]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(mark[first].view(np.int64)), pa.array(np.diff(np.append(first, len(text))))], names=["doc_id", "mark", "n"])
+
+    return find
+
+
+def _places(n_words: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The passages with one of the given marks: the hash of their words and
+        their place, the first word's number above that of its line."""
+        for batch in batches:
+            wanted = np.unique(batch["marks"].flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+            offsets = sh.texts(batch["text"])[1]
+            for run in sh.batch_words(batch["text"]):
+                if len(run.hashes) < n_words:
+                    continue
+                parts, marks, inside = _windows(run, n_words)
+                found = np.minimum(np.searchsorted(wanted, marks), len(wanted) - 1)
+                at = np.flatnonzero(inside & (wanted[found] == marks))
+                text = np.searchsorted(run.bounds, at, "right") - 1
+                begin = offsets[run.first + text] - offsets[run.first] + text
+                breaks = np.flatnonzero(run.data == 10)
+                line = np.searchsorted(breaks, run.starts[at]) - np.searchsorted(breaks, begin)
+                whole = sh.mix(parts[at] * np.uint64(sh._BASE) + parts[at + n_words // 2])
+                ids = batch["doc_id"].take(pa.array(run.first + text))
+                yield pa.RecordBatch.from_arrays([ids, pa.array((at - run.bounds[text] << 32) + line), pa.array(whole.view(np.int64))], names=["doc_id", "place", "item"])
+
+    return find
+
+
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every passage of at least `min_words` words that occurs at another place
+    too, in the same or another document.
+
+    Returns ``doc_id``, ``line`` and ``word`` (where it begins, both from 0 in
+    the text), ``n_words``, ``first_doc_id``, ``first_line`` and ``first_word``
+    (its first occurrence, by doc_id and word) and ``removed`` (true for all but
+    that one).  A passage goes on as long as its first occurrence does.
+
+    Words are equal but for the case of A-Z.  Null texts and rows without doc_id
+    take no part; doc_ids are unique.  Other columns are ignored.
+    """
+    work_root(documents.sparkSession)
+    texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
+    marks = texts.mapInArrow(_marks(min_words), "doc_id bigint, mark bigint, n bigint")
+    again = marks.groupBy("mark").agg(F.sum("n").alias("n")).where("n > 1").select("mark")
+    wanted = marks.join(again, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks")).checkpoint()
+    places = texts.join(wanted, "doc_id").select("doc_id", "text", "marks").mapInArrow(_places(min_words), "doc_id bigint, place bigint, item bigint")
+
+    firsts = places.groupBy("item").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("item", "first")
+    word, first_word = F.shiftright("place", 32), F.shiftright("first.place", 32)
+    found = places.join(firsts, "item").select("doc_id", "place", "first", (word - first_word).alias("shift"))
+    order = Window.partitionBy("doc_id", "first.doc_id", "shift").orderBy("place")
+    runs = found.withColumn("run", word - F.row_number().over(order)).groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), "shift", "run").agg(
+        F.min("place").alias("place"), F.min("first.place").alias("first_place"), F.count("*").alias("n"))
+
+    def split(place: str, line: str, number: str) -> list:
+        return [F.col(place).bitwiseAND(0xFFFFFFFF).cast("int").alias(line), F.shiftright(place, 32).cast("int").alias(number)]
+
+    removed = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("shift") != 0)
+    return runs.select("doc_id", *split("place", "line", "word"), (F.col("n") + min_words - 1).cast("int").alias("n_words"),
+                       "first_doc_id", *split("first_place", "first_line", "first_word"), removed.alias("removed"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, pieces, toxicity, vectors
+from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, toxicity, vectors
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "na", "po", "ri", "su", "te") for b in ("x", "r", "nd", "st", "ll", "m", "ng", "p")]
 # Columns that operators use inside, to clash with.
@@ -103,6 +103,30 @@ def test_repeated_paragraphs_match_brute_force(documents, empty, rows):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def _passages(texts, n):
+    """Each repeated run of `n` words and its first place, by brute force."""
+    places = {}
+    for i, text in texts:
+        words = _words(text)
+        for k in range(len(words) - n + 1):
+            places.setdefault(tuple(words[k : k + n]), []).append((i, k))
+    return {(*p, *at[0]) for at in places.values() if len(at) > 1 for p in at}
+
+
+def test_passages_inside_longer_lines_match_brute_force(spark, documents, empty, rows):
+    # Made-up texts: a passage of 57 words in lines of 140, and one of 49 that is too short.
+    rng = random.Random(15)
+    passage, short = _text(rng, 57), _text(rng, 49)
+    texts = [f"\n{_text(rng, 30)}\n{_text(rng, 40 + i)} {passage} {_text(rng, 43 - i)}\n{short}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.line, r.word, r.n_words, r.first_doc_id, r.first_line, r.first_word, r.removed) for r in passages.repeated_passages(docs).collect()}
+    assert got == {(i, 2, 70 + i, 57, 0, 2, 70, i > 0) for i in range(3)}
+    for n in (20, 51):
+        found = passages.repeated_passages(documents, n).collect()
+        assert {(r.doc_id, r.word + k, r.first_doc_id, r.first_word + k) for r in found for k in range(r.n_words - n + 1)} == _passages(((r[0], r[1]) for r in rows), n)
+    assert passages.repeated_passages(empty).count() == 0
+
+
 def test_line_windows_match_brute_force(documents, empty, rows):
     seen, want = set(), {}
     for i, text in ((r[0], r[1]) for r in rows if r[1] is not None):
