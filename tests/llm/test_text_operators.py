@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, toxicity, vectors
+from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, queries, toxicity, vectors
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "na", "po", "ri", "su", "te") for b in ("x", "r", "nd", "st", "ll", "m", "ng", "p")]
 # Columns that operators use inside, to clash with.
@@ -127,6 +127,16 @@ def test_passages_inside_longer_lines_match_brute_force(spark, documents, empty,
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passage_in_short_lines_is_found(spark, tmp_path):
+    # Made-up verse of 60 words, wrapped after 6 words in one text and after 7 in the other.
+    rng = random.Random(16)
+    verse = _text(rng, 60).split()
+    texts = ["\n".join([_text(rng, 9), *(" ".join(verse[k : k + n]) for k in range(0, 60, n)), _text(rng, 9)]) for n in (6, 7)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.repeated_paragraphs(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.line, r.word, r.n_words, r.first_doc_id, r.removed) for r in got} == {(0, 1, 9, 60, 0, False), (1, 1, 9, 60, 0, True)}
+
+
 def test_line_windows_match_brute_force(documents, empty, rows):
     seen, want = set(), {}
     for i, text in ((r[0], r[1]) for r in rows if r[1] is not None):
