@@ -3,8 +3,10 @@
 A word's probability is that of its class after the class of the word before,
 times that of the word within its class.  Classes come from exchange
 clustering: units move between classes as long as the likelihood of the
-training text grows.  The most frequent words are units of their own; all others
-move together with the words of the same ending, so every word has a class.
+training text grows.  At first the most frequent words are units of their own and
+all others move together with the words of the same ending.  Then every word that
+is not too rare moves by itself, by the classes of its own neighbours, in rounds
+over the whole text.  Rare words keep the class of their ending.
 
 Word counts are exact and cover the whole vocabulary.  The counts of frequent
 words go along with the tasks, so that only rare words, none of which can be a
@@ -13,7 +15,7 @@ hot key, are joined with their counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,10 @@ from blotter.workspace import work_root
 CLASSES = 64
 #: Words that are clustered one by one, and groups of word endings.
 OWN_UNITS, ENDINGS = 255, 256
+#: Words that occur less often have too few neighbours to be placed by them.
+PLACED = 5
+#: Rounds in which words move by themselves, at most.
+ROUNDS = 3
 #: Words whose counts go along with each task, at most (16 bytes each).
 FREQUENT = 1 << 18
 #: The hash of the token that ends each text.
@@ -111,15 +117,114 @@ def _before(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.append(0, units[:-1])
 
 
-def _pairs(own: _Lookup):
-    size = 1 + len(own.values) + ENDINGS
+class _Classes:
+    """The class of every token: 0 for an end, a placed word's own, else that of
+    the ending.  It goes along with each task, with 10 bytes for a placed word."""
 
+    def __init__(self, placed: _Lookup, of_word: np.ndarray, of_ending: np.ndarray) -> None:
+        self.placed, self.of_word, self.of_ending = placed, of_word.astype(np.uint16), of_ending
+
+    def find(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's class and its place among the placed words, or -1."""
+        found = self.placed.find(tokens.hashes)
+        classes = self.of_ending[tokens.endings]
+        classes[found >= 0] = self.of_word[found[found >= 0]]
+        classes[tokens.bounds[1:] - 1] = 0
+        return classes, found
+
+
+def _neighbours(classes: _Classes, fixed: np.ndarray, n: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each placed word that isn't `fixed` stands after (slots 0 to
+        n - 1) and before (n to 2 n - 1) each class."""
+        def merged(parts):
+            keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+        def out(part):
+            return pa.RecordBatch.from_arrays([pa.array(part[0]), pa.array(part[1])], names=["key", "n"])
+
+        parts = []
+        for batch in batches:
+            for run in sh.batch_words(batch["text"]):
+                tokens = _tokens(run)
+                own, word = classes.find(tokens)
+                at = np.flatnonzero(word >= 0)
+                at = at[~fixed[word[at]]]
+                keys = np.concatenate((word[at] * 2 * n + _before(own, tokens.bounds)[at], (word[at] * 2 + 1) * n + own[at + 1]))
+                parts.append((keys, np.ones(len(keys), np.int64)))
+                if sum(len(p[0]) for p in parts) > 1 << 22:
+                    parts = [merged(parts)]
+                    if len(parts[0][0]) > 1 << 21:
+                        yield out(parts.pop())
+        if parts:
+            yield out(merged(parts))
+
+    return count
+
+
+def _moves(joint: np.ndarray):
+    """The class under which each word's neighbours are likeliest."""
+    n = len(joint)
+    log, left, right = np.log(joint + 0.5), np.log(joint.sum(axis=1) + 0.5 * n), np.log(joint.sum(axis=0) + 0.5 * n)
+    gains = np.concatenate((log, log.T)) - (left + right) / 2
+    gains[:, 0] = -np.inf
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["slots"]
+            slots = lists.flatten()
+            seen = np.zeros((len(lists), 2 * n))
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            seen[row, slots.field("slot").to_numpy()] = slots.field("n").to_numpy()
+            best = 1 + (seen @ gains[:, 1:]).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(best.astype(np.int32))], names=["word", "class"])
+
+    return choose
+
+
+def _likelihood(joint: np.ndarray) -> float:
+    """The log likelihood of the text, but for what doesn't depend on classes."""
+    return _nlogn(joint).sum() - _nlogn(joint.sum(axis=0)).sum() - _nlogn(joint.sum(axis=1)).sum()
+
+
+def place_words(training: DataFrame, classes: _Classes, fixed: np.ndarray, joint: np.ndarray, rounds: int) -> tuple[_Classes, np.ndarray]:
+    """The classes after each placed word that isn't `fixed` has moved to where
+    its neighbours are likeliest, and the counts of neighbouring classes.  Rounds
+    end when the text gets no likelier."""
+    n = len(joint)
+    for _ in range(rounds):
+        counted = training.mapInArrow(_neighbours(classes, fixed, n), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+        slots = counted.select(F.floor(F.col("key") / (2 * n)).alias("word"), F.struct((F.col("key") % (2 * n)).cast("int").alias("slot"), "n").alias("slot"))
+        moved = slots.groupBy("word").agg(F.collect_list("slot").alias("slots")).mapInArrow(_moves(joint), "word bigint, class int").toArrow()
+        of_word = classes.of_word.copy()
+        of_word[moved["word"].to_numpy()] = moved["class"].to_numpy()
+        new = _Classes(classes.placed, of_word, classes.of_ending)
+        counts = _pair_counts(training, lambda tokens, new=new: new.find(tokens)[0], n)
+        if _likelihood(counts) <= _likelihood(joint):
+            break
+        classes, joint = new, counts
+    return classes, joint
+
+
+def _pair_counts(training: DataFrame, units: Callable[[_Tokens], np.ndarray], size: int) -> np.ndarray:
+    """How often each of `size` units stands before each."""
+    pairs = np.zeros(size * size, np.int64)
+    for r in training.mapInArrow(_pairs(units, size), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_batches():
+        pairs[r["pair"].to_numpy()] = r["n"].to_numpy()
+    return pairs.reshape(size, size)
+
+
+def _pairs(units_of: Callable[[_Tokens], np.ndarray], size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             for run in sh.batch_words(batch["text"]):
                 tokens = _tokens(run)
-                units = _units(tokens, own)
+                units = units_of(tokens)
                 total += np.bincount(_before(units, tokens.bounds) * size + units, minlength=size * size)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
@@ -171,7 +276,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.nd
     return of
 
 
-def _scored(own: _Lookup, frequent: _Lookup, counts: np.ndarray, follow: np.ndarray, of: np.ndarray, within: np.ndarray):
+def _scored(words: _Classes, frequent: _Lookup, counts: np.ndarray, follow: np.ndarray, within: np.ndarray):
     known_log = np.log10(counts + 0.5)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +285,7 @@ def _scored(own: _Lookup, frequent: _Lookup, counts: np.ndarray, follow: np.ndar
             for run in sh.batch_words(batch["text"]):
                 tokens = _tokens(run)
                 starts = tokens.bounds[:-1]
-                classes = of[_units(tokens, own)]
+                classes = words.find(tokens)[0]
                 path = follow[_before(classes, tokens.bounds), classes] - within[classes]
                 found = frequent.find(tokens.hashes)
                 known = np.where(found >= 0, known_log[found], 0.0) if len(known_log) else np.zeros(len(found))
@@ -224,8 +329,8 @@ def score_documents(documents: DataFrame, held_out: Column, classes: int = CLASS
         if words > FREQUENT:
             break
         enough = r.least
-    table = counts.where(F.col("n") >= enough).toArrow()
-    hashes, ns, endings = (table[name].to_numpy() for name in ("word", "n", "ending"))
+    table = counts.where(F.col("n") >= enough).select("word", "n").toArrow()
+    hashes, ns = (table[name].to_numpy() for name in ("word", "n"))
     hashes = hashes.view(np.uint64)
     order = np.argsort(hashes)
     frequent, known = _Lookup(hashes[order]), ns[order]
@@ -234,27 +339,29 @@ def score_documents(documents: DataFrame, held_out: Column, classes: int = CLASS
     own_order = top[np.argsort(hashes[top])]
     own = _Lookup(hashes[own_order])
 
-    size = 1 + len(own.values) + ENDINGS
-    pairs = np.zeros(size * size, np.int64)
-    for r in training.mapInArrow(_pairs(own), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_batches():
-        pairs[r["pair"].to_numpy()] = r["n"].to_numpy()
-    pairs = pairs.reshape(size, size)
+    pairs = _pair_counts(training, lambda tokens: _units(tokens, own), 1 + len(own.values) + ENDINGS)
     of = exchange_classes(pairs, classes)
     member = np.eye(classes, dtype=np.int64)[of]
-    joint = member.T @ pairs @ member
+    of_ending = of[1 + len(own.values) :]
+
+    is_word = F.col("word") != int(END)
+    table = counts.where(is_word & ((F.col("n") >= PLACED) | F.col("word").isin(own.values.view(np.int64).tolist()))).select("word", "ending").toArrow()
+    hashes, endings = table["word"].to_numpy().view(np.uint64), table["ending"].to_numpy()
+    order = np.argsort(hashes)
+    placed, at = _Lookup(hashes[order]), own.find(hashes[order])
+    start = _Classes(placed, np.where(at >= 0, of[at + 1], of_ending[endings[order]]), of_ending)
+    words, joint = place_words(training, start, at >= 0, member.T @ pairs @ member, ROUNDS)
     follow = np.log10((joint + 0.5) / (joint.sum(axis=1, keepdims=True) + 0.5 * classes))
 
-    # Tokens and distinct words of each class: by ending, less the words with units of their own.
-    tokens, distinct = np.zeros(size), np.zeros(size)
-    for r in counts.where(F.col("word") != int(END)).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        tokens[1 + len(own.values) + r.ending], distinct[1 + len(own.values) + r.ending] = r.n, r.words
-    np.subtract.at(tokens, 1 + len(own.values) + endings[own_order], ns[own_order])
-    np.subtract.at(distinct, 1 + len(own.values) + endings[own_order], 1)
-    tokens[1 : 1 + len(own.values)], distinct[1 : 1 + len(own.values)] = ns[own_order], 1
-    tokens[0], distinct[0] = pairs[:, 0].sum(), 1
-    within = np.log10(np.bincount(of, tokens, classes) + 0.5 * (np.bincount(of, distinct, classes) + 1))
-
-    summed = texts.mapInArrow(_scored(own, frequent, known, follow, of, within), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, known double, path double, rare array<bigint>").checkpoint()
+    # Distinct words of each class: the placed ones, and the others by ending.
+    distinct = np.bincount(words.of_word, minlength=classes)
+    for r in counts.where(is_word).groupBy("ending").agg(F.count("*").alias("words")).collect():
+        distinct[of_ending[r.ending]] += r.words
+    np.subtract.at(distinct, of_ending[endings], 1)
+    distinct[0] = 1
+    within = np.log10(joint.sum(axis=0) + 0.5 * (distinct + 1))
+
+    summed = texts.mapInArrow(_scored(words, frequent, known, follow, within), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, known double, path double, rare array<bigint>").checkpoint()
     rare = summed.select("doc_id", F.explode("rare").alias("word")).join(counts.where(F.col("n") < enough).select("word", "n"), "word")
     rare = rare.groupBy("doc_id").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("more"))
     unseen = F.size("rare") - F.coalesce("found", F.lit(0))

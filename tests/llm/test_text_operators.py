@@ -181,6 +181,18 @@ def test_word_counts_and_base_scores_are_exact(documents, empty, rows, monkeypat
     assert class_model.score_documents(empty, held).count() == 0
 
 
+def test_words_are_placed_by_their_neighbours(spark, monkeypatch):
+    # Made-up text: two kinds of words take turns, and all of them end alike.
+    monkeypatch.setattr(class_model, "OWN_UNITS", 8)
+    rng = random.Random(12)
+    kinds = [[f"{kind}{i}xx" for i in range(60)] for kind in "ab"]
+    texts = [" ".join(rng.choice(kinds[k % 2]) for k in range(200)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = class_model.score_documents(docs, F.col("doc_id") >= 50, classes=4).where("held_out").collect()
+    # One of 60 words can follow; without their kinds it is one of 120.
+    assert len(got) == 10 and all(r.perplexity < 70 for r in got)
+
+
 def test_languages_by_family_then_pair(spark, documents, empty):
     # Made-up languages: each has its own syllables.
     parts = {"en": "the ing was wh", "de": "sch ung ein cht", "fr": "eau oui que aux", "es": "ción los ñar mente", "xx": "kk zz yy qq"}
