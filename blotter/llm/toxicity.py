@@ -9,6 +9,7 @@ labelled texts that mention it mostly are.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,6 +36,10 @@ SAMPLE = 15_000
 #: Features kept: those whose frequency differs most between the labels.
 FEATURES = 4000
 PREFIXES = (4, 5, 6)
+#: Marks that may stand around a term.
+MARKS = string.punctuation + "“”„‘’‚«»‹›…–—¿¡"
+_PLAIN = np.zeros(256, bool)
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
 def _hash(word: str) -> np.uint64:
@@ -73,6 +78,18 @@ def _word_features(word: str) -> list[np.uint64]:
     return [hashes[0], *(h[0] for _, h in _prefixes(data, starts, ends) if len(h))]
 
 
+def _marked_terms(run: sh.Words, swaps: dict[str, str]) -> dict[int, list[np.uint64]]:
+    """The places of terms with marks around them, and the features of the words
+    with the terms swapped and the marks kept."""
+    found = {}
+    for i in np.flatnonzero(~(_PLAIN[run.data[run.starts]] & _PLAIN[run.data[run.ends - 1]])):
+        word = run.data[run.starts[i] : run.ends[i]].tobytes().lower().decode()
+        term = word.strip(MARKS)
+        if term != word and term in swaps:
+            found[int(i)] = _word_features(word.replace(term, swaps[term], 1))
+    return found
+
+
 def _lists(rows: list[np.ndarray | None]) -> pa.Array:
     return pa.array([None if r is None else r.view(np.int64) for r in rows], pa.list_(pa.int64()))
 
@@ -89,6 +106,7 @@ def _selected_only(features: np.ndarray):
 
 def _sampled(terms: Sequence[Sequence[str]]):
     named, instead = _swaps(terms)
+    swaps = {a: b for line in terms for a, b in zip(line, [*line[1:], line[0]], strict=True)}
     instead_features = [np.array(_word_features(b), np.uint64) for b in instead]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +120,15 @@ def _sampled(terms: Sequence[Sequence[str]]):
                 found = np.searchsorted(named, run.hashes)
                 term = np.minimum(found, len(named) - 1)
                 is_term = named[term] == run.hashes
+                marked = _marked_terms(run, swaps)
+                is_term[list(marked)] = True
                 rows, swapped = [], []
                 for a, b in zip(run.bounds[:-1], run.bounds[1:], strict=True):
                     low, high = np.searchsorted(place, (a, b))
                     rows.append(np.unique(value[low:high]))
                     at = np.flatnonzero(is_term[a:b]) + a
                     rest = value[low:high][~np.isin(place[low:high], at)] if len(at) else None
-                    swapped.append(np.unique(np.concatenate((rest, *(instead_features[term[i]] for i in at)))) if len(at) else None)
+                    swapped.append(np.unique(np.concatenate((rest, *(marked.get(int(i), instead_features[term[i]]) for i in at)))) if len(at) else None)
                 yield pa.RecordBatch.from_arrays([pa.array(labels[run.first : run.first + len(rows)].astype(np.int32)), _lists(rows), _lists(swapped)], names=["toxic", "features", "swapped"])
 
     return sample

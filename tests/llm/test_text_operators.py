@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,6 +228,15 @@ def test_toxicity_ignores_which_group_is_named(spark, empty):
     assert toxicity.score_toxicity(neutral, none).count() == 4
 
 
+def test_terms_are_found_between_punctuation():
+    # Made-up sentence.
+    text = pa.array(["«Women, said he (muslims."])
+    batch = pa.RecordBatch.from_arrays([pa.array([0]), text], names=["toxic", "text"])
+    (row,) = toxicity._sampled(toxicity.IDENTITY_TERMS)([batch])
+    want = {int(h) for w in ("«men,", "said", "he", "(jews.") for h in np.array(toxicity._word_features(w), np.uint64).view(np.int64)}
+    assert set(row["swapped"][0].as_py()) == want
+
+
 def test_pieces_give_back_every_text_in_chunks_of_any_size(documents, empty, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.Vocabulary(file)
