@@ -20,8 +20,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones have; texts without any
-    letter go.  A missing ``lang`` is filled with the prediction."""
-    found = languages.identify_languages(docs, languages.fit_languages(docs), *COLUMNS)
+    letter go.  A missing ``lang`` is filled with the prediction, or stays so if no
+    document has one to learn from."""
+    model = languages.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = languages.identify_languages(docs, model, *COLUMNS)
     lang = F.coalesce("lang", "lang_pred").alias("lang")
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("doc_id", "text", lang, "source", "n_chars")
 

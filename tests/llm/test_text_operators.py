@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, queries, toxicity, vectors
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "na", "po", "ri", "su", "te") for b in ("x", "r", "nd", "st", "ll", "m", "ng", "p")]
@@ -237,6 +238,12 @@ def test_terms_are_found_between_punctuation():
     assert set(row["swapped"][0].as_py()) == want
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    rows = [(0, "some words", None, "x", 10), (1, None, None, "x", 0), (2, "12 34", None, "x", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == rows[:1]
+
+
 def test_pieces_give_back_every_text_in_chunks_of_any_size(documents, empty, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.Vocabulary(file)
