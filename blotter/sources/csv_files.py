@@ -46,8 +46,8 @@ def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path``, header lines included:
     ``file_name``, ``line_no`` (from 1) and ``value``.  Only a line feed ends a
-    line.  In a folder partitioned by ``file_name`` that is the name, else the
-    file's own.
+    line.  In a folder partitioned by ``file_name`` that is the name, and lines are
+    numbered over all its parts in the order of their names; else it is the file's own.
 
     A large file is read in blocks by several tasks.  Each line is numbered
     within its block first; a table with one row per block then gives the
@@ -57,8 +57,9 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     name = F.col("file_name") if "file_name" in raw.columns else F.element_at(F.split("_metadata.file_path", "/"), -1)
     rows = raw.select(name.cast("string").alias("file_name"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_row"), "value")
-    blocks = rows.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.col("file_name" if "file_name" in raw.columns else "_file")
+    blocks = rows.groupBy("_file", "_block").agg(F.first(whole).alias("_whole"), F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_whole").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     return join_dimension(rows, blocks, ["_file", "_block"]).select(
         "file_name", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "value")
