@@ -6,9 +6,9 @@ spans the start of a word, so words are encoded once and looked up after that.
 
 A giant text is cut into chunks anywhere.  A chunk's transfer matrix holds the
 best score from each state at its start to each state at its end, the state
-being how many characters of the next chunk the last piece covers.  The
-matrices combine associatively (max-plus products), which fixes the state at
-every boundary, and then each chunk is encoded by itself.
+being how many characters of the next chunk the last piece covers.  A walk over
+a text's matrices in order fixes the state at every boundary, and then each chunk
+is encoded by itself.
 
 The vocabulary file lists its pieces by rank; a piece's score is the logarithm
 of its expected share by Zipf's law.  Characters without a piece become bytes.
