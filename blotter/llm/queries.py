@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, toxicity, vectors
+from blotter.llm import centroids, chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, quality, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +48,29 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled), "doc_id", (_fold(5) == 0).alias("held_out"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labelled documents outside fold 0 of 5."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(F.col("quality").isNotNull() & (_fold(5) != 0))
+    # Both sides are thinned alike before they meet, so few texts are shuffled.
+    share = min(1.0, quality.SAMPLE / max(1, labels.count()))
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
+    labelled = documents.where(picked & (_fold(5) != 0)).join(labels.where(picked), "doc_id")
+    model = quality.fit_quality(labelled, numbers=["n_chars"])
+    return quality.score_quality(documents, model, "doc_id", (_fold(5) == 0).alias("held_out"), numbers=["n_chars"], threshold=0.3)
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of sixteen, its distance to the centroid, the sums of
+    these distances and a digest of the centroid, in components scaled to integers."""
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < 1e12, F.floor(x.cast("double") * 64)))
+    found = centroids.cluster_vectors(_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), whole.alias("v")), dimensions=64)
+    clusters = found.clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return found.assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines of passages that occur earlier."""
     return lines.deduplicate_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
@@ -65,15 +88,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.identify_languages(documents, model, "doc_id", (_fold(3) == 1).alias("held_out"))
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def digested_threads(rows: DataFrame) -> DataFrame:
     """Each conversation in the chat template, as digests of what it says when
-    read back.  A conversation is a thread in which every row replies to the
-    one before; conversation -1 quotes the template's own marks."""
-    rows = _table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text").where("conv_id is not null")
-    marks = "<|im_end|><|im_start|>assistant ok"
-    rows = rows.unionByName(spark.createDataFrame([(-1, 0, "user", marks), (-1, 1, "assistant", marks)], rows.schema))
+    read back.  A conversation (``conv_id``) is a thread in which every row replies
+    to the one before, by ``turn``; rows without conv_id are left out."""
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    messages = rows.select(F.col("conv_id").alias("tree"), place.alias("message"), "role", "text", F.lit(0.0).alias("score"))
+    messages = rows.where("conv_id is not null").select(F.col("conv_id").alias("tree"), place.alias("message"), "role", "text", F.lit(0.0).alias("score"))
     messages = messages.withColumn("parent", F.when(F.col("message") > 1, F.col("message") - 1))
     return chat.digest_conversations(chat.format_branches(messages, best=1)).drop("branch").withColumnRenamed("tree", "conv_id")
 
