@@ -19,6 +19,8 @@ from blotter.functions.columns import (
 )
 from blotter.functions.dates import (
     us_date,
+    utc_date,
+    utc_hour,
     weekday_as_written,
     weekday_iso,
     year_month,
@@ -27,5 +29,6 @@ from blotter.functions.dates import (
 __all__ = [
     "age_band", "digits_or_null", "has_age", "has_weapon", "hour_of", "is_sex",
     "normalise_location", "signed_int_or_null", "time_hhmm", "truncated_div",
-    "truncated_pct", "us_date", "weekday_as_written", "weekday_iso", "year_month",
+    "truncated_pct", "us_date", "utc_date", "utc_hour", "weekday_as_written", "weekday_iso",
+    "year_month",
 ]

@@ -38,3 +38,14 @@ def weekday_as_written(d: Column | str) -> Column:
 def year_month(d: Column | str) -> Column:
     """``yyyy-MM`` label of a date."""
     return F.date_format(d, "yyyy-MM")
+
+
+def utc_date(t: Column | str) -> Column:
+    """The day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(t: Column | str) -> Column:
+    """The instant at which an instant's hour began in UTC, whatever the session's
+    time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(t) / 3_600_000_000) * 3600)

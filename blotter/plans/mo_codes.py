@@ -8,6 +8,9 @@ counts, dropped where a code must be real).  Null lists give nothing.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from blotter.operators.counting import count_by, rank_within, top_k
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import join_dimension
 from blotter.operators.tokens import distinct_nonempty_tokens, explode_tokens, token_pairs, tokens
+from blotter.workspace import work_root
 
 
 def mo_code_rows(incidents: DataFrame) -> DataFrame:
@@ -67,6 +71,25 @@ def mo_code_pairs(incidents: DataFrame, min_count: int = 10) -> DataFrame:
     return mo_code_pair_counts(incidents).where(F.col("n") >= min_count)
 
 
+def frequent_mo_code_sets(reports: DataFrame, share: float = 0.0002, min_reports: int = 5) -> DataFrame:
+    """Sets of three or more codes that occur together in at least `share` of the
+    report numbers with codes and in `min_reports` of them: ``mo_codes`` in order,
+    ``size`` and ``n``.
+
+    A number has the codes of all its rows.  The search extends frequent sets only,
+    each from the reports that hold it.
+    """
+    work_root(reports.sparkSession)
+    rows = reports.select("dr_no", F.explode(distinct_nonempty_tokens("mocodes")).alias("code"))
+    sets = rows.groupBy("dr_no").agg(F.collect_set("code").alias("codes")).checkpoint()
+    total = sets.count()
+    least = max(min_reports, math.ceil(total * share - 1e-6))
+    # A little lower than asked for, since the search rounds the number up again.
+    found = FPGrowth(itemsCol="codes", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(sets).freqItemsets
+    return found.where((F.size("items") >= 3) & (F.col("freq") >= least)).select(
+        F.array_join(F.array_sort("items"), " ").alias("mo_codes"), F.size("items").alias("size"), F.col("freq").alias("n"))
+
+
 def top_mo_codes_by_crime_type(reports: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent non-empty codes of each crime code."""
     rows = reports.select("crm_cd", F.explode(tokens("mocodes")).alias("mo_code"))

@@ -68,3 +68,21 @@ reach(node, other) AS (SELECT code, code FROM single
 comm AS (SELECT node AS mo_code, min(other) AS community_id FROM reach GROUP BY node)
 SELECT mo_code, community_id, count(*) OVER (PARTITION BY community_id) AS community_size FROM comm
 """
+
+FREQUENT_MO_CODE_SETS = """
+WITH RECURSIVE toks AS (
+  SELECT DISTINCT dr_no, code FROM (SELECT dr_no, unnest(string_split(mocodes, ' ')) AS code FROM incident_reports) WHERE code <> ''),
+least AS (SELECT greatest(5, ceil(count(DISTINCT dr_no) / 5000)) AS least FROM toks),
+-- Every subset of a number's frequent codes, one larger code at a time; of
+-- two codes, only those that are frequent together are extended.
+frequent AS (SELECT code FROM toks, least GROUP BY code, least HAVING count(*) >= least),
+own AS (SELECT * FROM toks SEMI JOIN frequent USING (code)),
+pairs AS (SELECT a.code AS a, b.code AS b FROM own a JOIN own b ON a.dr_no = b.dr_no AND a.code < b.code, least GROUP BY 1, 2, least HAVING count(*) >= least),
+subsets AS (
+  SELECT o.dr_no, [p.a, p.b] AS codes FROM pairs p JOIN own o ON o.code = p.a JOIN own q ON q.dr_no = o.dr_no AND q.code = p.b
+  UNION ALL
+  SELECT s.dr_no, list_append(s.codes, o.code)
+  FROM subsets s JOIN own o ON o.dr_no = s.dr_no JOIN pairs p ON p.a = s.codes[-1] AND p.b = o.code JOIN pairs q ON q.a = s.codes[1] AND q.b = o.code)
+SELECT array_to_string(codes, ' ') AS mo_codes, CAST(len(codes) AS INTEGER) AS size, count(*) AS n
+FROM subsets, least WHERE len(codes) >= 3 GROUP BY codes, least HAVING count(*) >= least
+"""

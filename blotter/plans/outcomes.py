@@ -1,6 +1,6 @@
 """What becomes of reports over time and where they concentrate: clearance by
-month of report, the concentration of crime on few addresses, and a profile of
-the raw report table."""
+month of report, the time to an arrest, the concentration of crime on few addresses,
+and a profile of the raw report table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions import normalise_location, us_date, year_month
+from blotter.functions import normalise_location, us_date, utc_date, year_month
 
 
 def clearance_by_report_month(reports: DataFrame, updates: DataFrame,
@@ -22,8 +22,8 @@ def clearance_by_report_month(reports: DataFrame, updates: DataFrame,
     first = (reports.groupBy("dr_no").agg(F.min(us_date("date_rptd")).alias("reported"))
              .where(F.col("reported").isNotNull()))
     arrests = (updates.where(F.col("status").isin("AA", "JA"))
-               .groupBy("dr_no").agg(F.min(F.to_date("updated_at")).alias("arrested")))
-    last = F.lit(updates.agg(F.max(F.to_date("updated_at")).alias("d")).first()["d"]).cast("date")
+               .groupBy("dr_no").agg(F.min(utc_date("updated_at")).alias("arrested")))
+    last = F.lit(updates.agg(F.max(utc_date("updated_at")).alias("d")).first()["d"]).cast("date")
     within = F.date_diff("arrested", "reported")
     counts = (first.join(arrests, "dr_no", "left")
               .groupBy(F.trunc("reported", "month").alias("month"))
@@ -34,6 +34,28 @@ def clearance_by_report_month(reports: DataFrame, updates: DataFrame,
     return counts.select(year_month("month").alias("year_month"), "reports", *known)
 
 
+def time_to_arrest_by_crime_type(reports: DataFrame, updates: DataFrame) -> DataFrame:
+    """How long cases of each crime code stay without an arrest: for each number of
+    days with arrests, the cases still open until then (``at_risk``), the
+    ``arrests``, and ``open_share``, the estimated share of cases open after it.
+
+    A case without an arrest counts for as long as the feed goes on after its
+    report, so recent cases don't make arrests look rare.  Cases reported after the
+    feed's last change are left out.
+    """
+    cases = reports.groupBy("dr_no").agg(F.min("crm_cd").alias("crm_cd"), F.min(us_date("date_rptd")).alias("reported"))
+    arrests = updates.where(F.col("status").isin("AA", "JA")).groupBy("dr_no").agg(F.min(utc_date("updated_at")).alias("arrested"))
+    end = F.lit(updates.agg(F.max(utc_date("updated_at")).alias("d")).first()["d"]).cast("date")
+    watched = cases.where(F.col("reported") <= end).join(arrests, "dr_no", "left")
+    days = F.greatest(F.date_diff(F.coalesce("arrested", end), "reported"), F.lit(0))
+    counts = watched.groupBy("crm_cd", days.alias("days")).agg(F.count(F.lit(1)).alias("cases"), F.count("arrested").alias("arrests"))
+    # A few thousand days for each type from here on.
+    later = Window.partitionBy("crm_cd").orderBy(F.desc("days"))
+    at_risk = counts.select("crm_cd", "days", F.sum("cases").over(later).alias("at_risk"), "arrests").where("arrests > 0")
+    so_far = Window.partitionBy("crm_cd").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.withColumn("open_share", F.product(1 - F.col("arrests") / F.col("at_risk")).over(so_far))
+
+
 def crime_concentration_by_year(reports: DataFrame) -> DataFrame:
     """How few addresses hold a quarter and a half of each year's reports.
 

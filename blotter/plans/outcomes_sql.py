@@ -20,6 +20,22 @@ SELECT strftime(m, '%Y-%m') AS year_month, reports,
 FROM counts, feed
 """
 
+TIME_TO_ARREST_BY_CRIME_TYPE = INCIDENTS_CTE + """,
+feed AS (SELECT max(CAST(updated_at AS DATE)) AS last_day FROM status_updates),
+arrest AS (SELECT dr_no, min(CAST(updated_at AS DATE)) AS a FROM status_updates WHERE status IN ('AA', 'JA') GROUP BY 1),
+cases AS (
+  SELECT incident_id AS dr_no, min(crm_cd) AS crm_cd, min(reported_date) AS d FROM incidents GROUP BY 1),
+watched AS (
+  SELECT crm_cd, a IS NOT NULL AS arrested, greatest(coalesce(a, last_day) - d, 0) AS days
+  FROM cases LEFT JOIN arrest USING (dr_no), feed WHERE d <= last_day),
+steps AS (SELECT crm_cd, days, count(*) AS arrests FROM watched WHERE arrested GROUP BY 1, 2),
+sizes AS (
+  SELECT s.crm_cd, s.days, any_value(arrests) AS arrests, count(*) AS at_risk
+  FROM steps s JOIN watched w ON w.crm_cd = s.crm_cd AND w.days >= s.days GROUP BY 1, 2)
+SELECT b.crm_cd, CAST(b.days AS INTEGER) AS days, any_value(b.at_risk) AS at_risk, any_value(b.arrests) AS arrests, product(1 - e.arrests / e.at_risk) AS open_share
+FROM sizes b JOIN sizes e ON e.crm_cd = b.crm_cd AND e.days <= b.days GROUP BY 1, 2
+"""
+
 CRIME_CONCENTRATION_BY_YEAR = INCIDENTS_CTE + r""",
 one AS (
   SELECT incident_id, year(min(occurred_date)) AS year, min(upper(trim(regexp_replace(location, '\s+', ' ', 'g')))) AS place

@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter import tables as t
 from blotter.plans import (
+    addresses,
     calendar,
     demographics,
     estimates,
     jobs,
+    leads,
     master,
     models,
     mo_codes,
     outcomes,
     places,
+    proximity,
     quality,
     rankings,
     seasonal,
     status,
     storage,
+    trends,
 )
 from blotter.sources import export
 from blotter.sources.reports import read_incidents
@@ -561,3 +565,64 @@ def crime_concentration_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 def incident_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, stray spaces and the most frequent value of each report column."""
     return outcomes.incident_column_profile(t.read_reports(spark, data_dir))
+
+
+def time_to_arrest_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cases of each crime type stay without an arrest, open ones included."""
+    return outcomes.time_to_arrest_by_crime_type(t.read_reports(spark, data_dir), t.read_status_updates(spark, data_dir))
+
+
+# ------------------------------------------- leads, places and patterns
+
+def mo_leads_for_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each open case, the solved case of the same crime type with the most similar MO codes."""
+    return leads.mo_leads_for_open_cases(t.read_reports(spark, data_dir), t.read_status_updates(spark, data_dir))
+
+
+def near_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime type, how often a crime is followed by another one nearby within two weeks."""
+    return proximity.near_repeat_rates(t.read_reports(spark, data_dir))
+
+
+def crime_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where crimes of one type crowd together, whatever their shape."""
+    return proximity.crime_density_clusters(t.read_reports(spark, data_dir))
+
+
+def misspelt_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that differ by one letter in a name."""
+    return addresses.misspelt_addresses(t.read_reports(spark, data_dir))
+
+
+def approx_distinct_locations_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many addresses had incidents in each twelve months, from stored daily sketches."""
+    path = new_run_dir(spark, "daily-locations")
+    addresses.write_daily_locations(read_incidents(spark, data_dir, "location"), path)
+    return addresses.distinct_locations(spark, path)
+
+
+def frequent_mo_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more MO codes that keep occurring together."""
+    return mo_codes.frequent_mo_code_sets(t.read_reports(spark, data_dir))
+
+
+# -------------------------------------------------------------- trends
+
+def area_weekly_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each area's weekly number of incidents shifted to a new level."""
+    return trends.area_weekly_change_points(read_incidents(spark, data_dir), _code(spark, data_dir, t.POLICE_AREAS))
+
+
+def seasonally_adjusted_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crime type's monthly incidents without their yearly rhythm."""
+    return trends.seasonally_adjusted_crimes(read_incidents(spark, data_dir))
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per month as reported, and as expected once late reports are in."""
+    return trends.late_report_nowcast(read_incidents(spark, data_dir))
+
+
+def hotspot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's crime last year's hot spots would have foretold."""
+    return trends.hotspot_backtest(read_incidents(spark, data_dir, "lat", "lon").withColumnRenamed("incident_id", "dr_no"))

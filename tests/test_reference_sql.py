@@ -10,13 +10,16 @@ from blotter.plans import (
     storage_sql,
     calendar_sql,
     demographics_sql,
+    leads_sql,
     master_sql,
     mo_codes_sql,
     outcomes_sql,
     places_sql,
+    proximity_sql,
     quality_sql,
     rankings_sql,
     status_sql,
+    trends_sql,
 )
 from blotter.sources import export_sql
 from conftest import assert_matches_sql
@@ -74,6 +77,14 @@ CASES = [
     ("clearance_by_report_month", outcomes_sql.CLEARANCE_BY_REPORT_MONTH, False),
     ("crime_concentration_by_year", outcomes_sql.CRIME_CONCENTRATION_BY_YEAR, False),
     ("incident_column_profile", outcomes_sql.INCIDENT_COLUMN_PROFILE, False),
+    ("time_to_arrest_by_crime_type", outcomes_sql.TIME_TO_ARREST_BY_CRIME_TYPE, False),
+    ("mo_leads_for_open_cases", leads_sql.MO_LEADS_FOR_OPEN_CASES, False),
+    ("near_repeat_rates", proximity_sql.NEAR_REPEAT_RATES, False),
+    ("crime_density_clusters", proximity_sql.CRIME_DENSITY_CLUSTERS, False),
+    ("frequent_mo_code_sets", mo_codes_sql.FREQUENT_MO_CODE_SETS, False),
+    ("seasonally_adjusted_crimes", trends_sql.SEASONALLY_ADJUSTED_CRIMES, False),
+    ("late_report_nowcast", trends_sql.LATE_REPORT_NOWCAST, False),
+    ("hotspot_backtest", trends_sql.HOTSPOT_BACKTEST, False),
     ("csv_scan_strings", export_sql.CSV_SCAN_STRINGS, False),
     ("ingest_export_lines", export_sql.INGEST_EXPORT_LINES, False),
     ("mo_code_job", export_sql.MO_CODE_JOB, False),
