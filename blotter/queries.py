@@ -536,6 +536,18 @@ def stream_mo_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                    new_run_dir(spark, "mo-codes-stream"))
 
 
+def stream_quiet_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases without a status change for 90 days, from the feed as a stream."""
+    return streams.stream_quiet_cases(spark, t.table_path(data_dir, t.STATUS_UPDATES),
+                                      new_run_dir(spark, "quiet-cases"))
+
+
+def stream_status_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose status changes repeatedly within days, from the feed as a stream."""
+    return streams.stream_status_change_bursts(spark, t.table_path(data_dir, t.STATUS_UPDATES),
+                                               new_run_dir(spark, "status-bursts"))
+
+
 # ------------------------------------------------------ weekly briefing
 
 def area_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """The streaming jobs: current status, export ingest, hourly status-change
-counts, per-area daily counts and MO code counts."""
+counts, quiet cases, bursts of status changes, per-area daily counts and MO code
+counts."""
 
 from __future__ import annotations
 
 import contextlib
 import os
 import posixpath
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions import us_date
+from blotter.functions import us_date, utc_hour
 from blotter.operators.tokens import tokens
 from blotter.sources import export
 from blotter.streaming.sinks import (
-    BATCH,
     batch_writer,
-    overwrite_partitions,
     read_appended,
-    read_table,
+    read_closed,
     read_upserted,
     run_to_end,
     upsert_writer,
@@ -104,7 +104,7 @@ def stream_current_status(spark: SparkSession, source: str, work: str,
         run_to_end(current_status_changes(updates).writeStream.outputMode("update")
                    .option("checkpointLocation", p["checkpoint"])
                    .foreachBatch(upsert_writer(p["table"], CURRENT_STATUS_SCHEMA, ["dr_no"])))
-    return read_upserted(spark, p["table"], CURRENT_STATUS_SCHEMA)
+    return read_upserted(spark, p["table"], CURRENT_STATUS_SCHEMA, ["dr_no"])
 
 
 # ------------------------------------------------------- export ingest
@@ -145,53 +145,114 @@ def stream_export_ingest(spark: SparkSession, source: str, work: str,
     return read_appended(spark, p["table"], INGESTED_SCHEMA)
 
 
-# ---------------------------------------------- hourly status changes
-
-def _kept_changes(updates: DataFrame) -> DataFrame:
-    late = (F.unix_timestamp("received_at") - F.unix_timestamp("updated_at")) > LATE_SECONDS
-    return updates.where(~late)
-
+# ------------------------------------------------ closed status feeds
 
 KEPT_SCHEMA = T.StructType([
-    T.StructField("update_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("status", T.StringType()),
+    T.StructField("update_id", T.LongType()), T.StructField("dr_no", T.LongType()),
+    T.StructField("status", T.StringType()), T.StructField("updated_at", T.TimestampType()),
 ])
+
+
+def _run_closed(spark: SparkSession, source: str, work: str, derive: Callable[[DataFrame], DataFrame],
+                result: T.StructType, closed: bool, max_files_per_trigger: int | None) -> DataFrame:
+    """Store the status changes of the available input and, if that ends the feed,
+    derive the result from all of them.
+
+    Files may come in any order, so a change that belongs to an hour or a case long
+    past can still arrive until the feed ends.  Changes received more than seven days
+    after they happened are left out, and a redelivered one counts once.
+    """
+    p = _paths(work)
+    late = (F.unix_micros("received_at") - F.unix_micros("updated_at")) > LATE_SECONDS * 1_000_000
+    updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
+    run_to_end(updates.where(~late).select(*KEPT_SCHEMA.names).writeStream.option("checkpointLocation", p["checkpoint"])
+               .foreachBatch(batch_writer(os.path.join(p["table"], "changes"))))
+    return read_closed(spark, p["table"], KEPT_SCHEMA, derive, result, closed)
+
+
 COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("status", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
-_DAY = T.StructField("day", T.DateType())
 
 
-def stream_status_change_counts(spark: SparkSession, source: str, work: str,
+def hourly_status_counts(updates: DataFrame) -> DataFrame:
+    """Changes per hour (UTC) and new status."""
+    return updates.groupBy(utc_hour("updated_at").alias("window_start"), "status").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stream_status_change_counts(spark: SparkSession, source: str, work: str, closed: bool = True,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts of status changes by new status.
-
-    Changes received more than seven days after they happened are left out;
-    no other change is, in whatever order the files arrive.  Each micro-batch
-    is stored by day of change, and the counts of the days that it touches are
-    derived from the stored changes and replace the earlier ones.  So the table
-    is complete after every batch, a replayed batch or a redelivered update
-    changes nothing, and a run without new input returns the table as it is.
+    """Hourly counts of status changes by new status, given once when the feed ends.
+
+    With ``closed=False`` more input is to come: the changes read so far are kept,
+    and no hour is given yet.
     """
-    p = _paths(work)
-    changes = os.path.join(work, "changes")
+    return _run_closed(spark, source, work, hourly_status_counts, COUNT_SCHEMA, closed, max_files_per_trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", "updated_at")
-        rows = _kept_changes(batch).select(
-            "update_id", hour.alias("window_start"), "status", F.to_date("updated_at").alias("day"))
-        overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), changes, "day", BATCH)
-        stored = read_table(spark, changes, KEPT_SCHEMA, _DAY, T.StructField(BATCH, T.LongType()))
-        touched = [r["day"] for r in stored.where(F.col(BATCH) == batch_id).select("day").distinct().collect()]
-        if touched:
-            kept = stored.where(F.col("day").isin(touched)).dropDuplicates(["day", "update_id"])
-            overwrite_partitions(kept.groupBy("day", "window_start", "status").agg(F.count(F.lit(1)).alias("n")),
-                                 p["table"], "day")
 
-    updates = read_stream(spark, source, STATUS_UPDATE_SCHEMA, max_files_per_trigger)
-    run_to_end(updates.writeStream.option("checkpointLocation", p["checkpoint"]).foreachBatch(write))
-    return read_table(spark, p["table"], COUNT_SCHEMA, _DAY).drop("day")
+QUIET_SCHEMA = T.StructType([
+    T.StructField("update_id", T.LongType()), T.StructField("dr_no", T.LongType()),
+    T.StructField("quiet_since", T.TimestampType()),
+])
+
+
+def quiet_cases(updates: DataFrame, days: int = 90) -> DataFrame:
+    """Changes to the open status IC that no other change followed for more than
+    ``days`` days.
+
+    Of a report's changes within one stretch of that many days, only the last can be
+    such a one, so a report has one row per stretch, however often it changed.
+    """
+    quiet = days * 86_400_000_000
+    at = F.unix_micros("updated_at")
+    stretches = updates.groupBy("dr_no", F.floor(at / quiet).alias("stretch")).agg(
+        F.min(at).alias("first"), F.max(F.struct("updated_at", "update_id", "status")).alias("last"))
+    following = F.lead("first").over(Window.partitionBy("dr_no").orderBy("stretch"))
+    latest = updates.agg(F.max(at).alias("latest"))
+    since = F.unix_micros("last.updated_at")
+    rows = stretches.withColumn("next", following).join(F.broadcast(latest))
+    alert = (F.col("last.status") == "IC") & (F.coalesce("next", "latest") - since > quiet)
+    return rows.where(alert).select("last.update_id", "dr_no", F.col("last.updated_at").alias("quiet_since"))
+
+
+def stream_quiet_cases(spark: SparkSession, source: str, work: str, closed: bool = True,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for open cases without a change for 90 days, given once when the feed
+    ends; ``closed`` as for the hourly counts."""
+    return _run_closed(spark, source, work, quiet_cases, QUIET_SCHEMA, closed, max_files_per_trigger)
+
+
+BURST_SCHEMA = T.StructType([
+    T.StructField("dr_no", T.LongType()), T.StructField("burst_start", T.TimestampType()),
+    T.StructField("burst_end", T.TimestampType()), T.StructField("changes", T.LongType()),
+])
+
+
+def status_change_bursts(updates: DataFrame, days: int = 7) -> DataFrame:
+    """Runs of two or more changes of one report, each at most ``days`` days after the
+    one before.
+
+    A report's changes within one stretch of that many days belong together, so
+    they are counted first, and runs are put together from the stretches.
+    """
+    gap = days * 86_400_000_000
+    at = F.unix_micros("updated_at")
+    stretches = updates.groupBy("dr_no", F.floor(at / gap).alias("stretch")).agg(
+        F.min("updated_at").alias("first"), F.max("updated_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_time = Window.partitionBy("dr_no").orderBy("stretch")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time)) > gap
+    runs = stretches.withColumn("new", F.when(apart, 1).otherwise(0)).withColumn("run", F.sum("new").over(in_time))
+    return runs.groupBy("dr_no", "run").agg(
+        F.min("first").alias("burst_start"), F.max("last").alias("burst_end"), F.sum("n").alias("changes"),
+    ).where("changes > 1").drop("run")
+
+
+def stream_status_change_bursts(spark: SparkSession, source: str, work: str, closed: bool = True,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reports whose status changed repeatedly within days, each run given once when
+    the feed ends; ``closed`` as for the hourly counts."""
+    return _run_closed(spark, source, work, status_change_bursts, BURST_SCHEMA, closed, max_files_per_trigger)
 
 
 # ----------------------------------------------------- running counts
@@ -220,7 +281,7 @@ def stream_area_daily_counts(spark: SparkSession, source: str, work: str,
     run_to_end(counts.writeStream.outputMode("update")
                .option("checkpointLocation", p["checkpoint"])
                .foreachBatch(upsert_writer(p["table"], AREA_DAY_SCHEMA, ["area_code", "reported_date"])))
-    return read_upserted(spark, p["table"], AREA_DAY_SCHEMA)
+    return read_upserted(spark, p["table"], AREA_DAY_SCHEMA, ["area_code", "reported_date"])
 
 
 def stream_mo_code_counts(spark: SparkSession, source: str, work: str,
@@ -233,4 +294,4 @@ def stream_mo_code_counts(spark: SparkSession, source: str, work: str,
     run_to_end(counts.writeStream.outputMode("update")
                .option("checkpointLocation", p["checkpoint"])
                .foreachBatch(upsert_writer(p["table"], MO_COUNT_SCHEMA, ["mo_code"])))
-    return read_upserted(spark, p["table"], MO_COUNT_SCHEMA)
+    return read_upserted(spark, p["table"], MO_COUNT_SCHEMA, ["mo_code"])

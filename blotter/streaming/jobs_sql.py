@@ -28,3 +28,21 @@ FROM (SELECT unnest(string_split(mocodes, ' ')) AS mo_code FROM incident_reports
       WHERE mocodes IS NOT NULL)
 GROUP BY mo_code
 """
+
+_KEPT = "SELECT DISTINCT update_id, dr_no, status, updated_at FROM status_updates WHERE epoch(received_at) - epoch(updated_at) <= 604800"
+
+STREAM_QUIET_CASES = f"""
+WITH kept AS ({_KEPT}),
+followed AS (SELECT *, lead(updated_at) OVER (PARTITION BY dr_no ORDER BY updated_at, update_id) AS next FROM kept)
+SELECT update_id, dr_no, CAST(updated_at AS TIMESTAMP) AS quiet_since
+FROM followed, (SELECT max(updated_at) AS latest FROM kept)
+WHERE status = 'IC' AND epoch(latest) - epoch(updated_at) > 7776000 AND (next IS NULL OR epoch(next) - epoch(updated_at) > 7776000)
+"""
+
+STREAM_STATUS_CHANGE_BURSTS = f"""
+WITH kept AS ({_KEPT}),
+marked AS (SELECT *, CAST(epoch(updated_at) - epoch(lag(updated_at) OVER (PARTITION BY dr_no ORDER BY updated_at)) > 604800 AS INTEGER) AS new FROM kept),
+runs AS (SELECT *, coalesce(sum(new) OVER (PARTITION BY dr_no ORDER BY updated_at), 0) AS run FROM marked)
+SELECT dr_no, CAST(min(updated_at) AS TIMESTAMP) AS burst_start, CAST(max(updated_at) AS TIMESTAMP) AS burst_end, count(*) AS changes
+FROM runs GROUP BY dr_no, run HAVING count(*) > 1
+"""
