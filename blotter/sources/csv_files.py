@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from blotter.operators.joins import join_dimension
 from blotter.tables import REPORT_COLUMNS
+from blotter.workspace import work_root
 
 EXPORT_STRING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_COLUMNS])
 
@@ -53,13 +54,18 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     within its block first; a table with one row per block then gives the
     number of lines before it.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("file_name") if "file_name" in raw.columns else F.element_at(F.split("_metadata.file_path", "/"), -1)
-    rows = raw.select(name.cast("string").alias("file_name"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+    work_root(spark)
+    reader = spark.read.option("lineSep", "\n")
+    raw = reader.text(path)
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    if "file_name" in raw.columns:
+        # A name of digits only stays text, with its leading zeros.
+        raw, name = reader.schema("value string, file_name string").text(path), F.col("file_name")
+    rows = raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_row"), "value")
     whole = F.col("file_name" if "file_name" in raw.columns else "_file")
     blocks = rows.groupBy("_file", "_block").agg(F.first(whole).alias("_whole"), F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_whole").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")).checkpoint()
     return join_dimension(rows, blocks, ["_file", "_block"]).select(
         "file_name", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "value")

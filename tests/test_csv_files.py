@@ -50,8 +50,8 @@ def test_report_rows_and_raw_lines(spark, csv_dir):
 
 
 def test_lines_are_numbered_over_all_parts_of_a_file(spark, tmp_path):
-    lines = spark.range(1, 101).selectExpr("'a.csv' file_name", "id", "string(id) value").repartitionByRange(4, "id").sortWithinPartitions("id")
+    lines = spark.range(1, 101).selectExpr("'0012' file_name", "id", "string(id) value").repartitionByRange(4, "id").sortWithinPartitions("id")
     lines.drop("id").write.partitionBy("file_name").text(str(tmp_path / "parts"))
     assert len(list(tmp_path.glob("parts/*/*.txt"))) > 1
     got = read_export_lines(spark, str(tmp_path / "parts")).collect()
-    assert len(got) == 100 and all(r.file_name == "a.csv" and r.line_no == int(r.value) for r in got)
+    assert len(got) == 100 and all(r.file_name == "0012" and r.line_no == int(r.value) for r in got)

@@ -4,6 +4,7 @@ depend on how the input is partitioned."""
 import pytest
 from pyspark.sql import functions as F
 
+from blotter import queries
 from blotter.plans import demographics, mo_codes, rankings, seasonal
 from blotter.sources import load_incidents, read_incidents
 from blotter.tables import read_reports
@@ -64,3 +65,18 @@ def test_repartitioning_changes_nothing(spark, sf_mid, report):
     shuffled = reports.repartition(13)
     b = report(load_incidents(shuffled), shuffled).collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_results_are_the_same_in_every_time_zone(spark, sf_small):
+    """Days and hours of status changes are those of UTC."""
+    names = ["clearance_by_report_month", "time_to_arrest_by_crime_type", "stream_status_change_counts"]
+    results = []
+    for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found = [getattr(queries, n)(spark, sf_small) for n in names]
+            found[2] = found[2].select(F.unix_seconds("window_start"), "status", "n")
+            results.append([sorted(map(tuple, df.collect()), key=str) for df in found])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2]
