@@ -77,6 +77,8 @@ def _neighbours(reach: int):
             carried = len(key)
             key = np.concatenate((key, batch["key"].to_numpy(zero_copy_only=False)))
             item = np.concatenate((item, batch["item"].to_numpy(zero_copy_only=False)))
+            new = np.append(True, (key[1:] != key[:-1]) | (item[1:] != item[:-1]))[: len(key)]
+            key, item = key[new], item[new]
             lows, highs = [], []
             for d in range(1, min(reach, len(key) - 1) + 1):
                 at = np.flatnonzero(key[d:] == key[:-d])
@@ -101,7 +103,7 @@ def _neighbours(reach: int):
 
 def candidate_pairs(signed: DataFrame, reach: int = REACH) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of items that are neighbours in a band, of
-    ``item`` (bigint) and ``bands``.
+    ``item`` (bigint) and ``bands``.  Repeated rows change nothing.
 
     The rows are dealt out by ranges of (band, order), so a band that many
     items share is split over tasks.

@@ -52,20 +52,11 @@ def _sequences(x: np.ndarray, k: int) -> np.ndarray:
     return sh.mix((sums[k:] - sums[:-k]) * np.multiply.accumulate(down)[: len(x) - k + 1])
 
 
-def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The smallest or largest value of each window."""
-    size = 1
-    while 2 * size <= width:
-        x, size = pick(x[:-size], x[size:]), 2 * size
-    rest = width - size
-    return pick(x[: len(x) - rest], x[rest:]) if rest else x
-
-
 def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """The positions whose hash is the smallest of some window."""
-    least = _sliding(hashes, window, np.minimum)
+    least = sh.sliding(hashes, window, np.minimum)
     edge = np.zeros(window - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate((edge, least, edge)), window, np.maximum) == hashes)
+    return np.flatnonzero(sh.sliding(np.concatenate((edge, least, edge)), window, np.maximum) == hashes)
 
 
 def _direct_runs(x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:

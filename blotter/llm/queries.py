@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm import centroids, chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, quality, toxicity, vectors
+from blotter.llm import centroids, chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, pieces, quality, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,11 +25,8 @@ def _fold(n: int) -> Column:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph with a near copy and every passage of 50 or more words that
-    occurs again, their first occurrence, and whether they go.  A whole paragraph
-    has no ``word``, ``n_words`` and ``first_word``."""
-    documents = _table(spark, data_dir, "documents")
-    return paragraphs.repeated_paragraphs(documents).unionByName(passages.repeated_passages(documents), allowMissingColumns=True)
+    """Every paragraph that occurs again, its first occurrence, and whether it goes."""
+    return paragraphs.repeated_paragraphs(_table(spark, data_dir, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

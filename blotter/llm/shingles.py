@@ -143,6 +143,15 @@ def shingles(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(out)
 
 
+def sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The smallest or largest value of each window."""
+    size = 1
+    while 2 * size <= width:
+        x, size = pick(x[:-size], x[size:]), 2 * size
+    rest = width - size
+    return pick(x[: len(x) - rest], x[rest:]) if rest else x
+
+
 def run_shingles(run: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of each text of a run and their bounds.  A text with fewer
     than `size` words has its whole sequence as one, a text without words none."""

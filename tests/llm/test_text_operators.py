@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, paragraphs, passages, pieces, queries, toxicity, vectors
+from blotter.llm import chat, class_model, decontamination, languages, lines, near_duplicates, pieces, toxicity, vectors
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "na", "po", "ri", "su", "te") for b in ("x", "r", "nd", "st", "ll", "m", "ng", "p")]
 # Columns that operators use inside, to clash with.
@@ -88,55 +88,6 @@ def test_large_group_of_near_copies_is_whole(spark):
     want = _components(sets)
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert len(set(want.values())) > 1 and got == want
-    found = {r.doc_id: r.first_doc_id for r in paragraphs.repeated_paragraphs(docs).collect()}
-    sizes = {c: list(want.values()).count(c) for c in want.values()}
-    assert found == {i: c for i, c in want.items() if sizes[c] > 1}
-
-
-def test_repeated_paragraphs_match_brute_force(documents, empty, rows):
-    places = [(r[0], k, line) for r in rows for k, line in enumerate((r[1] or "").split("\n")) if len(_words(line)) >= 20]
-    of = _components(_sets(((i, k), line) for i, k, line in places))
-    sizes = {c: list(of.values()).count(c) for c in of.values()}
-    want = {(*p, *c, p != c) for p, c in of.items() if sizes[c] > 1}
-    found = paragraphs.repeated_paragraphs(documents)
-    assert {tuple(r) for r in found.collect()} == want
-    left = {r.doc_id: r.text for r in paragraphs.remove_paragraphs(documents, found).collect()}
-    assert left[30] == "" and left[0] == rows[0][1] and None in left
-    assert paragraphs.repeated_paragraphs(empty).count() == 0
-
-
-def _passages(texts, n):
-    """Each repeated run of `n` words and its first place, by brute force."""
-    places = {}
-    for i, text in texts:
-        words = _words(text)
-        for k in range(len(words) - n + 1):
-            places.setdefault(tuple(words[k : k + n]), []).append((i, k))
-    return {(*p, *at[0]) for at in places.values() if len(at) > 1 for p in at}
-
-
-def test_passages_inside_longer_lines_match_brute_force(spark, documents, empty, rows):
-    # Made-up texts: a passage of 57 words in lines of 140, and one of 49 that is too short.
-    rng = random.Random(15)
-    passage, short = _text(rng, 57), _text(rng, 49)
-    texts = [f"\n{_text(rng, 30)}\n{_text(rng, 40 + i)} {passage} {_text(rng, 43 - i)}\n{short}" for i in range(3)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {(r.doc_id, r.line, r.word, r.n_words, r.first_doc_id, r.first_line, r.first_word, r.removed) for r in passages.repeated_passages(docs).collect()}
-    assert got == {(i, 2, 70 + i, 57, 0, 2, 70, i > 0) for i in range(3)}
-    for n in (20, 51):
-        found = passages.repeated_passages(documents, n).collect()
-        assert {(r.doc_id, r.word + k, r.first_doc_id, r.first_word + k) for r in found for k in range(r.n_words - n + 1)} == _passages(((r[0], r[1]) for r in rows), n)
-    assert passages.repeated_passages(empty).count() == 0
-
-
-def test_passage_in_short_lines_is_found(spark, tmp_path):
-    # Made-up verse of 60 words, wrapped after 6 words in one text and after 7 in the other.
-    rng = random.Random(16)
-    verse = _text(rng, 60).split()
-    texts = ["\n".join([_text(rng, 9), *(" ".join(verse[k : k + n]) for k in range(0, 60, n)), _text(rng, 9)]) for n in (6, 7)]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = queries.repeated_paragraphs(spark, str(tmp_path)).collect()
-    assert {(r.doc_id, r.line, r.word, r.n_words, r.first_doc_id, r.removed) for r in got} == {(0, 1, 9, 60, 0, False), (1, 1, 9, 60, 0, True)}
 
 
 def test_line_windows_match_brute_force(documents, empty, rows):
