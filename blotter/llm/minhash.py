@@ -233,7 +233,11 @@ def similar_groups(signed: DataFrame, texts: DataFrame, pairs: DataFrame, percen
     Items are linked if they share a band and their sets of `size`-word shingles
     share at least `percent` hundredths of their union.
     """
-    links = confirmed_links(pairs, texts, percent, size)
+    return linked_groups(signed, texts, confirmed_links(pairs, texts, percent, size), percent, size)
+
+
+def linked_groups(signed: DataFrame, texts: DataFrame, links: DataFrame, percent: int = PERCENT, size: int = sh.SHINGLE_WORDS) -> DataFrame:
+    """`similar_groups` for candidates that are confirmed already (``src``, ``dst``)."""
     found = connected_components(links).withColumnRenamed("node", "item")
     members = signed.join(found, "item", "left").select("item", "bands", F.coalesce("component", "item").alias("component")).checkpoint()
     between = _links_between(members, texts, percent, size)
