@@ -12,7 +12,7 @@ with ``checkpoint()`` (into the session's checkpoint folder) every round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.workspace import work_root
@@ -42,6 +42,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
+def _digest(e: DataFrame) -> Row:
+    """The number of edges and two checksums of them, 128 bits together."""
+    return e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64(F.lit(1), "dst", "src"))).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: ``node``, ``component``
     (the smallest node id of its component).
@@ -51,14 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     work_root(edges.sparkSession)
     e = _undirected(edges).checkpoint()
-    changed = 1
-    while changed:
-        e2 = _large_star(e)
-        e2 = _small_star(e2).checkpoint()
-        # Converged when a full round leaves the edge set unchanged: one job
-        # looks for any edge in either difference.
-        changed = e2.exceptAll(e).unionByName(e.exceptAll(e2)).limit(1).count()
-        e = e2
+    before, now = None, _digest(e)
+    # Converged when a full round leaves the edge set unchanged.
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _digest(e)
     # At convergence every component is a star around its minimum.
     parent = e.groupBy("src").agg(F.min("dst").alias("m"))
     members = parent.select(F.col("src").alias("node"),
