@@ -7,9 +7,11 @@ folder of its own, so tests and laptop runs work without configuration.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,22 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     no job ever has to clear an old one.
     """
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextlib.contextmanager
+def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are planned in this block remove their shuffle files when they end.
+
+    For jobs of many steps that each store their result: otherwise the executors keep
+    the files of all steps until the driver happens to collect its garbage.  A
+    DataFrame to be returned is planned after the block, since it may run twice.
+    """
+    before = spark.conf.get(_CLEANUP_CONF)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_CONF, before)
