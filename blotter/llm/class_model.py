@@ -20,11 +20,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import shingles as sh
-from blotter.workspace import work_root
+from blotter.workspace import finished_shuffles_removed, work_root
 
 CLASSES = 64
 #: Words that are clustered one by one, and groups of word endings.
@@ -133,6 +134,15 @@ class _Classes:
         return classes, found
 
 
+def _packed(keys: np.ndarray, counts: np.ndarray, n: int) -> pa.RecordBatch:
+    """Sorted keys (word and slot of `n`) and their counts as one row per word."""
+    word, slot = keys // n, (keys % n).astype(np.uint16)
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    ends = np.append(first, len(word)).astype(np.int32)
+    columns = [pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x)]) for x in (slot, counts.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array(word[first]), *columns], names=["word", "slots", "counts"])
+
+
 def _neighbours(classes: _Classes, fixed: np.ndarray, n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each placed word that isn't `fixed` stands after (slots 0 to
@@ -144,9 +154,6 @@ def _neighbours(classes: _Classes, fixed: np.ndarray, n: int):
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
             return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-        def out(part):
-            return pa.RecordBatch.from_arrays([pa.array(part[0]), pa.array(part[1])], names=["key", "n"])
-
         parts = []
         for batch in batches:
             for run in sh.batch_words(batch["text"]):
@@ -159,29 +166,39 @@ def _neighbours(classes: _Classes, fixed: np.ndarray, n: int):
                 if sum(len(p[0]) for p in parts) > 1 << 22:
                     parts = [merged(parts)]
                     if len(parts[0][0]) > 1 << 21:
-                        yield out(parts.pop())
+                        yield _packed(*parts.pop(), 2 * n)
         if parts:
-            yield out(merged(parts))
+            yield _packed(*merged(parts), 2 * n)
 
     return count
 
 
 def _moves(joint: np.ndarray):
-    """The class under which each word's neighbours are likeliest."""
+    """The class under which each word's neighbours are likeliest; the rows of a
+    word come one after another."""
     n = len(joint)
     log, left, right = np.log(joint + 0.5), np.log(joint.sum(axis=1) + 0.5 * n), np.log(joint.sum(axis=0) + 0.5 * n)
     gains = np.concatenate((log, log.T)) - (left + right) / 2
-    gains[:, 0] = -np.inf
+
+    def best(words: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        likeliest = 1 + (seen @ gains[:, 1:]).argmax(axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(likeliest.astype(np.int32))], names=["word", "class"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, seen = np.zeros(0, np.int64), np.zeros((0, 2 * n))
         for batch in batches:
-            lists = batch["slots"]
-            slots = lists.flatten()
-            seen = np.zeros((len(lists), 2 * n))
-            row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            seen[row, slots.field("slot").to_numpy()] = slots.field("n").to_numpy()
-            best = 1 + (seen @ gains[:, 1:]).argmax(axis=1)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(best.astype(np.int32))], names=["word", "class"])
+            slots, counts = (np.frombuffer(b"".join(batch[name].to_pylist()), kind) for name, kind in (("slots", np.uint16), ("counts", np.uint32)))
+            lengths = pc.binary_length(batch["slots"]).to_numpy() // 2
+            new, row = np.unique(batch["word"].to_numpy(), return_inverse=True)
+            total = np.bincount(np.repeat(row, lengths) * 2 * n + slots, counts, minlength=len(new) * 2 * n).reshape(-1, 2 * n)
+            # The last word so far may go on in the next batch.
+            if len(words) and len(new) and words[0] == new[0]:
+                total[0] += seen[0]
+            elif len(words):
+                new, total = np.append(words, new), np.concatenate((seen, total))
+            yield best(new[:-1], total[:-1])
+            words, seen = new[-1:], total[-1:]
+        yield best(words, seen)
 
     return choose
 
@@ -197,9 +214,8 @@ def place_words(training: DataFrame, classes: _Classes, fixed: np.ndarray, joint
     end when the text gets no likelier."""
     n = len(joint)
     for _ in range(rounds):
-        counted = training.mapInArrow(_neighbours(classes, fixed, n), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        slots = counted.select(F.floor(F.col("key") / (2 * n)).alias("word"), F.struct((F.col("key") % (2 * n)).cast("int").alias("slot"), "n").alias("slot"))
-        moved = slots.groupBy("word").agg(F.collect_list("slot").alias("slots")).mapInArrow(_moves(joint), "word bigint, class int").toArrow()
+        counted = training.mapInArrow(_neighbours(classes, fixed, n), "word bigint, slots binary, counts binary")
+        moved = counted.repartition("word").sortWithinPartitions("word").mapInArrow(_moves(joint), "word bigint, class int").toArrow()
         of_word = classes.of_word.copy()
         of_word[moved["word"].to_numpy()] = moved["class"].to_numpy()
         new = _Classes(classes.placed, of_word, classes.of_ending)
@@ -299,23 +315,22 @@ def _scored(words: _Classes, frequent: _Lookup, counts: np.ndarray, follow: np.n
     return score
 
 
-def score_documents(documents: DataFrame, held_out: Column, classes: int = CLASSES) -> DataFrame:
-    """The log10 probability of every text under a model of the texts for which
-    `held_out` is false.
+class _Model(NamedTuple):
+    """What the training texts say: every word's count, those of the words that are
+    `frequent` (`known`), and log probabilities of and within the classes."""
 
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the
-    training texts have), ``train_tokens``, ``base_score`` (by smoothed word
-    frequencies alone), ``score`` (by the class model) and ``perplexity``.
+    counts: DataFrame
+    train_tokens: int
+    vocabulary: int
+    enough: int
+    frequent: _Lookup
+    known: np.ndarray
+    words: _Classes
+    follow: np.ndarray
+    within: np.ndarray
 
-    Words are runs of characters other than white space, with A-Z as a-z, and
-    each text ends with one more token.  A null text counts as empty.  Rows
-    without doc_id take no part; other columns are ignored.  doc_ids are unique;
-    rows that repeat one share the sum of their known words.
-    """
-    work_root(documents.sparkSession)
-    texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).where("doc_id is not null")
-    training = texts.where(~F.col("held_out")).select("text")
 
+def _fitted(training: DataFrame, classes: int) -> _Model:
     counts = training.mapInArrow(_counted, "word bigint, ending int, n bigint").groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
     # How many words have which count, in steps of an eighth of a power of two,
     # gives the least count that at most FREQUENT (or OWN_UNITS) words reach.
@@ -360,14 +375,36 @@ def score_documents(documents: DataFrame, held_out: Column, classes: int = CLASS
     np.subtract.at(distinct, of_ending[endings], 1)
     distinct[0] = 1
     within = np.log10(joint.sum(axis=0) + 0.5 * (distinct + 1))
+    return _Model(counts, train_tokens, vocabulary, enough, frequent, known, words, follow, within)
 
-    summed = texts.mapInArrow(_scored(words, frequent, known, follow, within), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, known double, path double, rare array<bigint>").checkpoint()
-    rare = summed.select("doc_id", F.explode("rare").alias("word")).join(counts.where(F.col("n") < enough).select("word", "n"), "word")
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("more"))
+
+def score_documents(documents: DataFrame, held_out: Column, classes: int = CLASSES) -> DataFrame:
+    """The log10 probability of every text under a model of the texts for which
+    `held_out` is false.
+
+    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the
+    training texts have), ``train_tokens``, ``base_score`` (by smoothed word
+    frequencies alone), ``score`` (by the class model) and ``perplexity``.
+
+    Words are runs of characters other than white space, with A-Z as a-z, and
+    each text ends with one more token.  A null text counts as empty.  Rows
+    without doc_id take no part; other columns are ignored.  Repeated rows count and
+    are scored as often as they come.
+    """
+    work_root(documents.sparkSession)
+    texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).where("doc_id is not null")
+    training = texts.where(~F.col("held_out")).select("text")
+    with finished_shuffles_removed(documents.sparkSession):
+        m = _fitted(training, classes)
+        summed = texts.mapInArrow(_scored(m.words, m.frequent, m.known, m.follow, m.within), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, known double, path double, rare array<bigint>")
+        # Rows have numbers of their own, since a doc_id may come twice.
+        summed = summed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rare = summed.select("row", F.explode("rare").alias("word")).join(m.counts.where(F.col("n") < m.enough).select("word", "n"), "word")
+    rare = rare.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 0.5)).alias("more"))
     unseen = F.size("rare") - F.coalesce("found", F.lit(0))
     logs = F.col("known") + F.coalesce("more", F.lit(0.0)) + unseen * float(np.log10(0.5))
     score = F.col("path") + logs
-    return summed.join(rare, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(train_tokens + 0.5 * (vocabulary + 1)))).alias("base_score"), score.alias("score"),
+    return summed.join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(m.train_tokens).cast("bigint").alias("train_tokens"),
+        (logs - F.col("n_tokens") * float(np.log10(m.train_tokens + 0.5 * (m.vocabulary + 1)))).alias("base_score"), score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))
