@@ -104,6 +104,12 @@ def test_line_windows_match_brute_force(documents, empty, rows):
     assert got.count() == len(rows) + 1 and lines.deduplicate_lines(empty).count() == 0
 
 
+def test_texts_with_one_number_lose_their_own_lines(spark):
+    rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc"), (2, "p\nq\nr\ns"), (2, "p\nq\nr\ns")]
+    got = lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "a\nb\nc\nd"), (2, "p\nq\nr\ns"), (2, "p\nq\nr\ns"), (2, "x")]
+
+
 def test_leaks_are_found_exact_and_edited(spark, documents, empty):
     rng = random.Random(9)
     items = [_text(rng, n) for n in (3, 8, 14, 25, 59)]
@@ -124,8 +130,9 @@ def test_word_counts_and_base_scores_are_exact(documents, empty, rows, monkeypat
     tokens = {r[0]: [*_words(r[1]), "\n"] for r in rows}
     known = [w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 5 != 1 for w in ws]
     counts = {w: known.count(w) for w in set(known)}
-    got = class_model.score_documents(documents, held, classes=8).collect()
-    assert len(got) == len(rows)
+    twice = next(i for i in tokens if zlib.crc32(str(i).encode()) % 5 == 1)
+    got = class_model.score_documents(documents.unionByName(documents.where(F.col("doc_id") == twice)), held, classes=8).collect()
+    assert len(got) == len(rows) + 1
     for r in got:
         ws = tokens[r.doc_id]
         base = sum(np.log10((counts.get(w, 0) + 0.5) / (len(known) + 0.5 * (len(counts) + 1))) for w in ws)
