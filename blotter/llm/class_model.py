@@ -147,28 +147,24 @@ def _neighbours(classes: _Classes, fixed: np.ndarray, n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each placed word that isn't `fixed` stands after (slots 0 to
         n - 1) and before (n to 2 n - 1) each class."""
-        def merged(parts):
-            keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.argsort(keys, kind="stable")
-            keys = keys[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-            return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
-
-        parts = []
+        def tallied() -> pa.RecordBatch:
+            every = np.sort(np.concatenate(keys))
+            first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+            return _packed(every[first], np.diff(np.append(first, len(every))), 2 * n)
+
+        keys = []
         for batch in batches:
             for run in sh.batch_words(batch["text"]):
                 tokens = _tokens(run)
                 own, word = classes.find(tokens)
                 at = np.flatnonzero(word >= 0)
                 at = at[~fixed[word[at]]]
-                keys = np.concatenate((word[at] * 2 * n + _before(own, tokens.bounds)[at], (word[at] * 2 + 1) * n + own[at + 1]))
-                parts.append((keys, np.ones(len(keys), np.int64)))
-                if sum(len(p[0]) for p in parts) > 1 << 22:
-                    parts = [merged(parts)]
-                    if len(parts[0][0]) > 1 << 21:
-                        yield _packed(*parts.pop(), 2 * n)
-        if parts:
-            yield _packed(*merged(parts), 2 * n)
+                keys += [word[at] * 2 * n + _before(own, tokens.bounds)[at], (word[at] * 2 + 1) * n + own[at + 1]]
+                if sum(map(len, keys)) > 1 << 22:
+                    yield tallied()
+                    keys = []
+        if keys:
+            yield tallied()
 
     return count
 
