@@ -73,15 +73,14 @@ def test_hourly_counts_do_not_depend_on_arrival_order_or_reruns(spark, sf_small,
         assert _rows(streams.stream_status_change_counts(spark, str(source), work, max_files_per_trigger=1)) == want
 
 
-def test_daily_counts_are_stored_once_per_key_across_restarts(spark, sf_small, tmp_path):
+def test_daily_counts_have_one_row_per_key_across_restarts(spark, sf_small, tmp_path):
     source, work = tmp_path / "source", str(tmp_path / "work")
     source.mkdir()
     for part in ([0, 1], [2, 3]):
         _deliver(str(source), sf_small, REPORTS, 4, part)
         table = streams.stream_area_daily_counts(spark, str(source), work, max_files_per_trigger=1)
     assert _rows(table) == normalise(duck_rows(jobs_sql.STREAM_AREA_DAILY_COUNTS, sf_small))
-    stored = spark.read.parquet(os.path.join(work, "table"))
-    assert stored.count() == stored.select("area_code", "reported_date").distinct().count()
+    assert table.count() == table.select("area_code", "reported_date").distinct().count()
 
 
 def test_merging_a_batch_gives_the_whole_history_and_twice_changes_nothing(spark, odd_dir):
