@@ -6,9 +6,16 @@ spans the start of a word, so words are encoded once and looked up after that.
 
 A giant text is cut into chunks anywhere.  A chunk's transfer matrix holds the
 best score from each state at its start to each state at its end, the state
-being how many characters of the next chunk the last piece covers.  A walk over
-a text's matrices in order fixes the state at every boundary, and then each chunk
-is encoded by itself.
+being how many characters of the next chunk the last piece covers.  A scan combines
+the matrices by levels, so that each chunk learns the scores with which the text
+before it ends.  From these follows, for each state in which a chunk may be left,
+the one in which it was entered; a second scan, from the end of the text, combines
+these steps back and fixes the state at every boundary.  Then each chunk is encoded
+by itself.
+
+Scores are whole numbers, so their sums are exact in any order.  Of segmentations
+with equal scores, the one with the shortest last piece is taken, then with the
+shortest piece before it, and so on.  So a text has the same pieces however it is cut.
 
 The vocabulary file lists its pieces by rank; a piece's score is the logarithm
 of its expected share by Zipf's law.  Characters without a piece become bytes.
@@ -16,7 +23,7 @@ of its expected share by Zipf's law.  Characters without a piece become bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +42,10 @@ LONG_WORD = 32
 REMEMBERED = 1 << 19
 #: Bytes of short texts encoded together.
 RUN = 1 << 22
+#: Neighbouring chunks whose matrices one task combines.
+FAN = 64
+#: Steps of a score in one unit of the natural logarithm.
+PRECISION = 1 << 16
 SPACE = 0x2581
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -65,9 +76,9 @@ class Vocabulary:
             raise ValueError("the vocabulary is too large for its table")
         self._taken, self._slots = self._slots[0] < len(ids), self._slots.ravel()
         self.scores = np.full(model.get_piece_size(), -np.inf)
-        self.scores[ids] = -np.log(np.arange(len(ids)) + 2.7)
+        self.scores[ids] = np.rint(-PRECISION * np.log(np.arange(len(ids)) + 2.7))
         #: A character written as bytes scores below any piece.
-        self.as_bytes = -4 * float(np.log(len(ids) + 2.7))
+        self.as_bytes = float(np.rint(-4 * PRECISION * np.log(len(ids) + 2.7)))
         data = [b""] * model.get_piece_size()
         for i, t in zip(ids, texts, strict=True):
             data[i] = t.replace("▁", " ").encode()
@@ -114,10 +125,11 @@ class Vocabulary:
 
 def _forward(lattice: list[tuple[np.ndarray, np.ndarray]], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best scores at each place and the length of the piece that ends there.
-    `start` has a score for each of the first places (rows) and each lane."""
+    `start` has a score for each of the first places (rows) and each lane, reached
+    by pieces from before; where one of them is the best, the length is 0."""
     n = len(lattice[0][0])
     best, back = np.full((n + 1, start.shape[1]), -np.inf), np.zeros((n + 1, start.shape[1]), np.int8)
-    best[: len(start)] = start[: n + 1]
+    best[0] = start[0]
     used = [score.max(axis=1, initial=-np.inf) > -np.inf for _, score in lattice]
     for p in range(1, n + 1):
         for length in range(1, min(p, len(lattice)) + 1):
@@ -125,16 +137,24 @@ def _forward(lattice: list[tuple[np.ndarray, np.ndarray]], start: np.ndarray) ->
                 new = best[p - length] + lattice[length - 1][1][p - length]
                 np.copyto(back[p], length, where=new > best[p])
                 np.maximum(best[p], new, out=best[p])
+        if p < len(start):
+            np.copyto(back[p], 0, where=start[p] > best[p])
+            np.maximum(best[p], start[p], out=best[p])
     return best, back
 
 
+def _cuts(chars: np.ndarray, n: int, states: int) -> np.ndarray:
+    """Starts of words in a chunk that no piece from before it reaches."""
+    cuts = np.flatnonzero((chars[1:n] == SPACE) & (chars[: n - 1] != SPACE)) + 1 if n else np.zeros(0, int)
+    return cuts[cuts >= states]
+
+
 def transfer(vocabulary: Vocabulary, chars: np.ndarray, n: int) -> np.ndarray:
     """The max-plus matrix of a chunk of `n` characters, followed in `chars` by
     the first ones of the next chunk (up to the longest piece less one).  It is
     right up to a constant, which makes no difference to the best path."""
     states = vocabulary.longest
-    cuts = np.flatnonzero((chars[1:n] == SPACE) & (chars[: n - 1] != SPACE)) + 1 if n else np.zeros(0, int)
-    cuts = cuts[cuts >= states]
+    cuts = _cuts(chars, n, states)
     start = np.full((states, states), -np.inf)
     start[range(states), range(states)] = 0
 
@@ -144,24 +164,37 @@ def transfer(vocabulary: Vocabulary, chars: np.ndarray, n: int) -> np.ndarray:
         out[: len(rows)] = rows
         return out
 
-    if n < states or not len(cuts):
-        return ends(_crossing(vocabulary.lattice(chars[:, None]), start, n), n).T
+    if not len(cuts):
+        return ends(_crossing(vocabulary.lattice(chars[:, None]), start, n)[0], n).T
     # All paths meet at each cut, so the matrix is a sum of two vectors and the
     # score of the words between, which is the same for all.
     first, last = int(cuts[0]), int(cuts[-1])
-    head = _forward(vocabulary.lattice(chars[:first, None]), start[: first + 1])[0][first]
-    tail = _crossing(vocabulary.lattice(chars[last:, None]), np.zeros((1, 1)), n - last)
+    head = _forward(vocabulary.lattice(chars[:first, None]), start)[0][first]
+    tail = _crossing(vocabulary.lattice(chars[last:, None]), np.zeros((1, 1)), n - last)[0]
     return head[:, None] + ends(tail, n - last)[:, 0][None]
 
 
-def _crossing(lattice, start: np.ndarray, n: int) -> np.ndarray:
+def _crossing(lattice: list[tuple[np.ndarray, np.ndarray]], start: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """As `_forward`, for pieces that start before place `n` only."""
     kept = []
     for found, score in lattice:
         score = score.copy()
         score[n:] = -np.inf
         kept.append((found, score))
-    return _forward(kept, start)[0]
+    return _forward(kept, start)
+
+
+def entered(vocabulary: Vocabulary, chars: np.ndarray, n: int, reached: np.ndarray) -> np.ndarray:
+    """For each state in which the first `n` characters may be left, the one in which
+    the best path entered them; `reached` has the text's best score up to each."""
+    _, back = _crossing(vocabulary.lattice(chars[:, None]), reached[:, None], n)
+    out = np.zeros(len(reached), np.int8)
+    for state in range(min(len(out), len(chars) - n + 1)):
+        at = n + state
+        while back[at, 0]:
+            at -= int(back[at, 0])
+        out[state] = at if at < len(out) else 0  # no path leaves in this state
+    return out
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -169,18 +202,6 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :, None] + b[None]).max(axis=1)
 
 
-def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at each boundary on the best path, from the text's start (0)
-    to its end (0)."""
-    reached = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)]
-    for m in matrices:
-        reached.append((reached[-1][:, None] + m).max(axis=0))
-    states = [0]
-    for m, before in zip(reversed(matrices), reversed(reached[:-1]), strict=True):
-        states.append(int((before + m[:, states[-1]]).argmax()))
-    return states[::-1]
-
-
 class Encoder:
     """Encodes runs of texts and remembers the words it has seen."""
 
@@ -354,30 +375,104 @@ def _cut(size: int, longest: int):
         for batch in batches:
             for row, doc_id, text in zip(*(batch[name] for name in ("row", "doc_id", "text")), strict=True):
                 whole = " " + text.as_py()
+                last = (len(whole) - 1) // size
                 for part, at in enumerate(range(0, len(whole), size)):
                     chunk = whole[at : at + size + longest - 1]
-                    yield pa.RecordBatch.from_arrays([pa.array([row.as_py()]), pa.array([doc_id.as_py()], pa.int64()), pa.array([part], pa.int32()), pa.array([min(size, len(whole) - at)], pa.int32()), pa.array([chunk])], names=["row", "doc_id", "part", "n", "chunk"])
+                    yield pa.RecordBatch.from_arrays([pa.array([row.as_py()]), pa.array([doc_id.as_py()], pa.int64()), pa.array([part], pa.int32()), pa.array([last], pa.int32()), pa.array([min(size, len(whole) - at)], pa.int32()), pa.array([chunk])], names=["row", "doc_id", "part", "last", "n", "chunk"])
 
     return cut
 
 
 def _matrices(vocabulary: Vocabulary):
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's matrix, and the characters up to the first place where all
+        paths meet (`whole`: there is none, and these are the chunk's)."""
         for batch in batches:
-            found = [transfer(vocabulary, characters(c.as_py()), n.as_py()).tobytes() for c, n in zip(batch["chunk"], batch["n"], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["part"], pa.array(found, pa.binary())], names=["row", "part", "matrix"])
+            found, heads = [], []
+            for chunk, n in zip(batch["chunk"].to_pylist(), batch["n"].to_pylist(), strict=True):
+                chars = characters(chunk)
+                found.append(transfer(vocabulary, chars, n).tobytes())
+                cuts = _cuts(chars, n, vocabulary.longest)
+                heads.append((chunk[: cuts[0]], int(cuts[0]), False) if len(cuts) else (chunk, n, True))
+            head, size, whole = zip(*heads, strict=True) if heads else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["part"], batch["last"], pa.array(found, pa.binary()), pa.array(head, pa.string()), pa.array(size, pa.int32()), pa.array(whole, pa.bool_())],
+                names=["row", "place", "last", "element", "head", "n", "whole"])
 
     return matrices
 
 
-def _boundaries(states: int):
-    def boundaries(table: pa.Table) -> pa.Table:
-        """The states in which each chunk of one text is entered and left."""
-        table = table.sort_by("part")
-        path = boundary_states([np.frombuffer(m.as_py(), np.float64).reshape(states, states) for m in table["matrix"]])
-        return pa.table({"row": table["row"], "part": table["part"], "enter": pa.array(path[:-1], pa.int32()), "leave": pa.array(path[1:], pa.int32())})
+def _entries(vocabulary: Vocabulary):
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's step back, numbered from the end of the text."""
+        for batch in batches:
+            steps = []
+            for head, n, whole, state in zip(*(batch[name].to_pylist() for name in ("head", "n", "whole", "state")), strict=True):
+                step = entered(vocabulary, characters(head), n, np.frombuffer(state, np.float64))
+                steps.append((step if whole else np.full_like(step, step[0])).tobytes())
+            place = pa.array(batch["last"].to_numpy() - batch["place"].to_numpy(), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["row"], place, batch["last"], pa.array(steps, pa.binary())], names=["row", "place", "last", "element"])
+
+    return entries
+
+
+def _scanned(table: DataFrame, places: int, start: bytes, act: Callable[[bytes, bytes], bytes], join: Callable[[bytes, bytes], bytes]) -> DataFrame:
+    """`table` with the `state` before each `element` of its `row`, in the order of
+    `place` (below `places`): `start`, changed by `act` with each element before.
+
+    `join` makes one element of two.  A task takes `FAN` neighbours at a time: they are
+    joined to one element each, these are scanned in the same way, and the states
+    found are passed down again.
+    """
+
+    def walk(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        states = [group["start"][0].as_py()]
+        for element in group["element"].to_pylist()[:-1]:
+            states.append(act(states[-1], element))
+        return group.drop_columns(["start", "level"]).append_column("state", pa.array(states, pa.binary()))
+
+    def total(group: pa.Table) -> pa.Table:
+        elements = group.sort_by("place")["element"].to_pylist()
+        whole = elements[0]
+        for element in elements[1:]:
+            whole = join(whole, element)
+        return pa.table({"row": group["row"][:1], "place": group["level"][:1], "element": pa.array([whole], pa.binary())})
+
+    if places <= FAN:
+        grouped = table.withColumns({"level": F.lit(0), "start": F.lit(start)})
+    else:
+        table = table.withColumn("level", F.floor(F.col("place") / FAN).cast("int")).checkpoint()
+        totals = table.groupBy("row", "level").applyInArrow(total, "row bigint, place int, element binary")
+        above = _scanned(totals, -(-places // FAN), start, act, join)
+        grouped = table.join(above.select("row", F.col("place").alias("level"), F.col("state").alias("start")), ["row", "level"])
+        grouped = grouped.select(*table.columns, "start")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in grouped.schema if f.name not in ("start", "level"))
+    return grouped.groupBy("row", "level").applyInArrow(walk, f"{schema}, state binary")
+
+
+def _boundaries(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The states in which each chunk is entered and left (`row`, `part`, `enter`, `leave`)."""
+    states = vocabulary.longest
+    places = (chunks.agg(F.max("last")).first()[0] or 0) + 1
+
+    def vector(data: bytes) -> np.ndarray:
+        return np.frombuffer(data, np.float64)
+
+    def matrix(data: bytes) -> np.ndarray:
+        return vector(data).reshape(states, states)
 
-    return boundaries
+    begin = np.where(np.arange(states) == 0, 0.0, -np.inf).tobytes()
+    matrices = chunks.select("row", "part", "last", "n", "chunk").mapInArrow(
+        _matrices(vocabulary), "row bigint, place int, last int, element binary, head string, n int, whole boolean")
+    reached = _scanned(matrices, places, begin, lambda v, m: (vector(v)[:, None] + matrix(m)).max(axis=0).tobytes(),
+                       lambda a, b: combine(matrix(a), matrix(b)).tobytes())
+    steps = reached.mapInArrow(_entries(vocabulary), "row bigint, place int, last int, element binary")
+    # A state is one byte, and a step the bytes of the states it leads to.
+    left = _scanned(steps, places, b"\0", lambda s, step: step[s[0] : s[0] + 1], lambda a, b: bytes(b[s] for s in a))
+    leave = F.conv(F.hex("state"), 16, 10).cast("int")
+    enter = F.conv(F.hex(F.substring("element", leave + 1, F.lit(1))), 16, 10).cast("int")
+    return left.select("row", (F.col("last") - F.col("place")).alias("part"), enter.alias("enter"), leave.alias("leave"))
 
 
 def _encoded_chunks(vocabulary: Vocabulary):
@@ -399,7 +494,7 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK)
     decode to the same text) of each row.
 
     A text of more than `chunk` characters is encoded in chunks by several
-    tasks, with the same total score as in one go.  A null or empty text has no
+    tasks, into the same pieces as in one go.  A null or empty text has no
     pieces.  Repeated rows are returned as often as they come; a row may lack
     its doc_id.  Other columns are ignored.
     """
@@ -409,10 +504,11 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK)
     texts = documents.select("doc_id", "text")
     giant = F.length("text") > chunk
     short = texts.where(~F.coalesce(giant, F.lit(False))).mapInArrow(_encoded(vocabulary), "doc_id bigint, ids array<int>, exact boolean")
+    # The chunks of one text go to many tasks, and stay there for the join below.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (texts.where(giant).withColumn("row", F.monotonically_increasing_id())
-              .mapInArrow(_cut(chunk, vocabulary.longest), "row bigint, doc_id bigint, part int, n int, chunk string").checkpoint())
-    matrices = chunks.select("row", "part", "n", "chunk").mapInArrow(_matrices(vocabulary), "row bigint, part int, matrix binary")
-    path = matrices.groupBy("row").applyInArrow(_boundaries(vocabulary.longest), "row bigint, part int, enter int, leave int")
-    parts = chunks.join(path, ["row", "part"]).mapInArrow(_encoded_chunks(vocabulary), "row bigint, doc_id bigint, part int, ids array<int>, exact boolean")
+              .mapInArrow(_cut(chunk, vocabulary.longest), "row bigint, doc_id bigint, part int, last int, n int, chunk string")
+              .repartition(tasks, "row", "part").checkpoint())
+    parts = chunks.join(_boundaries(chunks, vocabulary), ["row", "part"]).mapInArrow(_encoded_chunks(vocabulary), "row bigint, doc_id bigint, part int, ids array<int>, exact boolean")
     joined = parts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"), F.bool_and("exact").alias("exact"))
     return short.unionByName(joined.select("doc_id", F.flatten("parts.ids").alias("ids"), "exact"))

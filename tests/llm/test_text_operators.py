@@ -202,21 +202,47 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark):
     assert [tuple(r) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()] == rows[:1]
 
 
-def test_pieces_give_back_every_text_in_chunks_of_any_size(documents, empty, rows):
+def _plain_pieces(vocabulary, text):
+    """The best segmentation of one text, place by place; of equal ones that with the
+    shortest last pieces."""
+    chars = pieces.characters(f" {text}")
+    listed = {int(i) for i in np.flatnonzero(np.isfinite(vocabulary.scores))}
+    by_text = {vocabulary.bytes[vocabulary.byte_starts[i] : vocabulary.byte_starts[i + 1]].tobytes(): i for i in listed}
+    plain = [pieces._spelt(int(c)) for c in chars]
+    best = [(0.0, 0, [])]
+    for end in range(1, len(chars) + 1):
+        options = []
+        for size in range(1, min(end, vocabulary.longest) + 1):
+            whole = b"".join(plain[end - size : end])
+            if whole in by_text and not (chars[end - size : end] > 0x10FFFF).any():
+                options.append((best[end - size][0] + vocabulary.scores[by_text[whole]], -size, [by_text[whole]]))
+            elif size == 1:
+                options.append((best[end - 1][0] + vocabulary.as_bytes, -1, [int(vocabulary.byte_ids[b]) for b in whole]))
+        best.append(max(options))
+    ids, at = [], len(chars)
+    while at:
+        ids, at = best[at][2] + ids, at + best[at][1]
+    return ids
+
+
+def test_pieces_are_the_best_ones_in_chunks_of_any_size(spark, documents, empty, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.Vocabulary(file)
-
-    def score(ids):
-        lead = {int(vocabulary.byte_ids[b]) for b in range(256) if b & 0xC0 != 0x80}
-        return sum(vocabulary.scores[i] if np.isfinite(vocabulary.scores[i]) else vocabulary.as_bytes * (i in lead) for i in ids)
-
-    scores = []
-    for chunk in (pieces.CHUNK, 50):
-        got = {r.doc_id: r for r in pieces.encode_documents(documents, file, chunk).collect()}
-        for i, text, *_ in rows:
+    rng = random.Random(8)
+    # Made-up texts without spaces, with many segmentations of equal score.
+    runs = ["-" * 333, "=-" * 150, "a" * 5000, " " * 700, "x" + " " * 90 + "y", "".join(rng.choice("ab-=") for _ in range(4000)), "_" * 49, "_" * 50]
+    texts = [(i, text) for i, text, *_ in rows] + list(enumerate(runs, 1000))
+    table = documents.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(runs, 1000)), "doc_id long, text string"))
+    found = []
+    for chunk in (1 << 20, 2000, 50):
+        got = {r.doc_id: r for r in pieces.encode_documents(table, file, chunk).collect()}
+        for i, text in texts:
             assert got[i].exact and pieces.decode(vocabulary, np.array(got[i].ids, int)).tobytes().decode() == (f" {text}" if text else "")
-        scores.append({i: round(score(r.ids), 6) for i, r in got.items()})
-    assert scores[0] == scores[1]
+        found.append({i: r.ids for i, r in got.items()})
+    assert found[0] == found[1] == found[2]
+    for i, text in texts:
+        if text and len(text) < 10_000:
+            assert found[0][i] == _plain_pieces(vocabulary, text), text[:50]
     assert pieces.encode_documents(empty, file).count() == 0
 
 
