@@ -23,6 +23,7 @@ from blotter.plans import (
     master,
     models,
     mo_codes,
+    monthly_counts,
     outcomes,
     places,
     proximity,
@@ -504,6 +505,14 @@ def write_incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.partition_summary(table)
 
 
+def monthly_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the monthly counts per area, apply the export lines to them and show what changed."""
+    path = new_run_dir(spark, "monthly-counts")
+    monthly_counts.store_monthly_counts(read_incidents(spark, data_dir), path)
+    monthly_counts.refresh_monthly_counts(export.ingest_export_lines(t.read_lines(spark, data_dir)), path)
+    return monthly_counts.monthly_counts(spark, path)
+
+
 # ----------------------------------------------------------- streaming
 
 def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+def stored_versions(spark: SparkSession, path: str) -> dict[int, str]:
     """Folders under ``path`` named ``<batch>-<anything>`` whose write is complete,
     by batch."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,7 +38,7 @@ def _versions(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(f.getName().split("-")[0]): f.toString() for f in folders}
 
 
-def _new_version(path: str, batch_id: int) -> str:
+def new_version(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{batch_id}-{uuid.uuid4().hex[:12]}")
 
 
@@ -57,7 +57,7 @@ def upsert_writer(path: str, schema: T.StructType, keys: Sequence[str],
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id)
         if (batch_id + 1) % every == 0:
-            read_upserted(batch.sparkSession, path, schema, keys).write.parquet(_new_version(os.path.join(path, "tables"), batch_id))
+            read_upserted(batch.sparkSession, path, schema, keys).write.parquet(new_version(os.path.join(path, "tables"), batch_id))
     return write
 
 
@@ -82,7 +82,7 @@ def read_upserted(spark: SparkSession, path: str, schema: T.StructType, keys: Se
     """The current table that ``upsert_writer`` keeps: its last whole copy with the
     batches since then, the newest row of each key."""
     changes = read_table(spark, os.path.join(path, "changes"), schema, T.StructField(BATCH, T.LongType()))
-    tables = _versions(spark, os.path.join(path, "tables"))
+    tables = stored_versions(spark, os.path.join(path, "tables"))
     if tables:
         last = max(tables)
         whole = spark.read.schema(schema).parquet(tables[last]).withColumn(BATCH, F.lit(last).cast("long"))
@@ -105,9 +105,9 @@ def read_closed(spark: SparkSession, path: str, schema: T.StructType, derive: Ca
     if not closed or last is None:
         return spark.createDataFrame([], result)
     results = os.path.join(path, "results")
-    if last not in _versions(spark, results):
-        derive(stored.drop(BATCH).distinct()).write.parquet(_new_version(results, last))
-    return spark.read.schema(result).parquet(_versions(spark, results)[last])
+    if last not in stored_versions(spark, results):
+        derive(stored.drop(BATCH).distinct()).write.parquet(new_version(results, last))
+    return spark.read.schema(result).parquet(stored_versions(spark, results)[last])
 
 
 def run_to_end(writer) -> None:
