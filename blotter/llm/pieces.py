@@ -371,14 +371,20 @@ def _encoded(vocabulary: Vocabulary):
 
 def _cut(size: int, longest: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chunks of each text, each with the characters a piece can reach into."""
+        """Chunks of each text, each with the characters a piece can reach into, and
+        their `edges`: all that the matrix depends on.  The words between the first
+        and the last place where all paths meet are left out."""
         for batch in batches:
             for row, doc_id, text in zip(*(batch[name] for name in ("row", "doc_id", "text")), strict=True):
                 whole = " " + text.as_py()
                 last = (len(whole) - 1) // size
                 for part, at in enumerate(range(0, len(whole), size)):
-                    chunk = whole[at : at + size + longest - 1]
-                    yield pa.RecordBatch.from_arrays([pa.array([row.as_py()]), pa.array([doc_id.as_py()], pa.int64()), pa.array([part], pa.int32()), pa.array([last], pa.int32()), pa.array([min(size, len(whole) - at)], pa.int32()), pa.array([chunk])], names=["row", "doc_id", "part", "last", "n", "chunk"])
+                    chunk, n = whole[at : at + size + longest - 1], min(size, len(whole) - at)
+                    cuts = _cuts(characters(chunk), n, longest)
+                    first, final = (int(cuts[0]), int(cuts[-1])) if len(cuts) else (0, 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row.as_py()]), pa.array([doc_id.as_py()], pa.int64()), *(pa.array([x], pa.int32()) for x in (part, last, n, n - final + first)), pa.array([chunk]), pa.array([chunk[:first] + chunk[final:]])],
+                        names=["row", "doc_id", "part", "last", "n", "n_edges", "chunk", "edges"])
 
     return cut
 
@@ -389,7 +395,7 @@ def _matrices(vocabulary: Vocabulary):
         paths meet (`whole`: there is none, and these are the chunk's)."""
         for batch in batches:
             found, heads = [], []
-            for chunk, n in zip(batch["chunk"].to_pylist(), batch["n"].to_pylist(), strict=True):
+            for chunk, n in zip(batch["edges"].to_pylist(), batch["n_edges"].to_pylist(), strict=True):
                 chars = characters(chunk)
                 found.append(transfer(vocabulary, chars, n).tobytes())
                 cuts = _cuts(chars, n, vocabulary.longest)
@@ -463,7 +469,9 @@ def _boundaries(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return vector(data).reshape(states, states)
 
     begin = np.where(np.arange(states) == 0, 0.0, -np.inf).tobytes()
-    matrices = chunks.select("row", "part", "last", "n", "chunk").mapInArrow(
+    # The edges of one text's chunks go to many tasks.
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matrices = chunks.select("row", "part", "last", "n_edges", "edges").repartition(tasks, "row", "part").mapInArrow(
         _matrices(vocabulary), "row bigint, place int, last int, element binary, head string, n int, whole boolean")
     reached = _scanned(matrices, places, begin, lambda v, m: (vector(v)[:, None] + matrix(m)).max(axis=0).tobytes(),
                        lambda a, b: combine(matrix(a), matrix(b)).tobytes())
@@ -504,11 +512,8 @@ def encode_documents(documents: DataFrame, model_file: str, chunk: int = CHUNK)
     texts = documents.select("doc_id", "text")
     giant = F.length("text") > chunk
     short = texts.where(~F.coalesce(giant, F.lit(False))).mapInArrow(_encoded(vocabulary), "doc_id bigint, ids array<int>, exact boolean")
-    # The chunks of one text go to many tasks, and stay there for the join below.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (texts.where(giant).withColumn("row", F.monotonically_increasing_id())
-              .mapInArrow(_cut(chunk, vocabulary.longest), "row bigint, doc_id bigint, part int, last int, n int, chunk string")
-              .repartition(tasks, "row", "part").checkpoint())
-    parts = chunks.join(_boundaries(chunks, vocabulary), ["row", "part"]).mapInArrow(_encoded_chunks(vocabulary), "row bigint, doc_id bigint, part int, ids array<int>, exact boolean")
+              .mapInArrow(_cut(chunk, vocabulary.longest), "row bigint, doc_id bigint, part int, last int, n int, n_edges int, chunk string, edges string").checkpoint())
+    parts = chunks.select("row", "doc_id", "part", "n", "chunk").join(_boundaries(chunks, vocabulary), ["row", "part"]).mapInArrow(_encoded_chunks(vocabulary), "row bigint, doc_id bigint, part int, ids array<int>, exact boolean")
     joined = parts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"), F.bool_and("exact").alias("exact"))
     return short.unionByName(joined.select("doc_id", F.flatten("parts.ids").alias("ids"), "exact"))
