@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,17 +76,31 @@ def frequent_mo_code_sets(reports: DataFrame, share: float = 0.0002, min_reports
     ``size`` and ``n``.
 
     A number has the codes of all its rows.  The search extends frequent sets only,
-    each from the reports that hold it.
+    code by code, each from the reports that hold it.  Reports that are alike in
+    what is left to add are counted as one row.
     """
     work_root(reports.sparkSession)
-    rows = reports.select("dr_no", F.explode(distinct_nonempty_tokens("mocodes")).alias("code"))
-    sets = rows.groupBy("dr_no").agg(F.collect_set("code").alias("codes")).checkpoint()
-    total = sets.count()
+    codes = distinct_nonempty_tokens(F.concat_ws(" ", F.collect_set("mocodes")))
+    sets = reports.groupBy("dr_no").agg(codes.alias("rest")).where(F.size("rest") > 0)
+    none = F.array().cast("array<string>")
+    held = sets.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).select(none.alias("items"), "rest", "n").checkpoint()
+    total = held.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     least = max(min_reports, math.ceil(total * share - 1e-6))
-    # A little lower than asked for, since the search rounds the number up again.
-    found = FPGrowth(itemsCol="codes", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(sets).freqItemsets
-    return found.where((F.size("items") >= 3) & (F.col("freq") >= least)).select(
-        F.array_join(F.array_sort("items"), " ").alias("mo_codes"), F.size("items").alias("size"), F.col("freq").alias("n"))
+    found = held.limit(0).select("items", "n")
+    while not held.isEmpty():
+        # The codes that may follow each set.
+        counts = held.select("items", F.explode("rest").alias("code"), "n").groupBy("items", "code").agg(F.sum("n").alias("n"))
+        frequent = counts.where(F.col("n") >= least).checkpoint()
+        found = found.unionByName(frequent.select(F.concat("items", F.array("code")).alias("items"), "n"))
+        allowed = frequent.groupBy("items").agg(F.collect_list("code").alias("allowed"))
+        # Out of a generator, the codes are worked out once for all their uses.
+        codes = F.explode(F.array(F.array_intersect("rest", "allowed"))).alias("codes")
+        left = join_dimension(held, allowed, "items", "inner").select("items", codes, "n")
+        longer = left.select("items", "codes", "n", F.posexplode("codes").alias("i", "code")).where(F.col("i") + 1 < F.size("codes"))
+        rest = F.slice("codes", F.col("i") + 2, F.size("codes"))
+        held = longer.select(F.concat("items", F.array("code")).alias("items"), rest.alias("rest"), "n").groupBy("items", "rest").agg(F.sum("n").alias("n")).checkpoint()
+    return found.where(F.size("items") >= 3).select(
+        F.array_join("items", " ").alias("mo_codes"), F.size("items").alias("size"), "n")
 
 
 def top_mo_codes_by_crime_type(reports: DataFrame, k: int = 5) -> DataFrame:
