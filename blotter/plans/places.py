@@ -10,7 +10,6 @@ from blotter.functions import normalise_location, us_date
 from blotter.operators.counting import count_by
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import join_dimension
-from blotter.operators.sequence import next_in_order
 
 
 def repeat_locations(reports: DataFrame, min_reports: int = 20) -> DataFrame:
@@ -83,16 +82,25 @@ def linked_incident_pairs(reports: DataFrame, max_days: int = 2) -> DataFrame:
 
 def neighbour_links(reports: DataFrame, max_days: int = 2) -> DataFrame:
     """Links (``src``, ``dst``) that connect the same reports as
-    ``linked_incident_pairs``, at most one for each row.
+    ``linked_incident_pairs``, about one for each linked row.
 
-    At each address, rows are sorted by day and linked with the next one if
-    that is at most ``max_days`` later.  Two reports within the limit have only
-    such steps between them, so they end up connected.
+    At each address, a run of rows with at most ``max_days`` from one to the
+    next is one group, and each report in it is linked to its smallest number.
+    Runs are cut into periods, so that an address with very many reports is
+    divided among tasks.  The last days of a period belong to the next one
+    too, which joins the parts of a run.
     """
-    nxt = next_in_order(_dated_places(reports), "location", ["day", "dr_no"], ["day", "dr_no"])
-    near = F.date_diff("next_day", "day") <= max_days
-    return nxt.where(near & (F.col("dr_no") != F.col("next_dr_no"))).select(
-        F.col("dr_no").alias("src"), F.col("next_dr_no").alias("dst"))
+    width = 14 * max(max_days, 1)
+    number = F.unix_date("day")
+    periods = F.sequence(F.floor(number / width), F.floor((number + max_days) / width))
+    # Out of a generator, each date is parsed once for all its uses.
+    rows = reports.select("dr_no", normalise_location("location").alias("location"), F.explode(F.array(us_date("date_occ"))).alias("day"))
+    rows = rows.where("day is not null and location is not null").select("dr_no", "location", "day", F.explode(periods).alias("period"))
+    by_day = Window.partitionBy("location", "period").orderBy("day")
+    starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) > max_days, F.lit(True))
+    runs = rows.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(by_day))
+    least = F.min("dr_no").over(Window.partitionBy("location", "period", "run"))
+    return runs.select(F.col("dr_no").alias("src"), least.alias("dst")).where("src <> dst")
 
 
 def linked_incident_series(reports: DataFrame, max_days: int = 2) -> DataFrame:
