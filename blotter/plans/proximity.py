@@ -8,6 +8,8 @@ depends on the area searched and not on how many reports it has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def _cells(low: Column, high: Column, size: int) -> Column:
     return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
 
+def _outline(core: DataFrame, end: Callable[[str], Column], of: str, along: str) -> DataFrame:
+    """The last places of each cell on one side: the `end` (smallest or largest) of
+    one coordinate for each value of the other one."""
+    return core.groupBy("crm_cd", "row", "column", "node", along).agg(end(of).alias(of))
+
+
 def near_repeat_rates(reports: DataFrame, distance: int = 40, days: int = 14) -> DataFrame:
     """For each crime code: ``reports``, those followed by another report nearby
     within `days` days (``soon``), those followed in as many days after these
@@ -84,7 +92,8 @@ def crime_density_clusters(reports: DataFrame, distance: int = 50, min_reports:
     them.  One of these can belong to several clusters.
 
     Cells are so small that all reports in one are near each other.  A cell with
-    enough reports is core as a whole, and clusters grow from cell to cell.
+    enough reports is core as a whole, and clusters grow from cell to cell.  Only the
+    outlines of two cells are compared, since their nearest places lie there.
     """
     work_root(reports.sparkSession)
     located = F.when(_is_located(), F.struct("crm_cd", "lat", "lon"))
@@ -95,11 +104,14 @@ def crime_density_clusters(reports: DataFrame, distance: int = 50, min_reports:
         F.count(F.lit(1)).alias("n"), F.min("dr_no").alias("first"))
     places = places.select("*", F.floor(F.col("lat") / side).alias("row"), F.floor(F.col("lon") / side).alias("column")).checkpoint()
 
-    def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pairs of places within the distance, the right ones' columns ending in _2."""
+    around = (-distance, distance)
+
+    def near(left: DataFrame, right: DataFrame, lat: tuple[int, int] = around, lon: tuple[int, int] = around) -> DataFrame:
+        """Pairs of places within the distance, the right ones' columns ending in _2.
+        Cells are searched from the first to the second offset in `lat` and `lon`."""
         right = right.select("crm_cd", "row", "column", *(F.col(c).alias(f"{c}_2") for c in right.columns if c not in cell))
-        for name, by in (("row", "lat"), ("column", "lon")):
-            left = left.select(*(c for c in left.columns if c != name), _cells(F.col(by) - distance, F.col(by) + distance, side).alias(name))
+        for name, by, (low, high) in (("row", "lat", lat), ("column", "lon", lon)):
+            left = left.select(*(c for c in left.columns if c != name), _cells(F.col(by) + low, F.col(by) + high, side).alias(name))
         apart = (F.col("lat") - F.col("lat_2")) ** 2 + (F.col("lon") - F.col("lon_2")) ** 2
         return left.hint("merge").join(right, cell).where(apart <= distance**2)
 
@@ -113,7 +125,11 @@ def crime_density_clusters(reports: DataFrame, distance: int = 50, min_reports:
     # A cell's core is one node, named by its smallest report number.
     nodes = core.groupBy(*cell).agg(F.min("first").alias("node"))
     core = core.join(nodes, cell).checkpoint()
-    links = near(core.select(*key, "row", "column", "node"), core.select(*cell, "lat", "lon", "node")).where("node < node_2").select(F.col("node").alias("src"), F.col("node_2").alias("dst")).distinct()
+    # Of two cells in different columns, the eastern edge of one meets the western
+    # edge of the other; in the same column, the northern edge meets the southern one.
+    beside = near(_outline(core, F.max, "lon", "lat"), _outline(core, F.min, "lon", "lat"), lon=(0, distance))
+    above = near(_outline(core, F.max, "lat", "lon"), _outline(core, F.min, "lat", "lon"), lat=(0, distance), lon=(0, 0))
+    links = beside.unionByName(above).where("node <> node_2").select(F.least("node", "node_2").alias("src"), F.greatest("node", "node_2").alias("dst")).distinct()
     found = connected_components(links)
     core = core.join(found, "node", "left").withColumn("cluster_id", F.coalesce("component", "node")).checkpoint()
 
