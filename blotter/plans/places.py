@@ -82,7 +82,7 @@ def linked_incident_pairs(reports: DataFrame, max_days: int = 2) -> DataFrame:
 
 def neighbour_links(reports: DataFrame, max_days: int = 2) -> DataFrame:
     """Links (``src``, ``dst``) that connect the same reports as
-    ``linked_incident_pairs``, about one for each linked row.
+    ``linked_incident_pairs``, at most one for each row.
 
     At each address, a run of rows with at most ``max_days`` from one to the
     next is one group, and each report in it is linked to its smallest number.
@@ -99,8 +99,12 @@ def neighbour_links(reports: DataFrame, max_days: int = 2) -> DataFrame:
     by_day = Window.partitionBy("location", "period").orderBy("day")
     starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) > max_days, F.lit(True))
     runs = rows.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(by_day))
-    least = F.min("dr_no").over(Window.partitionBy("location", "period", "run"))
-    return runs.select(F.col("dr_no").alias("src"), least.alias("dst")).where("src <> dst")
+    in_run = Window.partitionBy("location", "period", "run")
+    # Rows of the period before are linked there; one of them joins both parts.
+    again = F.col("period") > F.floor(number / width)
+    joins = ~again | (F.col("dr_no") == F.min(F.when(again, F.col("dr_no"))).over(in_run))
+    links = runs.select(F.col("dr_no").alias("src"), F.min("dr_no").over(in_run).alias("dst"), joins.alias("joins"))
+    return links.where("joins and src <> dst").drop("joins")
 
 
 def linked_incident_series(reports: DataFrame, max_days: int = 2) -> DataFrame:
