@@ -89,9 +89,10 @@ def export_strings(parsed: DataFrame) -> DataFrame:
                       *[F.col("fields")[i].alias(REPORT_COLUMNS[i]) for i in range(N_FIELDS)])
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Rejected lines (headers are dropped, not rejected) with their reason."""
-    return (parsed.where(F.col("outcome") == "rejected")
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Rejected ones (headers are dropped, not rejected) of parsed or classified
+    lines, with their reason."""
+    return (lines.where(F.col("outcome") == "rejected")
             .select("file_name", "line_no", "value", "reason"))
 
 

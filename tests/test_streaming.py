@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from blotter import queries
 from blotter.sources import export_sql
 from blotter.streaming import jobs, jobs_sql
-from blotter.streaming.sinks import read_upserted, upsert_writer
+from blotter.streaming.sinks import batch_writer, read_upserted, upsert_writer
 from blotter.tables import LINES, REPORTS, STATUS_UPDATES, table_path
 from conftest import assert_matches_sql, duck_rows, normalise
 
@@ -91,6 +91,25 @@ def test_restart_after_a_crash_neither_loses_nor_repeats(spark, sf_small, tmp_pa
         assert normalise([tuple(r) for r in run(spark, str(source), str(work), max_files_per_trigger=1).collect()]) == want
 
 
+def test_ingest_keeps_less_than_the_text_of_a_batch(spark, sf_small, tmp_path, monkeypatch):
+    kept = []
+
+    def measured_writer(path):
+        write = batch_writer(path)
+
+        def measured(batch, batch_id):
+            write(batch, batch_id)
+            kept.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return measured
+
+    before = sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    monkeypatch.setattr(jobs, "batch_writer", measured_writer)
+    source = table_path(sf_small, LINES)
+    jobs.stream_export_ingest(spark, source, str(tmp_path / "work"))
+    text = sum(len(v) for v in pq.read_table(source)["value"].to_pylist())
+    assert len(kept) == 2 and 0 < max(kept) - before < text
+
+
 def test_a_current_table_goes_on_from_its_last_whole_copy(spark, tmp_path):
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("value", T.StringType())])
     path = str(tmp_path / "table")
