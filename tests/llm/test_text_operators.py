@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -141,6 +142,18 @@ def test_word_counts_and_base_scores_are_exact(documents, empty, rows, monkeypat
     assert class_model.score_documents(empty, held).count() == 0
 
 
+def test_words_are_found_by_their_hashes():
+    rng = np.random.default_rng(6)
+    for n in (0, 1, 5, 3000):
+        values = np.unique(np.append(rng.integers(0, 1 << 64, n, dtype=np.uint64), np.array([0, 1, 2**64 - 1], np.uint64)[:n]))
+        packed = pickle.dumps(class_model._Lookup(values))
+        asked = np.concatenate((values, values + np.uint64(1), rng.integers(0, 1 << 64, 500, dtype=np.uint64)))
+        places = {v: i for i, v in enumerate(values.tolist())}
+        assert pickle.loads(packed).find(asked).tolist() == [places.get(v, -1) for v in asked.tolist()]
+        # Only the hashes themselves go along with the tasks.
+        assert len(packed) < 8 * len(values) + 1000
+
+
 def test_words_are_placed_by_their_neighbours(spark, monkeypatch):
     # Made-up text: two kinds of words take turns, and all of them end alike.
     monkeypatch.setattr(class_model, "OWN_UNITS", 8)
