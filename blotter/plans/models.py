@@ -98,6 +98,16 @@ def is_test(dr_no: Column | str = "dr_no", folds: int = 10) -> Column:
     return (c % folds) == 0
 
 
+def _examples(reports: DataFrame, *columns: str) -> DataFrame:
+    """One example per report number, with these columns and the derived features.
+
+    Other columns go first: the texts among them would be sorted and kept with
+    every example."""
+    used = dict.fromkeys(["dr_no", *columns, "mocodes", "vict_age", "time_occ"])
+    ex = _context_features(one_example_per_report(reports.select(*(c for c in used if c in reports.columns))))
+    return ex.drop("mocodes", "vict_age", "time_occ")
+
+
 def _context_features(df: DataFrame) -> DataFrame:
     age = signed_int_or_null("vict_age")
     return df.withColumn("mo_tokens", F.coalesce(
@@ -108,13 +118,10 @@ def _context_features(df: DataFrame) -> DataFrame:
 
 
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:
-    stages, outs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                                    stringOrderType="frequencyDesc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-        outs.append(f"{c}_oh")
-    return stages, outs
+    """Stages that turn all these columns into indicators, fitted in one pass."""
+    indexed, outs = [f"{c}_ix" for c in cols], [f"{c}_oh" for c in cols]
+    return [StringIndexer(inputCols=cols, outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"),
+            OneHotEncoder(inputCols=indexed, outputCols=outs, handleInvalid="keep")], outs
 
 
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -126,8 +133,8 @@ def weapon_use_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     reports, from a logistic regression over its other fields."""
     cats = ["crm_cd", "premis_cd", "vict_sex", "vict_descent", "area", "status", "part_1_2",
             "hour_txt"]
-    ex = _fill(_context_features(one_example_per_report(reports)), cats).withColumn(
-        "label", F.col("weapon_used_cd").isNotNull().cast("double"))
+    ex = _fill(_examples(reports, *cats, "weapon_used_cd"), cats).withColumn(
+        "label", F.col("weapon_used_cd").isNotNull().cast("double")).drop("weapon_used_cd")
     # Every fitting stage reads the examples; keep them instead of
     # recomputing the per-report de-duplication for each stage.
     ex = ex.persist()
@@ -151,8 +158,7 @@ def crime_code_from_mo_classifier(reports: DataFrame, max_iter: int = 50) -> Dat
     multinomial logistic regression over its MO codes, premise, weapon,
     victim, area and hour."""
     cats = ["premis_cd", "weapon_used_cd", "vict_sex", "area", "hour_txt"]
-    ex = one_example_per_report(reports.where(F.col("mocodes").isNotNull()))
-    ex = _fill(_context_features(ex), cats)
+    ex = _fill(_examples(reports.where(F.col("mocodes").isNotNull()), *cats, "crm_cd"), cats)
     ex = ex.persist()
     train, test = ex.where(~is_test()), ex.where(is_test())
     try:

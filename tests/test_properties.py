@@ -8,8 +8,9 @@ import pytest
 
 from blotter import queries
 from blotter.operators.graph import connected_components
-from blotter.plans import mo_codes_sql, places_sql, seasonal
+from blotter.plans import mo_codes_sql, models, places_sql, seasonal
 from blotter.plans.seasonal import SEASONAL_REPORTS
+from blotter.tables import read_reports
 from conftest import duck_rows, normalise
 
 
@@ -209,3 +210,22 @@ def test_shared_seasonal_aggregate_equals_each_report(spark, request, which):
     for name, df in each.items():
         assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in df.collect()], name
         assert shared[name].dtypes == df.dtypes, name
+
+
+@pytest.mark.parametrize("classifier", [models.weapon_use_classifier, models.crime_code_from_mo_classifier])
+def test_classifiers_keep_no_texts_they_do_not_use(spark, sf_small, monkeypatch, classifier):
+    class Fitted(Exception):
+        pass
+
+    def fit(stages):
+        raise Fitted([s for s in stages if isinstance(s, models.StringIndexer)])
+
+    kept = []
+    one_per_report = models.one_example_per_report
+    monkeypatch.setattr(models, "one_example_per_report", lambda reports: kept.extend(reports.columns) or one_per_report(reports))
+    monkeypatch.setattr(models, "Pipeline", fit)
+    with pytest.raises(Fitted) as stopped:
+        classifier(read_reports(spark, sf_small))
+    # All columns are indexed in one pass.
+    assert len(stopped.value.args[0]) == 1
+    assert "dr_no" in kept and not {"location", "cross_street", "crm_cd_desc", "premis_desc", "weapon_desc"} & set(kept)
