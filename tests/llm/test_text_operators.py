@@ -154,6 +154,21 @@ def test_words_are_found_by_their_hashes():
         assert len(packed) < 8 * len(values) + 1000
 
 
+def test_class_model_reads_each_text_three_times(spark):
+    texts = [(i, " ".join(f"w{(i * k) % 23}" for k in range(60))) for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert class_model.score_documents(docs, F.col("doc_id") % 5 == 1, classes=4).count() == 40
+    # To count words, to number them, and to score the text.
+    assert read.value == 3 * 40
+
+
 def test_words_are_placed_by_their_neighbours(spark, monkeypatch):
     # Made-up text: two kinds of words take turns, and all of them end alike.
     monkeypatch.setattr(class_model, "OWN_UNITS", 8)
