@@ -2,20 +2,20 @@
 classifier, a crime-code classifier from MO codes, and a daily count
 forecast per area.
 
-Models are Spark MLlib estimators, trained and applied as distributed
-jobs; only model parameters (k centres, coefficient vectors) live on the
-driver.
+Models are trained and applied as distributed jobs, by Spark MLlib's
+estimators or, with very many classes, by ``operators.softmax``; only model
+parameters (k centres, coefficient vectors) live on the driver.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     CountVectorizer,
-    IndexToString,
     OneHotEncoder,
     StringIndexer,
     VectorAssembler,
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import hour_of, signed_int_or_null, time_hhmm
+from blotter.operators import softmax
 from blotter.operators.tokens import tokens
 from blotter.workspace import work_root
 
@@ -156,28 +157,39 @@ def weapon_use_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
 def crime_code_from_mo_classifier(reports: DataFrame, max_iter: int = 50) -> DataFrame:
     """Predicted crime code of each held-out report with MO codes, from a
     multinomial logistic regression over its MO codes, premise, weapon,
-    victim, area and hour."""
+    victim, area and hour, learned in at most ``max_iter`` passes."""
     cats = ["premis_cd", "weapon_used_cd", "vict_sex", "area", "hour_txt"]
-    ex = _fill(_examples(reports.where(F.col("mocodes").isNotNull()), *cats, "crm_cd"), cats)
-    ex = ex.persist()
-    train, test = ex.where(~is_test()), ex.where(is_test())
+    described = reports.where(F.col("mocodes").isNotNull())
+    # A code that no training report has is still scored when held out.
+    taught = described.where(~is_test() & F.col("crm_cd").isNotNull())
+    train, test = (_fill(_examples(r, *cats, "crm_cd"), cats) for r in (taught, described.where(is_test())))
+    indexed = [f"{c}_ix" for c in [*cats, "crm_cd"]]
+    # The values are listed from all training rows, so that this needs no shuffle.
+    coder = Pipeline(stages=[
+        StringIndexer(inputCols=[*cats, "crm_cd"], outputCols=indexed, handleInvalid="keep"),
+        CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True),
+    ]).fit(_fill(_context_features(taught), cats))
+    *values, codes = coder.stages[0].labelsArray
+    # Features are numbered column by column; each column has one more for other values.
+    starts = [0, *accumulate(len(v) + 1 for v in values)]
+    age_known, mo = starts[-1], starts[-1] + 2
+    slots = F.concat(
+        F.array(*(F.col(f"{c}_ix").cast("int") + at for c, at in zip(cats, starts)), F.col("age_known").cast("int") + age_known),
+        F.transform(F.unwrap_udt("mo_vec")["indices"], lambda i: i + mo))
+
+    def coded(ex: DataFrame) -> DataFrame:
+        return coder.transform(ex).select("dr_no", F.col("crm_cd_ix").cast("int").alias("label"), slots.alias("slots"), "age")
+
+    # Report numbers follow date and area; steps need mixed examples.
+    kept = coded(train).sortWithinPartitions(F.xxhash64("dr_no")).drop("dr_no").persist()
     try:
-        # The label belongs to training only: a held-out report whose code no
-        # training report has is still scored.
-        label = StringIndexer(inputCol="crm_cd", outputCol="label").fit(train)
-        stages, outs = _categorical(cats)
-        stages += [
-            CountVectorizer(inputCol="mo_tokens", outputCol="mo_vec", binary=True),
-            VectorAssembler(inputCols=outs + ["mo_vec", "age", "age_known"], outputCol="features"),
-            LogisticRegression(maxIter=max_iter, regParam=1e-4, family="multinomial"),
-        ]
-        model = Pipeline(stages=stages).fit(label.transform(train))
+        oldest = max(kept.agg(F.max(F.abs("age"))).first()[0], 1.0)
+        amount = (F.col("age") / oldest).cast("float").alias("amount")
+        coefficients = softmax.fit(kept.select("label", "slots", amount), mo + len(coder.stages[1].vocabulary), len(codes), 1e-4, max_iter)
     finally:
-        ex.unpersist()
-    scored = model.transform(test)
-    to_code = IndexToString(inputCol="prediction", outputCol="predicted_crm_cd",
-                            labels=label.labels)
-    return to_code.transform(scored).select("dr_no", "predicted_crm_cd")
+        kept.unpersist()
+    scored = coded(test).select("dr_no", "slots", amount).mapInArrow(softmax.likeliest(coefficients, "dr_no"), "dr_no bigint, label int")
+    return scored.select("dr_no", F.element_at(F.lit(codes), F.col("label") + 1).alias("predicted_crm_cd"))
 
 
 # -------------------------------------------------------------- forecast
